@@ -440,3 +440,139 @@ def suggest_rho(G_total: np.ndarray, n_blocks: int) -> float:
         return 1.0
     pos = ev[ev > top * 1e-12]
     return float(math.sqrt(pos.min() * top))
+
+
+# ---------------------------------------------------------------------------
+# Small problems: all rounds inside one task per problem.
+# ---------------------------------------------------------------------------
+
+# Most block-statistics values (blocks * n * n) one task may hold for one problem.
+LOCAL_STATE_LIMIT = 4_000_000
+
+
+def consensus_rounds_local(
+    grams: np.ndarray,
+    atbs: np.ndarray,
+    spec: GroupSpec,
+    x0: np.ndarray | None = None,
+    u0: np.ndarray | None = None,
+    start_from_state: bool = False,
+    first_round: int = 1,
+    totals: tuple | None = None,
+    record_state: bool = False,
+) -> GroupResult:
+    """The same rounds and stopping rule as :class:`ConsensusSquaredLoss`, on stacked arrays.
+
+    ``grams`` is ``(N, n, n)`` and ``atbs`` ``(N, n)``.  Used when one problem's
+    statistics fit in a task; the round math is identical to the distributed
+    engine's.
+    """
+    N, n = atbs.shape
+    ev, Q = np.linalg.eigh(grams)
+    ev = np.maximum(ev, 0.0)
+    x = np.zeros((N, n)) if x0 is None else np.array(x0, dtype=float)
+    u = np.zeros((N, n)) if u0 is None else np.array(u0, dtype=float)
+    res = GroupResult(z=None, rounds=0, converged=False, n_blocks=N)
+    k = first_round - 1
+    rho_prev = spec.rho_at(max(first_round, 1))
+    if start_from_state:
+        z = spec.penalty.prox((x + u).mean(axis=0), N * rho_prev)
+    else:
+        z = np.zeros(n)
+    adaptive = None
+    res.states = []
+    for done in range(1, spec.max_iter + 1):
+        k += 1
+        t0 = time.perf_counter()
+        rho = adaptive or spec.rho_at(k)
+        if rho != rho_prev:
+            u = u * (rho_prev / rho)
+        u = u + x - z
+        rhs = atbs + rho * (z - u)
+        x = np.einsum("bij,bj->bi", Q, np.einsum("bji,bj->bi", Q, rhs) / (ev + rho))
+        w = x + u
+        z_prev = z
+        z = spec.penalty.prox(w.mean(axis=0), N * rho)
+        primal = float(np.sqrt(((x - z) ** 2).sum()))
+        primal_tol = math.sqrt(n * N) * spec.abs_tol + spec.rel_tol * max(
+            float(np.sqrt((x**2).sum())), math.sqrt(N) * float(np.linalg.norm(z))
+        )
+        dual = rho * math.sqrt(N) * float(np.linalg.norm(z - z_prev))
+        dual_tol = math.sqrt(n * N) * spec.abs_tol + spec.rel_tol * rho * float(np.sqrt(((w - z) ** 2).sum()))
+        conv = primal <= primal_tol and dual <= dual_tol
+        obj = None
+        if totals is not None:
+            G, c, btb = totals
+            obj = 0.5 * float(z @ G @ z - 2 * c @ z + btb) + spec.penalty.value(z)
+        res.history.append(
+            dict(iteration=k, rho=rho, primal_residual=primal, primal_tolerance=primal_tol, dual_residual=dual,
+                 dual_tolerance=dual_tol, converged=conv, objective=obj, iter_seconds=time.perf_counter() - t0)
+        )
+        res.z, res.rounds, res.converged = z, k, conv
+        if record_state:
+            res.states.append((k, rho, x.copy(), u.copy(), z.copy()))
+        rho_prev = rho
+        if spec.adaptive:
+            adaptive = spec.next_rho(rho, primal, primal_tol, dual, dual_tol)
+        if conv and spec.stop_on_convergence:
+            break
+    res.x, res.u = x, u
+    return res
+
+
+RESULT_SCHEMA = T.StructType(
+    [
+        T.StructField("z", T.ArrayType(T.DoubleType())),
+        T.StructField("rounds", T.IntegerType()),
+        T.StructField("converged", T.BooleanType()),
+        T.StructField("n_blocks", T.IntegerType()),
+        T.StructField("history", T.StringType()),
+    ]
+)
+
+
+def fits_in_task(blocks: DataFrame, group_col: str, limit: int = LOCAL_STATE_LIMIT) -> bool:
+    """True when every problem's block statistics stay under ``limit`` values."""
+    row = (
+        blocks.groupBy(group_col)
+        .agg(F.sum(F.size("gram")).alias("v"))
+        .agg(F.max("v").alias("v"))
+        .first()
+    )
+    return row is None or row["v"] is None or row["v"] <= limit
+
+
+def run_consensus_grouped(
+    blocks: DataFrame,
+    specs: dict[Any, GroupSpec],
+    group_col: str = "group",
+    block_col: str = "block_key",
+) -> DataFrame:
+    """Run each problem's rounds inside one task: ``(group, z, rounds, converged, n_blocks)``.
+
+    Call only after :func:`fits_in_task`; bigger problems use
+    :class:`ConsensusSquaredLoss`.  Blocks are ordered by key inside a task, so
+    the result does not depend on partitioning.
+    """
+    import pandas as pd
+
+    schema = T.StructType([blocks.schema[group_col]] + list(RESULT_SCHEMA.fields))
+
+    def solve(pdf: "pd.DataFrame") -> "pd.DataFrame":
+        key = pdf[group_col].iloc[0]
+        spec = specs.get(key)
+        if spec is None:
+            return pd.DataFrame(columns=schema.names)
+        pdf = pdf.sort_values(block_col)
+        atbs = np.stack([np.asarray(v, dtype=float) for v in pdf["atb"]])
+        n = atbs.shape[1]
+        grams = np.stack([np.asarray(v, dtype=float).reshape(n, n) for v in pdf["gram"]])
+        r = consensus_rounds_local(grams, atbs, spec)
+        import json
+
+        return pd.DataFrame(
+            {group_col: [key], "z": [r.z.tolist()], "rounds": [r.rounds], "converged": [r.converged],
+             "n_blocks": [len(pdf)], "history": [json.dumps(r.history)]}
+        )
+
+    return blocks.select(group_col, block_col, "gram", "atb").groupBy(group_col).applyInPandas(solve, schema)
