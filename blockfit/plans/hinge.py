@@ -30,7 +30,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blockfit.operators.stats import sum_arrays
 
 log = logging.getLogger(__name__)
 
@@ -65,6 +64,20 @@ def _smooth(t, delta):
     return val, d1, d2
 
 
+def _sum_partials(parts: DataFrame) -> np.ndarray:
+    """Element-wise sum of the per-task partial vectors ``v`` (one shuffle of positions)."""
+    rows = (
+        parts.select(F.posexplode("v").alias("pos", "x"))
+        .groupBy("pos")
+        .agg(F.sum("x").alias("x"))
+        .collect()
+    )
+    out = np.zeros(len(rows))
+    for r in rows:
+        out[r["pos"]] = r["x"]
+    return out
+
+
 class HingeProblem:
     """Margin rows (``margin array<double>``, width ``n+1``) persisted once for many passes."""
 
@@ -86,6 +99,7 @@ class HingeProblem:
             g = np.zeros(p)
             H = np.zeros((p, p))
             f = 0.0
+            zone = 0
             for b in batches:
                 if b.num_rows == 0:
                     continue
@@ -95,17 +109,18 @@ class HingeProblem:
                 f += float(val.sum())
                 g += M.T @ d1
                 nz = d2 > 0
+                zone += int(nz.sum())
                 if nz.any():
                     Mz = M[nz]
                     H += (Mz * d2[nz, None]).T @ Mz
             yield pa.RecordBatch.from_pydict(
-                {"k": [0], "v": [np.concatenate([[f], g, H.ravel()]).tolist()]},
+                {"k": [0], "v": [np.concatenate([[f, zone], g, H.ravel()]).tolist()]},
                 schema=pa.schema([("k", pa.int32()), ("v", pa.list_(pa.float64()))]),
             )
 
-        s = sum_arrays(self.rows.mapInArrow(part, schema), ["k"], ["v"]).first()["v"]
-        s = np.asarray(s)
-        return s[0], s[1 : 1 + p], s[1 + p :].reshape(p, p)
+        s = _sum_partials(self.rows.mapInArrow(part, schema))
+        self.zone = int(round(s[1]))
+        return s[0], s[2 : 2 + p], s[2 + p :].reshape(p, p)
 
     def _objective_pass(self, points, delta):
         """Smoothed objective at several points in one pass (``delta = 0`` is the exact hinge)."""
@@ -128,7 +143,7 @@ class HingeProblem:
                 {"k": [0], "v": [tot.tolist()]}, schema=pa.schema([("k", pa.int32()), ("v", pa.list_(pa.float64()))])
             )
 
-        s = np.asarray(sum_arrays(self.rows.mapInArrow(part, schema), ["k"], ["v"]).first()["v"])
+        s = _sum_partials(self.rows.mapInArrow(part, schema))
         w = P[:, :-1]
         return s + 0.5 * self.gamma * (w * w).sum(axis=1)
 
@@ -137,7 +152,7 @@ class HingeProblem:
         r[-1] = 0.0
         return r
 
-    def newton(self, x, delta, max_iter=50, tol=1e-10):
+    def newton(self, x, delta, max_iter=50, tol=1e-9):
         """Damped Newton on the smoothed objective; damping grows when no step decreases it."""
         reg = self._reg()
         mu = 0.0
@@ -213,7 +228,8 @@ class HingeProblem:
         best = None
         while delta >= 1e-6:
             x = self.newton(x, delta)
-            cand = self.exact_polish(x, delta)
+            # only a handful of rows sit on the margin at the optimum
+            cand = self.exact_polish(x, delta) if self.zone <= 4 * self.p else None
             if cand is not None:
                 fc = self.objective(cand)
                 fx = self.objective(x)
