@@ -179,7 +179,7 @@ m AS (SELECT coefficients AS w, coalesce(intercept, 0) AS c0 FROM models
         AND list_bool_and(list_transform(coefficients, lambda v: v IS NOT NULL AND isfinite(v)))
       ORDER BY model_id LIMIT 1),
 s AS (SELECT date_trunc('hour', observed_at) AS window_start,
-             epoch_us(loaded_at) - epoch_us(observed_at) > 48 * 3600 * 1000000 AS late,
+             epoch_us(loaded_at) - epoch_us(observed_at) > 172800000000::BIGINT AS late,
              pow(list_dot_product(features, m.w) + m.c0 - label, 2) AS se FROM r, m)
 SELECT window_start, count(*) FILTER (WHERE NOT late) AS n_rows, count(*) FILTER (WHERE late) AS n_late,
        coalesce(sum(se) FILTER (WHERE NOT late), 0) AS sse,
