@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from blockfit.functions.penalties import L1, ElasticNet, LowerBound, NoPenalty
 from blockfit.jobs.common import clean_rows, design, labeled_rows, write_and_read
 from blockfit.operators.stats import gram_statistics, total_statistics
-from blockfit.plans.consensus import ConsensusSquaredLoss, GroupSpec, history_frame, suggest_rho
+from blockfit.plans.consensus import ConsensusSquaredLoss, GroupSpec, history_frame, solve_consensus, suggest_rho
 from blockfit.plans.exact import solve_penalty
 from blockfit.plans.fits import block_statistics, coefficient_frame, collect_total, fit_squared_loss
 from blockfit.session import new_output_dir
@@ -129,11 +129,12 @@ def fit_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------- consensus rounds
 def _consensus(spark, data_dir, spec_of_m, rounds_track=False):
+    """Run one consensus lasso over the landing-file blocks; returns its result."""
     stats = design_statistics(spark, data_dir).withColumn("group", F.lit(0)).persist()
     m = stats.agg(F.sum("n_rows")).first()[0] or 0
-    engine = ConsensusSquaredLoss(spark, stats, {0: spec_of_m(float(m))}, track_objective=rounds_track)
-    res = engine.run()[0]
-    return engine, res, stats
+    res = solve_consensus(spark, stats, {0: spec_of_m(float(m))}, track_objective=rounds_track)[0]
+    stats.unpersist()
+    return res
 
 
 def _z_frame(spark, z) -> DataFrame:
@@ -143,21 +144,21 @@ def _z_frame(spark, z) -> DataFrame:
 
 def consensus_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten consensus lasso rounds (rho 1,000, lambda = rows) from zero; the shared model."""
-    engine, res, stats = _consensus(
+    res = _consensus(
         spark,
         data_dir,
         lambda m: GroupSpec(L1(m), rho=CONSENSUS_RHO, max_iter=CONSENSUS_ROUNDS, stop_on_convergence=False),
     )
-    engine.release()
-    stats.unpersist()
     return _z_frame(spark, res.z)
 
 
 def fit_single_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """One consensus lasso round from zero: every block's local model and the shared model."""
-    engine, res, stats = _consensus(
-        spark, data_dir, lambda m: GroupSpec(L1(m), rho=CONSENSUS_RHO, max_iter=1, stop_on_convergence=False)
-    )
+    stats = design_statistics(spark, data_dir).withColumn("group", F.lit(0)).persist()
+    m = float(stats.agg(F.sum("n_rows")).first()[0] or 0)
+    spec = GroupSpec(L1(m), rho=CONSENSUS_RHO, max_iter=1, stop_on_convergence=False)
+    engine = ConsensusSquaredLoss(spark, stats, {0: spec})
+    res = engine.run()[0]
     z = [float(v) for v in res.z]
     out = engine.block_state().select(
         F.col("block_key").alias("source"), "n_rows", "x", F.lit(z).cast("array<double>").alias("z")
@@ -175,24 +176,20 @@ def rho_schedule(k: int) -> float:
 
 def fit_rho_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve consensus lasso rounds with a doubling step parameter, duals rescaled at each change."""
-    engine, res, stats = _consensus(
+    res = _consensus(
         spark, data_dir, lambda m: GroupSpec(L1(m), rho=rho_schedule, max_iter=12, stop_on_convergence=False)
     )
-    engine.release()
-    stats.unpersist()
     return _z_frame(spark, res.z)
 
 
 def fit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-round history of the ten-round consensus lasso, also exported as CSV with a header."""
-    engine, res, stats = _consensus(
+    res = _consensus(
         spark,
         data_dir,
         lambda m: GroupSpec(L1(m), rho=CONSENSUS_RHO, max_iter=CONSENSUS_ROUNDS, stop_on_convergence=False),
         rounds_track=True,
     )
-    engine.release()
-    stats.unpersist()
     hist = history_frame(spark, res.history)
     out = new_output_dir(spark, "fit_history")
     hist.coalesce(1).write.option("header", True).csv(f"{out}/history_csv")
@@ -206,9 +203,7 @@ def fit_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     n_blocks = stats.count()
     spec = GroupSpec(L1(float(m)), rho=suggest_rho(G, n_blocks), abs_tol=1e-3, rel_tol=1e-3, max_iter=300,
                      adaptive=True)
-    engine = ConsensusSquaredLoss(spark, stats, {0: spec})
-    res = engine.run()[0]
-    engine.release()
+    res = solve_consensus(spark, stats, {0: spec})[0]
     stats.unpersist()
     if not res.converged:
         log.warning("fit_until_converged: round limit reached without converging")

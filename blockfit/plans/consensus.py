@@ -547,6 +547,7 @@ def run_consensus_grouped(
     specs: dict[Any, GroupSpec],
     group_col: str = "group",
     block_col: str = "block_key",
+    track_objective: bool = False,
 ) -> DataFrame:
     """Run each problem's rounds inside one task: ``(group, z, rounds, converged, n_blocks)``.
 
@@ -567,7 +568,8 @@ def run_consensus_grouped(
         atbs = np.stack([np.asarray(v, dtype=float) for v in pdf["atb"]])
         n = atbs.shape[1]
         grams = np.stack([np.asarray(v, dtype=float).reshape(n, n) for v in pdf["gram"]])
-        r = consensus_rounds_local(grams, atbs, spec)
+        totals = (grams.sum(axis=0), atbs.sum(axis=0), float(pdf["btb"].sum())) if track_objective else None
+        r = consensus_rounds_local(grams, atbs, spec, totals=totals)
         import json
 
         return pd.DataFrame(
@@ -575,4 +577,34 @@ def run_consensus_grouped(
              "n_blocks": [len(pdf)], "history": [json.dumps(r.history)]}
         )
 
-    return blocks.select(group_col, block_col, "gram", "atb").groupBy(group_col).applyInPandas(solve, schema)
+    cols = [group_col, block_col, "gram", "atb"] + (["btb"] if track_objective else [])
+    return blocks.select(*cols).groupBy(group_col).applyInPandas(solve, schema)
+
+
+def solve_consensus(
+    spark: SparkSession,
+    blocks: DataFrame,
+    specs: dict[Any, GroupSpec],
+    group_col: str = "group",
+    block_col: str = "block_key",
+    track_objective: bool = False,
+    limit: int = LOCAL_STATE_LIMIT,
+) -> dict[Any, GroupResult]:
+    """Run consensus problems: inside one task each when their statistics are under
+    ``limit`` values, else as distributed rounds.  Both give the same rounds."""
+    import json
+
+    if fits_in_task(blocks, group_col, limit):
+        out = {}
+        for r in run_consensus_grouped(blocks, specs, group_col, block_col, track_objective).collect():
+            out[r[group_col]] = GroupResult(
+                z=np.asarray(r["z"], dtype=float), rounds=r["rounds"], converged=r["converged"],
+                history=json.loads(r["history"]), n_blocks=r["n_blocks"],
+            )
+        return out
+    b = blocks if group_col == "group" else blocks.withColumnRenamed(group_col, "group")
+    engine = ConsensusSquaredLoss(spark, b, specs, block_col=block_col, track_objective=track_objective)
+    try:
+        return engine.run()
+    finally:
+        engine.release()

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from blockfit.functions.penalties import Penalty
 from blockfit.operators.stats import gram_statistics, total_statistics
-from blockfit.plans.consensus import ConsensusSquaredLoss, GroupSpec, history_frame, suggest_rho
+from blockfit.plans.consensus import GroupSpec, history_frame, solve_consensus, suggest_rho
 from blockfit.plans.exact import solve_penalty
 
 COEF_SCHEMA = T.StructType(
@@ -97,9 +97,7 @@ def fit_squared_loss(
         rho = suggest_rho(G, n_blocks)
     spec = GroupSpec(penalty=penalty, rho=rho, abs_tol=abs_tol, rel_tol=rel_tol, max_iter=max_iter,
                      adaptive=adaptive)
-    engine = ConsensusSquaredLoss(spark, stats, {0: spec}, track_objective=True)
-    res = engine.run()[0]
-    engine.release()
+    res = solve_consensus(spark, stats, {0: spec}, track_objective=True)[0]
     stats.unpersist()
     coef = solve_penalty(G, c, penalty)
     return FitResult(coef, m, res.history, res.converged, res.rounds, admm_z=res.z)
