@@ -152,31 +152,81 @@ class HingeProblem:
         r[-1] = 0.0
         return r
 
-    def newton(self, x, delta, max_iter=50, tol=1e-9):
-        """Damped Newton on the smoothed objective; damping grows when no step decreases it."""
+    def _step_pass(self, x, d, delta):
+        """One pass: smoothed objective at every candidate step along ``d``, and
+        value, gradient and Hessian at the full step ``x + d``."""
+        p = self.p
+        P = np.asarray([x + s_ * d for s_ in STEP_CANDIDATES])
+        k = len(P)
+        xf = x + d
+        schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("v", T.ArrayType(T.DoubleType()))])
+
+        def part(batches):
+            tot = np.zeros(k)
+            g = np.zeros(p)
+            H = np.zeros((p, p))
+            zone = 0
+            for b in batches:
+                if b.num_rows == 0:
+                    continue
+                M = _arrays(b, "margin")
+                tot += _smooth(1.0 + M @ P.T, delta)[0].sum(axis=0)
+                t = 1.0 + M @ xf
+                _, d1, d2 = _smooth(t, delta)
+                g += M.T @ d1
+                nz = d2 > 0
+                zone += int(nz.sum())
+                if nz.any():
+                    Mz = M[nz]
+                    H += (Mz * d2[nz, None]).T @ Mz
+            yield pa.RecordBatch.from_pydict(
+                {"k": [0], "v": [np.concatenate([tot, [zone], g, H.ravel()]).tolist()]},
+                schema=pa.schema([("k", pa.int32()), ("v", pa.list_(pa.float64()))]),
+            )
+
+        s_ = _sum_partials(self.rows.mapInArrow(part, schema))
+        vals = s_[:k] + 0.5 * self.gamma * (P[:, :-1] ** 2).sum(axis=1)
+        zone = int(round(s_[k]))
+        g = s_[k + 1 : k + 1 + p]
+        H = s_[k + 1 + p :].reshape(p, p)
+        return vals, P, vals[0] - 0.5 * self.gamma * float(xf[:-1] @ xf[:-1]), zone, g, H
+
+    def newton(self, x, delta, max_iter=60, tol=1e-9):
+        """Damped Newton on the smoothed objective.
+
+        Each iteration is one pass: the line search's candidate values and the
+        derivatives at the full step come together; a shorter accepted step
+        costs one more pass for its derivatives.
+        """
         reg = self._reg()
         mu = 0.0
+        f, g, H = self._newton_pass(x, delta)
         for _ in range(max_iter):
-            f, g, H = self._newton_pass(x, delta)
-            g = g + reg * x
-            H = H + np.diag(reg)
-            scale = max(1.0, float(np.abs(H).max()))
+            gt = g + reg * x
+            Ht = H + np.diag(reg)
+            scale = max(1.0, float(np.abs(Ht).max()))
             f0 = f + 0.5 * float(x[:-1] @ (self.gamma * x[:-1]))
             moved = False
             for _ in range(12):
+                A_ = Ht + (mu + 1e-12 * scale) * np.eye(self.p)
                 try:
-                    d = -np.linalg.solve(H + (mu + 1e-12 * scale) * np.eye(self.p), g)
+                    d = -np.linalg.solve(A_, gt)
                 except np.linalg.LinAlgError:
-                    d = -np.linalg.lstsq(H + (mu + 1e-12 * scale) * np.eye(self.p), g, rcond=None)[0]
-                dec = float(-g @ d)
+                    d = -np.linalg.lstsq(A_, gt, rcond=None)[0]
+                dec = float(-gt @ d)
                 if dec <= tol * max(1.0, abs(f0)):
                     return x
-                cands = [x + s_ * d for s_ in STEP_CANDIDATES]
-                vals = self._objective_pass(cands, delta)
+                vals, cands, f_full, zone, g_full, H_full = self._step_pass(x, d, delta)
                 ok = [i for i, v in enumerate(vals) if v <= f0 - 1e-4 * STEP_CANDIDATES[i] * dec]
                 if ok:
-                    x = cands[ok[0]]
-                    mu = mu / 10 if ok[0] == 0 else mu
+                    i = ok[0]
+                    x = cands[i]
+                    if i == 0:
+                        f, g, H = f_full, g_full, H_full
+                        self.zone = zone
+                        mu = mu / 10
+                    else:
+                        f, g, H = self._newton_pass(x, delta)
                     moved = True
                     break
                 mu = max(mu * 100, 1e-6 * scale)
@@ -184,38 +234,99 @@ class HingeProblem:
                 return x
         return x
 
-    def exact_polish(self, x, delta):
-        """Solve the KKT system on the margin rows identified by the smoothed solution."""
-        p = self.p
-        tcol = F.lit(1.0) + F.aggregate(
-            F.zip_with("margin", F.array(*[F.lit(float(v)) for v in x]), lambda a, b: a * b), F.lit(0.0),
-            lambda s, v: s + v,
+    def _t(self, x):
+        return F.lit(1.0) + F.aggregate(
+            F.zip_with("margin", F.array(*[F.lit(float(e)) for e in x]), lambda a, b: a * b), F.lit(0.0),
+            lambda s_, e: s_ + e,
         )
-        tagged = self.rows.select("margin", tcol.alias("t"))
-        margin_set = tagged.where((F.col("t") > 0) & (F.col("t") < delta))
-        n_margin = margin_set.count()
-        if n_margin > MAX_MARGIN_ROWS:
+
+    def exact_polish(self, x, delta, band=1e-2):
+        """Exact optimum near ``x`` by an active-set solve on the rows close to the margin.
+
+        Rows with ``|1 + m.x| < band`` (at most ``MAX_MARGIN_ROWS``) are gathered;
+        rows beyond the band keep their side (full or zero dual weight) and enter
+        as one summed vector.  The small problem is solved exactly by active-set
+        steps on the KKT system; a pass then checks that no row beyond the band
+        changed side.  Returns None when that check fails.
+        """
+        p = self.p
+        tagged = self.rows.select("margin", self._t(x).alias("t"))
+        near = tagged.where(F.abs(F.col("t")) < band)
+        if near.count() > MAX_MARGIN_ROWS:
             return None
-        Mm = np.array([r["margin"] for r in margin_set.select("margin").collect()], dtype=float).reshape(-1, p)
-        agg = tagged.where(F.col("t") >= delta).agg(
-            *[F.sum(F.col("margin")[j]).alias(f"s{j}") for j in range(p)], F.count(F.lit(1)).alias("n")
-        ).first()
+        B = np.array([r["margin"] for r in near.select("margin").collect()], dtype=float).reshape(-1, p)
+        agg = tagged.where(F.col("t") >= band).agg(*[F.sum(F.col("margin")[j]).alias(f"s{j}") for j in range(p)]).first()
         sL = np.array([agg[f"s{j}"] or 0.0 for j in range(p)])
-        # stationarity: reg*x + sL + Mm' alpha = 0 ; margin rows: Mm x = -1
-        k = len(Mm)
+        xs = self._active_set(B, sL, x, delta)
+        if xs is None:
+            return None
+        bad = self.rows.select(self._t(x).alias("t0"), self._t(xs).alias("t1")).where(
+            ((F.col("t0") >= band) & (F.col("t1") < 0)) | ((F.col("t0") <= -band) & (F.col("t1") > 0))
+        )
+        return xs if bad.limit(1).count() == 0 else None
+
+    def _active_set(self, B, sL, x, delta):
+        """Exact minimiser of sum_B hinge(1 + B x) + sL.x + reg/2 |x|^2 on gathered rows.
+
+        A local smoothed Newton continuation (down to a tiny width) finds which
+        rows sit on the margin; the KKT system on those rows then gives the exact
+        point, accepted only if every row's dual weight and side are consistent.
+        """
+        p = self.p
+        reg = self._reg()
+
+        def fval(v, d):
+            return float(_smooth(1.0 + B @ v, d)[0].sum() + sL @ v + 0.5 * v @ (reg * v))
+
+        d_ = delta
+        for _ in range(40):
+            for _ in range(100):
+                t = 1.0 + B @ x
+                _, d1, d2 = _smooth(t, d_)
+                g = B.T @ d1 + sL + reg * x
+                H = (B * d2[:, None]).T @ B + np.diag(reg) + 1e-14 * np.eye(p)
+                step = -np.linalg.lstsq(H, g, rcond=None)[0]
+                f0 = fval(x, d_)
+                a = 1.0
+                while a > 1e-12 and fval(x + a * step, d_) > f0 + 1e-4 * a * float(g @ step):
+                    a *= 0.5
+                if a <= 1e-12:
+                    break
+                x = x + a * step
+                if np.abs(a * step).max() <= 1e-15 * max(1.0, np.abs(x).max()):
+                    break
+            t = 1.0 + B @ x
+            on = (t > 0) & (t < d_)
+            cand = self._kkt_solve(B, sL, t, on, d_)
+            if cand is not None:
+                return cand
+            if d_ < 1e-13:
+                break
+            d_ /= 10.0
+        return None
+
+    def _kkt_solve(self, B, sL, t, on, d_):
+        p = self.p
         reg = self._reg()
+        full = t >= d_
+        Mr = B[on]
+        k = len(Mr)
         A = np.zeros((p + k, p + k))
         rhs = np.zeros(p + k)
         A[:p, :p] = np.diag(reg)
-        A[:p, p:] = Mm.T
-        rhs[:p] = -sL
-        A[p:, :p] = Mm
+        A[:p, p:] = Mr.T
+        A[p:, :p] = Mr
+        rhs[:p] = -(sL + B[full].sum(axis=0))
         rhs[p:] = -1.0
         sol = np.linalg.lstsq(A, rhs, rcond=None)[0]
+        if np.abs(A @ sol - rhs).max() > 1e-9 * max(1.0, np.abs(rhs).max()):
+            return None
         xs, alpha = sol[:p], sol[p:]
         if k and (alpha.min() < -1e-9 or alpha.max() > 1 + 1e-9):
             return None
-        if np.abs(A @ sol - rhs).max() > 1e-8 * max(1.0, np.abs(rhs).max()):
+        ts = 1.0 + B @ xs
+        tol = 1e-9 * max(1.0, float(np.abs(B).max()) * max(1.0, float(np.abs(xs).max())))
+        if np.any(ts[full] < -tol) or np.any(ts[~full & ~on] > tol):
             return None
         return xs
 
@@ -224,19 +335,14 @@ class HingeProblem:
 
     def solve(self) -> tuple[np.ndarray, float]:
         x = np.zeros(self.p)
-        delta = 4.0
+        delta = 1.0
         best = None
         while delta >= 1e-6:
             x = self.newton(x, delta)
             # only a handful of rows sit on the margin at the optimum
             cand = self.exact_polish(x, delta) if self.zone <= 4 * self.p else None
             if cand is not None:
-                fc = self.objective(cand)
-                fx = self.objective(x)
-                if best is None or fc < best[1]:
-                    best = (cand, fc)
-                if fc <= fx + 1e-12 * max(1.0, abs(fx)) and self._verify(x, cand, delta):
-                    return cand, fc
+                return cand, self.objective(cand)
             delta /= 10.0
         if best is not None:
             return best
