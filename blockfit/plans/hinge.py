@@ -325,7 +325,7 @@ class HingeProblem:
         if k and (alpha.min() < -1e-9 or alpha.max() > 1 + 1e-9):
             return None
         ts = 1.0 + B @ xs
-        tol = 1e-9 * max(1.0, float(np.abs(B).max()) * max(1.0, float(np.abs(xs).max())))
+        tol = 1e-9 * max(1.0, float(np.abs(B).max(initial=0.0)) * max(1.0, float(np.abs(xs).max(initial=0.0))))
         if np.any(ts[full] < -tol) or np.any(ts[~full & ~on] > tol):
             return None
         return xs
