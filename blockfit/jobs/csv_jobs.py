@@ -29,8 +29,11 @@ def read_labeled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse labeled CSV lines, write good rows as a table and rejected lines as a quarantine."""
     lines = csv_lines.labeled_csv_lines(_lines(spark, data_dir))
     out = new_output_dir(spark, "read_labeled_csv")
-    csv_lines.quarantine(lines).write.parquet(f"{out}/quarantine")
-    csv_lines.read_labeled(lines).write.parquet(f"{out}/rows")
+    classified = csv_lines.classify_lines(lines, min_fields=1).persist()
+    classified.where(~F.col("good")).select("line_id", "source", "line_no", "text", "reason").write.parquet(
+        f"{out}/quarantine")
+    csv_lines.labeled_from_classified(classified).write.parquet(f"{out}/rows")
+    classified.unpersist()
     return spark.read.parquet(f"{out}/rows")
 
 

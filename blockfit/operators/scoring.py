@@ -72,25 +72,33 @@ def squared_errors(rows: DataFrame, models: Sequence[LocalModel]) -> DataFrame:
 
 
 def gradients(rows: DataFrame, models: Sequence[LocalModel], width: int) -> DataFrame:
-    """Per model: ``A'(Aw - b)`` (intercepts ignored) in one pass per chunk."""
-    out = None
-    for part in chunks(models, max(1, MAX_LOCAL_MODELS // width)):
-        aggs = []
-        for i, m in enumerate(part):
-            r = score("features", m, intercept=False) - F.col("label")
-            aggs += [F.sum(F.col("features")[j] * r).alias(f"g{i}_{j}") for j in range(width)]
-        a = rows.agg(*aggs)
-        stack = F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(m.model_id).alias("model_id"),
-                        F.array(*[F.coalesce(F.col(f"g{i}_{j}"), F.lit(0.0)) for j in range(width)]).alias("gradient"),
-                    )
-                    for i, m in enumerate(part)
-                ]
-            )
-        )
-        res = a.select(stack.alias("t")).select("t.model_id", "t.gradient")
-        out = res if out is None else out.unionByName(res)
-    return out
+    """Per model: ``A'(Aw - b)`` (intercepts ignored), all models in one pass.
+
+    Each task multiplies its rows by the local ``n x k`` model matrix with NumPy
+    and emits one ``n x k`` partial sum; Spark adds the partials position by
+    position.  Only ``n * k`` numbers reach the Spark driver.
+    """
+    import numpy as np
+    import pyarrow as pa
+
+    from blockfit.operators.stats import list_matrix, sum_partial_vectors
+
+    W = np.array([m.weights for m in models], dtype=float).T.reshape(width, len(models))
+    k = W.shape[1]
+
+    def part(batches):
+        acc = np.zeros((width, k))
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            A = list_matrix(b.column("features"), width)
+            y = np.asarray(b.column("label").to_numpy(zero_copy_only=False), dtype=float)
+            acc += A.T @ (A @ W - y[:, None])
+        yield pa.RecordBatch.from_pydict({"v": [acc.ravel().tolist()]},
+                                         schema=pa.schema([("v", pa.list_(pa.float64()))]))
+
+    total = sum_partial_vectors(rows.select("features", "label").mapInArrow(part, "v array<double>"), width * k)
+    G = total.reshape(width, k)
+    spark = rows.sparkSession
+    data = [(m.model_id, [float(v) for v in G[:, i]]) for i, m in enumerate(models)]
+    return spark.createDataFrame(data, "model_id bigint, gradient array<double>")

@@ -194,3 +194,19 @@ def stats_to_numpy(row) -> tuple[int, np.ndarray, np.ndarray, float]:
     n = len(row["atb"])
     G = np.asarray(row["gram"], dtype=float).reshape(n, n)
     return int(row["n_rows"]), G, np.asarray(row["atb"], dtype=float), float(row["btb"])
+
+
+def list_matrix(arr, width: int) -> np.ndarray:
+    """Rows of a fixed-width Arrow list column as a dense ``rows x width`` matrix."""
+    flat = np.asarray(arr.values.to_numpy(zero_copy_only=False), dtype=float)
+    start = arr.offsets[0].as_py()
+    return flat[start : start + width * len(arr)].reshape(len(arr), width)
+
+
+def sum_partial_vectors(parts: DataFrame, size: int, col: str = "v") -> np.ndarray:
+    """Element-wise sum of per-task partial vectors: one shuffle of positions, ``size`` numbers back."""
+    rows = parts.select(F.posexplode(col).alias("pos", "x")).groupBy("pos").agg(F.sum("x").alias("x")).collect()
+    out = np.zeros(size)
+    for r in rows:
+        out[r["pos"]] = r["x"]
+    return out

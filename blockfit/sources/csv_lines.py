@@ -75,8 +75,12 @@ def read_matrix(lines: DataFrame) -> DataFrame:
 
 def read_labeled(lines: DataFrame) -> DataFrame:
     """Good lines as ``(source, line_no, features, label)``: the last field is the label."""
-    c = classify_lines(lines, min_fields=2)
-    return c.where("good").select(
+    return labeled_from_classified(classify_lines(lines, min_fields=2))
+
+
+def labeled_from_classified(c: DataFrame) -> DataFrame:
+    """Good lines of at least two fields, split into features and the label."""
+    return c.where(F.col("good") & (F.col("n_fields") >= 2)).select(
         "source",
         "line_no",
         F.slice("values", 1, F.size("values") - 1).alias("features"),
