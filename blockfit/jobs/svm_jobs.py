@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blockfit.operators.scoring import chunks, local_models, score
-from blockfit.plans.hinge import fit_hinge, margin_rows as fold_margins
+from blockfit.plans.hinge import fit_hinge, fit_hinge_many, margin_rows as fold_margins
 from blockfit.sources.examples import CLASS_WIDTH, embedding_examples, labeled_examples, valid_examples
 from blockfit.sources.models import first_valid_model_id
 from blockfit.sources.requests import hinge_requests
@@ -153,12 +153,15 @@ def run_svm_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate classifier requests and fit a linear SVM for each valid one."""
     reqs = hinge_requests(read_table(spark, data_dir, "fit_requests")).collect()
     margins = fold_margins(labeled_examples(_examples(spark, data_dir)))
+    fitted = [r for r in reqs if r["status"] == "fitted"]
+    fits = dict(zip((int(r["run_id"]) for r in fitted),
+                    fit_hinge_many(margins, [float(r["gamma"]) for r in fitted], CLASS_WIDTH))) if fitted else {}
     data = []
     for r in reqs:
         if r["status"] != "fitted":
             data.append((int(r["run_id"]), r["status"], r["reason"], None, None, None))
             continue
-        w, c, f = fit_hinge(margins, float(r["gamma"]), CLASS_WIDTH)
+        w, c, f = fits[int(r["run_id"])]
         data.append((int(r["run_id"]), "fitted", None, True, [float(v) for v in w], float(f)))
     return spark.createDataFrame(data, SVM_RUN_SCHEMA)
 

@@ -367,9 +367,18 @@ class HingeProblem:
 
 def fit_hinge(margins: DataFrame, gamma: float, width: int) -> tuple[np.ndarray, float, float]:
     """(w, c, objective) of the linear SVM over margin rows."""
-    prob = HingeProblem(margins, gamma, width)
+    return fit_hinge_many(margins, [gamma], width)[0]
+
+
+def fit_hinge_many(margins: DataFrame, gammas, width: int) -> list[tuple[np.ndarray, float, float]]:
+    """One SVM per L2 weight over the same margin rows, persisted once."""
+    prob = HingeProblem(margins, gammas[0] if gammas else 1.0, width)
+    out = []
     try:
-        x, f = prob.solve()
+        for g in gammas:
+            prob.gamma = float(g)
+            x, f = prob.solve()
+            out.append((x[:-1], float(x[-1]), f))
     finally:
         prob.release()
-    return x[:-1], float(x[-1]), f
+    return out
