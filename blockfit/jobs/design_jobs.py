@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blockfit.functions.penalties import L1, ElasticNet, LowerBound, NoPenalty
-from blockfit.jobs.common import clean_rows, design, labeled_rows, write_and_read
+from blockfit.jobs.common import design, labeled_rows, write_and_read
 from blockfit.operators.stats import gram_statistics, total_statistics
 from blockfit.plans.consensus import ConsensusSquaredLoss, GroupSpec, history_frame, solve_consensus, suggest_rho
 from blockfit.plans.exact import solve_penalty

@@ -106,10 +106,6 @@ def _arrow_schema(schema: T.StructType) -> pa.Schema:
     return to_arrow_schema(schema)
 
 
-def _rows_to_matrix(col: pa.Array, width: np.ndarray) -> list[np.ndarray]:
-    vals = col.to_pylist()
-    return [np.asarray(v, dtype=float) if v is not None else None for v in vals]
-
 
 class ConsensusSquaredLoss:
     """Consensus ADMM over per-block squared-loss statistics.

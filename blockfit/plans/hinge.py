@@ -348,22 +348,6 @@ class HingeProblem:
             return best
         return x, self.objective(x)
 
-    def _verify(self, x, xs, delta) -> bool:
-        """KKT check of the polished point: rows given a full dual weight must not lie
-        strictly inside the margin's far side, and rows given none must not violate it."""
-
-        def t_of(v):
-            return F.lit(1.0) + F.aggregate(
-                F.zip_with("margin", F.array(*[F.lit(float(e)) for e in v]), lambda a, b: a * b), F.lit(0.0),
-                lambda s_, e: s_ + e,
-            )
-
-        eps = 1e-9
-        bad = self.rows.select(t_of(x).alias("t0"), t_of(xs).alias("t1")).where(
-            ((F.col("t0") >= delta) & (F.col("t1") < -eps)) | ((F.col("t0") <= 0) & (F.col("t1") > eps))
-        )
-        return bad.limit(1).count() == 0
-
 
 def fit_hinge(margins: DataFrame, gamma: float, width: int) -> tuple[np.ndarray, float, float]:
     """(w, c, objective) of the linear SVM over margin rows."""
