@@ -56,18 +56,32 @@ def block_statistics(rows: DataFrame, block_col: str, width: int | None) -> Data
 
 
 def collect_total(stats: DataFrame, width: int | None):
-    """(n_rows, G, c, btb) of all blocks together; ``n^2`` numbers reach the driver."""
-    r = total_statistics(stats, [], width=width).first()
-    if r is None or r["n_rows"] is None or r["atb"] is None:
+    """(n_rows, G, c, btb) of all blocks together; ``n^2 + n + 2`` numbers reach the driver.
+
+    The per-block vectors are summed position by position (one small shuffle),
+    which keeps the plan small whatever the width.
+    """
+    packed = stats.select(
+        F.concat(
+            F.col("gram"), F.col("atb"), F.array(F.col("btb"), F.col("n_rows").cast("double"), F.size("atb").cast("double"))
+        ).alias("v")
+    )
+    rows = packed.select(F.posexplode("v").alias("pos", "x")).groupBy("pos").agg(
+        F.sum("x").alias("x"), F.max("x").alias("hi")
+    ).collect()
+    if not rows:
         n = width or 0
         return 0, np.zeros((n, n)), np.zeros(n), 0.0
-    n = len(r["atb"])
-    return (
-        int(r["n_rows"]),
-        np.asarray(r["gram"], dtype=float).reshape(n, n),
-        np.asarray(r["atb"], dtype=float),
-        float(r["btb"]),
-    )
+    size = max(r["pos"] for r in rows) + 1
+    v = np.zeros(size)
+    hi = np.zeros(size)
+    for r in rows:
+        v[r["pos"]] = r["x"]
+        hi[r["pos"]] = r["hi"]
+    n = int(round(hi[-1]))
+    G = v[: n * n].reshape(n, n)
+    c = v[n * n : n * n + n]
+    return int(round(v[n * n + n + 1])), G, c, float(v[n * n + n])
 
 
 def fit_squared_loss(
