@@ -16,6 +16,7 @@ def lines_df(spark, texts, source=SRC):
 
 
 def test_odd_lines_are_classified(spark):
+    # lines made up for the test, covering the odd forms a landed file can hold
     texts = [
         "﻿x1,x2,y",          # header after a byte-order mark
         "1,2,3",
