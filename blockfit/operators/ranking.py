@@ -30,7 +30,11 @@ def rank_within(df: DataFrame, group: str, order: Sequence[str], out: str = "ran
                 partitions: int | None = None) -> DataFrame:
     """``df`` plus column ``out``: the row's 0-based position in its group by ``order``."""
     order = list(order)
-    p = partitions or max(1, default_parallelism(df.sparkSession) * 2)
+    if partitions is None:
+        # as many ranges as the session's shuffle partitions (sized to the data on a cluster)
+        conf = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "0") or 0)
+        partitions = max(conf, default_parallelism(df.sparkSession))
+    p = max(1, partitions)
     ranged = df.repartitionByRange(p, group, *order).sortWithinPartitions(group, *order)
     ranged = ranged.withColumn("_part", F.spark_partition_id())
     schema = T.StructType(list(ranged.schema.fields) + [T.StructField("_local", T.LongType())])
