@@ -210,29 +210,48 @@ class ConsensusSquaredLoss:
         schema = self.schema
         arrow_schema = _arrow_schema(schema)
 
+        def dense(col, rows, width):
+            flat = np.asarray(col.values.to_numpy(zero_copy_only=False), dtype=float)
+            start = col.offsets[0].as_py()
+            return flat[start : start + rows * width].reshape(rows, width)
+
         def step(batches):
-            for batch in batches:
-                d = batch.to_pydict()
-                xs, us = d["x"], d["u"]
-                for i in range(batch.num_rows):
-                    p = params.get(d[g][i])
-                    if p is None:
-                        continue
-                    z_prev, rho_prev, rho = p
-                    n = len(z_prev)
-                    x = np.asarray(xs[i], dtype=float)
-                    u = np.asarray(us[i], dtype=float)
-                    if rho != rho_prev:
-                        u = u * (rho_prev / rho)
-                    u = u + x - z_prev
-                    Q = np.asarray(d["q"][i], dtype=float).reshape(n, n)
-                    ev = np.asarray(d["evals"][i], dtype=float)
-                    rhs = np.asarray(d["atb"][i], dtype=float) + rho * (z_prev - u)
-                    x = Q @ ((Q.T @ rhs) / (ev + rho))
-                    xs[i] = x.tolist()
-                    us[i] = u.tolist()
-                d["x"], d["u"] = xs, us
-                yield pa.RecordBatch.from_pydict(d, schema=arrow_schema)
+            for whole in batches:
+                if whole.num_rows == 0:
+                    continue
+                widths = np.asarray(whole.column("n_cols").to_numpy(zero_copy_only=False))
+                for w in np.unique(widths):
+                    part = whole if len(np.unique(widths)) == 1 else whole.take(pa.array(np.flatnonzero(widths == w)))
+                    yield one_width(part, int(w))
+
+        def one_width(batch, n):
+            m = batch.num_rows
+            keys = batch.column(g).to_pylist()
+            x = dense(batch.column("x"), m, n)
+            u = dense(batch.column("u"), m, n)
+            Q = dense(batch.column("q"), m, n * n).reshape(m, n, n)
+            ev = dense(batch.column("evals"), m, n)
+            c = dense(batch.column("atb"), m, n)
+            act = np.array([k in params for k in keys])
+            if act.any():
+                z = np.stack([params[k][0] if k in params else np.zeros(n) for k in keys])
+                rp = np.array([params[k][1] if k in params else 1.0 for k in keys])
+                rho = np.array([params[k][2] if k in params else 1.0 for k in keys])
+                u2 = u * (rp / rho)[:, None]
+                u2 = u2 + x - z
+                rhs = c + rho[:, None] * (z - u2)
+                x2 = np.einsum("bij,bj->bi", Q, np.einsum("bji,bj->bi", Q, rhs) / (ev + rho[:, None]))
+                x = np.where(act[:, None], x2, x)
+                u = np.where(act[:, None], u2, u)
+            cols = []
+            for f in schema.names:
+                if f == "x":
+                    cols.append(pa.array(list(x), type=pa.list_(pa.float64())))
+                elif f == "u":
+                    cols.append(pa.array(list(u), type=pa.list_(pa.float64())))
+                else:
+                    cols.append(batch.column(f))
+            return pa.RecordBatch.from_arrays(cols, schema=arrow_schema)
 
         return state.mapInArrow(step, schema)
 

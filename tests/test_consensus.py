@@ -114,3 +114,21 @@ def test_history_columns(spark, sf):
     rows = sorted(h.collect(), key=lambda r: r["iteration"])
     assert [r["iteration"] for r in rows] == list(range(1, 11))
     assert all(r["objective"] is not None for r in rows)
+
+
+def test_distributed_rounds_with_mixed_widths(spark):
+    # made-up blocks of two problems with different widths, run as distributed rounds
+    rng = np.random.default_rng(5)
+    rows = []
+    for grp, n in [("p3", 3), ("p5", 5)]:
+        for blk in range(4):
+            A = rng.normal(size=(20, n))
+            b = A @ np.arange(1, n + 1) + rng.normal(size=20)
+            rows.append((grp, f"{grp}-{blk}", 20, (A.T @ A).ravel().tolist(), (A.T @ b).tolist(), float(b @ b)))
+    blocks = spark.createDataFrame(rows, "group string, block_key string, n_rows long, gram array<double>, "
+                                         "atb array<double>, btb double")
+    specs = {g: GroupSpec(L1(2.0), rho=5.0, max_iter=6, stop_on_convergence=False) for g in ("p3", "p5")}
+    local = solve_consensus(spark, blocks, specs)
+    dist = solve_consensus(spark, blocks, specs, limit=0)
+    for g in specs:
+        np.testing.assert_allclose(local[g].z, dist[g].z, rtol=1e-9, atol=1e-11)
