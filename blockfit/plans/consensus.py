@@ -176,24 +176,28 @@ class ConsensusSquaredLoss:
         def factor(batches):
             for batch in batches:
                 d = batch.to_pydict()
-                out = {k: [] for k in schema.names}
-                for i in range(batch.num_rows):
-                    c = np.asarray(d["atb"][i], dtype=float)
-                    n = len(c)
-                    G = np.asarray(d["gram"][i], dtype=float).reshape(n, n)
+                m = batch.num_rows
+                if m == 0:
+                    continue
+                widths = np.array([len(a) for a in d["atb"]])
+                out = {k: [None] * m for k in schema.names}
+                for w in np.unique(widths):
+                    idx = np.flatnonzero(widths == w)
+                    n = int(w)
+                    G = np.stack([np.asarray(d["gram"][i], dtype=float).reshape(n, n) for i in idx])
                     ev, Q = np.linalg.eigh(G)
                     ev = np.maximum(ev, 0.0)
-                    x0 = d["x0"][i]
-                    u0 = d["u0"][i]
-                    out[g].append(d[g][i])
-                    out[b].append(d[b][i])
-                    out["n_rows"].append(d["n_rows"][i])
-                    out["n_cols"].append(n)
-                    out["q"].append(Q.ravel().tolist())
-                    out["evals"].append(ev.tolist())
-                    out["atb"].append(c.tolist())
-                    out["x"].append(list(x0) if x0 is not None else [0.0] * n)
-                    out["u"].append(list(u0) if u0 is not None else [0.0] * n)
+                    for k, i in enumerate(idx):
+                        x0, u0 = d["x0"][i], d["u0"][i]
+                        out[g][i] = d[g][i]
+                        out[b][i] = d[b][i]
+                        out["n_rows"][i] = d["n_rows"][i]
+                        out["n_cols"][i] = n
+                        out["q"][i] = Q[k].ravel().tolist()
+                        out["evals"][i] = ev[k].tolist()
+                        out["atb"][i] = list(d["atb"][i])
+                        out["x"][i] = list(x0) if x0 is not None else [0.0] * n
+                        out["u"][i] = list(u0) if u0 is not None else [0.0] * n
                 yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
         p = self.partitions
