@@ -608,12 +608,17 @@ def solve_consensus(
     block_col: str = "block_key",
     track_objective: bool = False,
     limit: int = LOCAL_STATE_LIMIT,
+    known_size: int | None = None,
 ) -> dict[Any, GroupResult]:
     """Run consensus problems: inside one task each when their statistics are under
-    ``limit`` values, else as distributed rounds.  Both give the same rounds."""
+    ``limit`` values, else as distributed rounds.  Both give the same rounds.
+
+    ``known_size`` is the largest problem's statistics size when the caller
+    already has it (it saves the sizing pass)."""
     import json
 
-    if fits_in_task(blocks, group_col, limit):
+    small = known_size <= limit if known_size is not None else fits_in_task(blocks, group_col, limit)
+    if small:
         out = {}
         for r in run_consensus_grouped(blocks, specs, group_col, block_col, track_objective).collect():
             out[r[group_col]] = GroupResult(

@@ -56,14 +56,20 @@ def block_statistics(rows: DataFrame, block_col: str, width: int | None) -> Data
 
 
 def collect_total(stats: DataFrame, width: int | None):
-    """(n_rows, G, c, btb) of all blocks together; ``n^2 + n + 2`` numbers reach the driver.
+    """(n_rows, G, c, btb) of all blocks together."""
+    return collect_total_blocks(stats, width)[1:]
+
+
+def collect_total_blocks(stats: DataFrame, width: int | None):
+    """(n_blocks, n_rows, G, c, btb) of all blocks together; ``n^2 + n + 4`` numbers reach the driver.
 
     The per-block vectors are summed position by position (one small shuffle),
     which keeps the plan small whatever the width.
     """
     packed = stats.select(
         F.concat(
-            F.col("gram"), F.col("atb"), F.array(F.col("btb"), F.col("n_rows").cast("double"), F.size("atb").cast("double"))
+            F.col("gram"), F.col("atb"),
+            F.array(F.col("btb"), F.col("n_rows").cast("double"), F.lit(1.0), F.size("atb").cast("double")),
         ).alias("v")
     )
     rows = packed.select(F.posexplode("v").alias("pos", "x")).groupBy("pos").agg(
@@ -71,7 +77,7 @@ def collect_total(stats: DataFrame, width: int | None):
     ).collect()
     if not rows:
         n = width or 0
-        return 0, np.zeros((n, n)), np.zeros(n), 0.0
+        return 0, 0, np.zeros((n, n)), np.zeros(n), 0.0
     size = max(r["pos"] for r in rows) + 1
     v = np.zeros(size)
     hi = np.zeros(size)
@@ -81,7 +87,7 @@ def collect_total(stats: DataFrame, width: int | None):
     n = int(round(hi[-1]))
     G = v[: n * n].reshape(n, n)
     c = v[n * n : n * n + n]
-    return int(round(v[n * n + n + 1])), G, c, float(v[n * n + n])
+    return int(round(v[n * n + n + 2])), int(round(v[n * n + n + 1])), G, c, float(v[n * n + n])
 
 
 def fit_squared_loss(
@@ -104,14 +110,14 @@ def fit_squared_loss(
         m, G, c, _ = collect_total(stats, width)
         return FitResult(solve_penalty(G, c, penalty), m, [], True, 0)
     stats = stats.withColumn("group", F.lit(0)).persist()
-    m, G, c, btb = collect_total(stats, width)
-    n_blocks = stats.count()
+    n_blocks, m, G, c, btb = collect_total_blocks(stats, width)
     adaptive = rho is None
     if rho is None:
         rho = suggest_rho(G, n_blocks)
     spec = GroupSpec(penalty=penalty, rho=rho, abs_tol=abs_tol, rel_tol=rel_tol, max_iter=max_iter,
                      adaptive=adaptive)
-    res = solve_consensus(spark, stats, {0: spec}, track_objective=True)[0]
+    res = solve_consensus(spark, stats, {0: spec}, track_objective=True,
+                          known_size=n_blocks * len(c) * len(c))[0]
     stats.unpersist()
     coef = solve_penalty(G, c, penalty)
     return FitResult(coef, m, res.history, res.converged, res.rounds, admm_z=res.z)
