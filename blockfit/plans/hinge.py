@@ -251,10 +251,10 @@ class HingeProblem:
         """
         p = self.p
         tagged = self.rows.select("margin", self._t(x).alias("t"))
-        near = tagged.where(F.abs(F.col("t")) < band)
-        if near.count() > MAX_MARGIN_ROWS:
+        near = tagged.where(F.abs(F.col("t")) < band).select("margin").limit(MAX_MARGIN_ROWS + 1).collect()
+        if len(near) > MAX_MARGIN_ROWS:
             return None
-        B = np.array([r["margin"] for r in near.select("margin").collect()], dtype=float).reshape(-1, p)
+        B = np.array([r["margin"] for r in near], dtype=float).reshape(-1, p)
         agg = tagged.where(F.col("t") >= band).agg(*[F.sum(F.col("margin")[j]).alias(f"s{j}") for j in range(p)]).first()
         sL = np.array([agg[f"s{j}"] or 0.0 for j in range(p)])
         xs = self._active_set(B, sL, x, delta)
