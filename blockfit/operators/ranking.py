@@ -1,64 +1,62 @@
-"""Dense 0-based rank of rows within a group, without hot-group tasks.
+"""Ranks and running totals within a group, without hot-group tasks.
 
 A window partitioned by the group would sort a hot group (one file holding a
 third of the rows) in a single task.  Instead the rows are range-partitioned on
-``(group, order...)``, which splits a hot group over many tasks; each task
-numbers its rows locally while streaming its sorted partition, a tiny table of
-``(task, group)`` counts gives every task its starting offset per group, and a
-join on ``(task, group)`` adds the offset back.
+``(group, order...)``, which splits a hot group over many tasks.  Positions and
+sums are taken within each ``(range, group)`` piece; a small table with one row
+per piece gives every piece the offset at which it starts.
 
 Range bounds come from sampling, which can differ between two evaluations of
-the same plan; the numbered rows are therefore cut with a reliable checkpoint
-(in the session's checkpoint folder) so that the counts and the rows they
-offset come from one and the same partitioning.
+the same plan; the ranged rows are therefore cut with a reliable checkpoint (in
+the session's checkpoint folder) so that the pieces and the rows they offset
+come from one and the same partitioning.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from blockfit.session import default_parallelism, shared_dir
 
 
-def rank_within(df: DataFrame, group: str, order: Sequence[str], out: str = "rank",
-                partitions: int | None = None) -> DataFrame:
-    """``df`` plus column ``out``: the row's 0-based position in its group by ``order``."""
-    order = list(order)
+def _ranged(df: DataFrame, group: str, order: Sequence[str], partitions: int | None) -> DataFrame:
+    """The rows sorted by ``(group, order...)`` over many ranges, with their range and sorted position, checkpointed."""
     if partitions is None:
         # as many ranges as the session's shuffle partitions (sized to the data on a cluster)
         conf = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "0") or 0)
         partitions = max(conf, default_parallelism(df.sparkSession))
-    p = max(1, partitions)
-    ranged = df.repartitionByRange(p, group, *order).sortWithinPartitions(group, *order)
-    ranged = ranged.withColumn("_part", F.spark_partition_id())
-    schema = T.StructType(list(ranged.schema.fields) + [T.StructField("_local", T.LongType())])
+    shared_dir(df.sparkSession)
+    ranged = df.repartitionByRange(max(1, partitions), group, *order).sortWithinPartitions(group, *order)
+    ranged = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_id", F.monotonically_increasing_id())
+    return ranged.checkpoint(eager=True)
 
-    def number(batches):
-        last_key = None
-        count = 0
-        for batch in batches:
-            keys = batch.column(group).to_pylist()
-            local = np.empty(len(keys), dtype=np.int64)
-            for i, k in enumerate(keys):
-                if k != last_key:
-                    last_key, count = k, 0
-                local[i] = count
-                count += 1
-            yield pa.RecordBatch.from_arrays(
-                list(batch.columns) + [pa.array(local, type=pa.int64())], names=list(batch.schema.names) + ["_local"]
-            )
 
-    shared_dir(df.sparkSession)
-    numbered = ranged.mapInArrow(number, schema).checkpoint(eager=True)
-    counts = numbered.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", group, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    return numbered.join(offsets, ["_part", group]).withColumn(out, F.col("_off") + F.col("_local")).drop(
-        "_part", "_local", "_off"
-    )
+def _with_offsets(rows: DataFrame, pieces: DataFrame, group: str) -> DataFrame:
+    """Join each row with its piece's ``_off``: the sum of ``_n`` over the group's earlier pieces."""
+    before = Window.partitionBy("_g").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    same = (rows["_part"] == pieces["_p"]) & rows[group].eqNullSafe(pieces["_g"])
+    return rows.join(pieces, same)
+
+
+def rank_within(df: DataFrame, group: str, order: Sequence[str], out: str = "rank",
+                partitions: int | None = None) -> DataFrame:
+    """``df`` plus column ``out``: the row's 0-based position in its group by ``order``."""
+    rows = _ranged(df, group, list(order), partitions)
+    pieces = rows.groupBy(F.col("_part").alias("_p"), F.col(group).alias("_g")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    ranked = _with_offsets(rows, pieces, group)
+    return ranked.select(*df.columns, (F.col("_off") + F.col("_id") - F.col("_first")).alias(out))
+
+
+def running_total(df: DataFrame, group: str, order: Sequence[str], value: str, out: str = "total",
+                  partitions: int | None = None) -> DataFrame:
+    """``df`` plus column ``out``: the sum of ``value`` over the rows before this one in its group by ``order``."""
+    rows = _ranged(df, group, list(order), partitions)
+    pieces = rows.groupBy(F.col("_part").alias("_p"), F.col(group).alias("_g")).agg(F.sum(value).alias("_n"))
+    before = Window.partitionBy("_part", group).orderBy("_id").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_sum", F.coalesce(F.sum(value).over(before), F.lit(0)))
+    return _with_offsets(rows, pieces, group).select(*df.columns, (F.col("_off") + F.col("_sum")).alias(out))
