@@ -1,13 +1,14 @@
-"""Document probability under a subword lattice with a discounted word level.
+"""Document probability under subword lattices, one for each class of documents.
 
 The pieces are those of an existing tokenizer's vocabulary.  A word's lattice
 probability sums over all ways to cut it into pieces, by forward recursion in
 log space.  Piece scores start from the vocabulary's own order (rarer pieces
 have higher numbers) and are refined by expectation passes over the distinct
-training words.  In the lattice a word that training has seen is also one arc
-of its own: its count less a discount.  The discounts are the weight of the
-piece-wise segmentations, so all words together with the end of a text have
-probability one.
+training words of each class, such as a language.  In its class's lattice a word
+that training has seen is also one arc of its own: its count less a discount.
+The discounts are the weight of the piece-wise segmentations, so all words
+together with the end of a text have probability one.  A document's probability
+is the sum over the classes it may belong to; its own class is never looked at.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def vocabulary_pieces(path: str) -> list[bytes]:
 
 
 class Lattice:
-    """Piece scores (natural logs) and the recursions over batches of words."""
+    """Piece scores (natural logs; a column for each class) and the recursions over batches of words."""
 
     def __init__(self, pieces: list[bytes], scores: np.ndarray) -> None:
         self.scores = scores
@@ -49,6 +50,9 @@ class Lattice:
         codes = np.array([self._prefixes(np.frombuffer(p, np.uint8)[None])[0, -1] for p in pieces], np.uint64)
         self.order = np.argsort(codes)
         self.codes = codes[self.order]
+        # most substrings are no piece, which one look at the top bits of their code tells
+        self.some = np.zeros(1 << 20, bool)
+        self.some[codes >> np.uint64(44)] = True
 
     @staticmethod
     def _prefixes(letters: np.ndarray) -> np.ndarray:
@@ -64,10 +68,11 @@ class Lattice:
         for j in range(1, letters.shape[1] + 1):
             for i in range(max(0, j - self.longest), j):
                 code = codes[:, j] - codes[:, i] * self.powers[j - i]
-                at = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
-                rows = np.flatnonzero(self.codes[at] == code)
-                if len(rows):
-                    yield j, i, rows, self.order[at[rows]]
+                rows = np.flatnonzero(self.some[code >> np.uint64(44)])
+                at = np.minimum(np.searchsorted(self.codes, code[rows]), len(self.codes) - 1)
+                same = self.codes[at] == code[rows]
+                if same.any():
+                    yield j, i, rows[same], self.order[at[same]]
 
     def _groups(self, words: list[bytes]):
         """Words of one length at a time, as rows of letters."""
@@ -78,101 +83,143 @@ class Lattice:
                 joined = b"".join([words[i] + END for i in part])
                 yield part, np.frombuffer(joined, np.uint8).reshape(len(part), n + 1)
 
-    def likelihood(self, words: list[bytes], counts: np.ndarray | None = None) -> np.ndarray:
-        """Each word's log probability over all segmentations; adds expected uses of each piece to ``counts``."""
-        out = np.empty(len(words))
+    def likelihood(self, words: list[bytes]) -> np.ndarray:
+        """Each word's log probability over all segmentations, for every class."""
+        out = np.empty((len(words), self.scores.shape[1]))
         for part, letters in self._groups(words):
-            n = letters.shape[1]
-            forward = np.full((n + 1, len(part)), -np.inf)
-            forward[0] = 0
-            arcs = []
-            for j, i, rows, piece in self._arcs(letters):
-                forward[j, rows] = np.logaddexp(forward[j, rows], forward[i, rows] + self.scores[piece])
-                if counts is not None:
-                    arcs.append((j, i, rows, piece))
-            out[part] = forward[n]
-            if counts is not None:
-                backward = np.full((n + 1, len(part)), -np.inf)
-                backward[n] = 0
-                for j, i, rows, piece in reversed(arcs):
-                    through = backward[j, rows] + self.scores[piece]
-                    backward[i, rows] = np.logaddexp(backward[i, rows], through)
-                    use = np.exp(forward[i, rows] + through - forward[n, rows])
-                    counts += np.bincount(piece, use, len(counts))
+            n, arcs = letters.shape[1], list(self._arcs(letters))
+            for k, scores in enumerate(self.scores.T):
+                forward = np.full((n + 1, len(part)), -np.inf)
+                forward[0] = 0
+                for j, i, rows, piece in arcs:
+                    forward[j, rows] = np.logaddexp(forward[j, rows], forward[i, rows] + scores[piece])
+                out[part, k] = forward[n]
         return out
 
-
-def word_counts(texts: DataFrame, most: int = 1_000_000) -> DataFrame:
-    """``texts`` (t, held_out) to distinct words with ``c``, their count in training texts, and ``n``, in all."""
-
-    def rows(train, other):
-        words = list(train.keys() | other.keys())
-        c = np.fromiter(map(train.__getitem__, words), np.int64, len(words))
-        n = c + np.fromiter(map(other.__getitem__, words), np.int64, len(words))
-        return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(c), pa.array(n)], ["word", "c", "n"])
+    def add_uses(self, words: list[bytes], of: np.ndarray, uses: np.ndarray) -> None:
+        """Add to ``uses`` (like the scores) how often words, each in its class ``of``, are expected to use each piece."""
+        classes, flat = self.scores.shape[1], uses.reshape(-1)
+        for part, letters in self._groups(words):
+            n, own = letters.shape[1], of[part]
+            forward, backward = (np.full((n + 1, len(part)), -np.inf) for _ in range(2))
+            forward[0] = backward[n] = 0
+            arcs = []
+            for j, i, rows, piece in self._arcs(letters):
+                at = piece * classes + own[rows]
+                arcs.append((j, i, rows, at, self.scores.reshape(-1)[at]))
+                forward[j, rows] = np.logaddexp(forward[j, rows], forward[i, rows] + arcs[-1][4])
+            ats, shares = [], []
+            for j, i, rows, at, score in reversed(arcs):
+                through = backward[j, rows] + score
+                backward[i, rows] = np.logaddexp(backward[i, rows], through)
+                ats.append(at)
+                shares.append(np.exp(forward[i, rows] + through - forward[n, rows]))
+            flat += np.bincount(np.concatenate(ats), np.concatenate(shares), len(flat))
+
+
+def word_counts(texts: DataFrame, classes: int, most: int = 1_000_000) -> DataFrame:
+    """``texts`` (t, class; -1 if held out) to distinct words with ``c``, their training count by class, and ``n``, in all."""
+
+    def rows(counts):
+        words = list(chain.from_iterable(counts))
+        of = np.repeat(np.arange(-1, classes), [len(c) for c in counts])
+        c = np.fromiter(chain.from_iterable(c.values() for c in counts), np.int64, len(words))
+        return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(of, pa.int32()), pa.array(c)], ["word", "class", "c"])
 
     def count(batches):
-        train, other = Counter(), Counter()
+        counts = [Counter() for _ in range(classes + 1)]
         for batch in batches:
-            for text, held_out in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                (other if held_out else train).update(text.lower().split())
-                if len(train) + len(other) > most:
-                    yield rows(train, other)
-                    train, other = Counter(), Counter()
-        yield rows(train, other)
+            for text, of in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                counts[of + 1].update(text.lower().split())
+                if sum(map(len, counts)) > most:
+                    yield rows(counts)
+                    counts = [Counter() for _ in range(classes + 1)]
+        yield rows(counts)
 
-    counted = texts.select("t", "held_out").mapInArrow(count, "word binary, c long, n long")
-    return counted.groupBy("word").agg(F.sum("c").alias("c"), F.sum("n").alias("n"))
+    counted = texts.select("t", "class").mapInArrow(count, "word binary, class int, c long")
+    by_class = [F.coalesce(F.sum(F.when(F.col("class") == k, F.col("c"))), F.lit(0)) for k in range(classes)]
+    return counted.groupBy("word").agg(F.array(*by_class).alias("c"), F.sum("c").alias("n"))
 
 
-def trained_scores(words: DataFrame, pieces: list[bytes], passes: int, prior: float = 100.0) -> np.ndarray:
-    """Piece scores after expectation passes over the distinct training words; ``prior`` pieces follow the start."""
+def trained_scores(words: DataFrame, pieces: list[bytes], classes: int, passes: int, prior: float = 100.0) -> np.ndarray:
+    """Piece scores by class after expectation passes over its distinct words; ``prior`` pieces follow the start."""
     start = 1.0 / (np.arange(len(pieces)) + 100.0)
-    start /= start.sum()
+    start = np.repeat((start / start.sum())[:, None], classes, axis=1)
     scores = np.log(start)
-    seen = words.where("c > 0").select("word")
+    seen = words.select("word", F.posexplode("c").alias("class", "c")).where("c > 0").select("word", "class")
     for _ in range(passes):
         known = seen.sparkSession.sparkContext.broadcast((pieces, scores))
 
         def expect(batches, known=known):
-            lattice, counts = Lattice(*known.value), np.zeros(len(known.value[0]))
+            lattice, uses = Lattice(*known.value), np.zeros_like(known.value[1])
             for batch in batches:
-                lattice.likelihood(batch.column(0).to_pylist(), counts)
-            used = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(counts[used])], ["piece", "uses"])
-
-        sums = seen.mapInArrow(expect, "piece int, uses double").groupBy("piece").agg(F.sum("uses")).toPandas()
-        counts = prior * start
-        counts[sums.iloc[:, 0].to_numpy(np.int64)] += sums.iloc[:, 1].to_numpy(float)
-        scores = np.log(counts / counts.sum())
+                lattice.add_uses(batch.column(0).to_pylist(), batch.column(1).to_numpy(), uses)
+            used = np.flatnonzero(uses)
+            yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(uses.reshape(-1)[used])], ["at", "uses"])
+
+        sums = seen.mapInArrow(expect, "at int, uses double").groupBy("at").agg(F.sum("uses")).toPandas()
+        uses = prior * start
+        uses.reshape(-1)[sums.iloc[:, 0].to_numpy(np.int64)] += sums.iloc[:, 1].to_numpy(float)
+        scores = np.log(uses / uses.sum(axis=0))
     return scores
 
 
+def least_count(words: DataFrame, most: int) -> float:
+    """A count ``n`` that at most ``most`` words reach, from a histogram of counts by sixteenths of powers of two."""
+    step = F.floor(16 * F.log2("n")).alias("step")
+    steps = sorted(((r["step"], r["count"]) for r in words.groupBy(step).count().collect()), reverse=True)
+    total, least = 0, math.inf
+    for step, count in steps:
+        total += count
+        if total > most:
+            break
+        least = 2 ** (step / 16) * (1 - 1e-9)
+    return least
+
+
 def score_texts(docs: DataFrame, tokenizer: str, held_out: Column, doc_id: str = "doc_id", text: str = "text",
-                passes: int = 2, common_words: int = 100_000) -> DataFrame:
+                class_of: Column | None = None, most_classes: int = 6, passes: int = 2, shared: float = 0.1,
+                common_words: int = 100_000) -> DataFrame:
     """One row per row of ``docs`` with the log10 probability of its whole text.
 
     Texts for which ``held_out`` is false or null train the model.  Tokens are
     the lower-cased (A-Z) words and one end per text; a null or empty text is
     just its end.  Columns: the id, ``held_out``, ``n_tokens``, ``n_known``
     (tokens seen in training), ``train_tokens``, ``base_score`` (each token by
-    its count plus a half) and ``score`` (this model).  The ``common_words``
-    most frequent words are looked up in place; all others are joined.
+    its count plus a half) and ``score`` (this model).
+
+    ``class_of`` names the class of a training text; the ``most_classes`` most
+    frequent ones get a lattice each, all others and null share one.  ``shared``
+    is the weight of all classes' words among those new to a class.  The most
+    frequent words, ``common_words`` at most, are looked up in place; all others
+    are joined.
     """
     spark = docs.sparkSession
     kind = docs.schema[doc_id].dataType.simpleString()
-    texts = docs.select(F.col(doc_id).alias("id"), text_bytes(text).alias("t"),
-                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    words = stored(word_counts(texts), "words")
-    total = words.agg(F.sum("c"), F.count(F.when(F.col("c") > 0, 1)), F.count(F.when(F.col("c") == 1, 1)),
-                      F.count(F.when(F.col("c") == 2, 1))).first()
-    ends = texts.where(~F.col("held_out")).count()
-    n_words, distinct, once, twice = (int(x or 0) for x in total)
-    n = n_words + ends
-    v = distinct + (ends > 0)
-    discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
+    texts = docs.select(F.col(doc_id).alias("id"), text_bytes(text).alias("t"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                        (F.lit("") if class_of is None else class_of.cast("string")).alias("name"))
+    names = texts.where("NOT held_out AND name IS NOT NULL").groupBy("name").count().orderBy(F.desc("count"), "name")
+    names = [r["name"] for r in names.limit(most_classes).collect()]
+    found = F.array_position(F.array(*[F.lit(x) for x in names]).cast("array<string>"), F.col("name"))
+    texts = texts.withColumn("class", F.when(F.col("held_out"), -1).when(found > 0, found - 1).otherwise(len(names)).cast("int"))
+    texts = texts.drop("name")
+    ends = dict(texts.where("class >= 0").groupBy("class").count().collect())
+    classes = max(ends, default=0) + 1
+    ends = np.array([ends.get(k, 0) for k in range(classes)], float)
+
+    words = stored(word_counts(texts, classes), "words")
+    of = [F.col("c")[k] for k in range(classes)]
+    total = words.agg(*[F.sum(c) for c in of], *[F.count(F.when(c > 0, 1)) for c in of],
+                      F.count(F.when(F.exists("c", lambda c: c > 0), 1)),
+                      *[sum(F.count(F.when(c == n, 1)) for c in of) for n in (1, 2)]).first()
+    sizes, distinct = (np.array([float(x or 0) for x in total[i * classes:(i + 1) * classes]]) for i in range(2))
+    n_words, n = int(sizes.sum()), int(sizes.sum() + ends.sum())
+    v = total[-3] + bool(ends.sum())
+    discount = min(0.95, max(0.05, total[-2] / (total[-2] + 2 * total[-1]))) if total[-2] else 0.5
+    # what each class leaves to words that it has not seen, and all its events
+    left, events = discount * distinct + 1, sizes + ends + 2
     pieces = vocabulary_pieces(tokenizer)
-    known = spark.sparkContext.broadcast((pieces, trained_scores(words, pieces, passes)))
+    known = spark.sparkContext.broadcast((pieces, trained_scores(words, pieces, classes, passes)))
 
     def base(c):
         return np.log10((c + 0.5) / (n + 0.5 * (v + 1)))
@@ -180,25 +227,24 @@ def score_texts(docs: DataFrame, tokenizer: str, held_out: Column, doc_id: str =
     def model(batches):
         lattice = Lattice(*known.value)
         for batch in batches:
-            c = batch.column(1).to_numpy()
-            by_pieces = np.exp(lattice.likelihood(batch.column(0).to_pylist()))
-            p = (np.maximum(c - discount, 0) + (discount * distinct + 1) * by_pieces) / (n + 2)
-            # words longer than a double can hold in one probability stay in logs
-            log = np.where(p > 0, np.log10(np.maximum(p, 1e-300)), 0.0)
-            for i in np.flatnonzero(p < 1e-290):
-                q = lattice.likelihood([batch.column(0)[int(i)].as_py()])[0]
-                log[i] = (q + math.log((discount * distinct + 1) / (n + 2))) / math.log(10)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(c > 0), pa.array(base(c)), pa.array(log), batch.column(2)],
-                ["word", "known", "base", "log", "n"])
+            c = np.array(batch.column(1).flatten()).reshape(len(batch), classes)
+            everywhere = c.sum(axis=1)
+            with np.errstate(divide="ignore"):
+                by_pieces = lattice.likelihood(batch.column(0).to_pylist()) + np.log((1 - shared) * left / events)
+                whole = np.log((np.maximum(c - discount, 0) + left * shared * everywhere[:, None] / max(1, n_words)) / events)
+            log = pa.array((np.logaddexp(whole, by_pieces) / math.log(10)).reshape(-1))
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1) * classes, pa.int32()), log)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(everywhere > 0), pa.array(base(everywhere)), lists, batch.column(2)],
+                                             ["word", "known", "base", "log", "n"])
 
     scored = stored(words.select("word", "c", "n").mapInArrow(
-        model, "word binary, known boolean, base double, log double, n long"), "words")
-    top = scored.orderBy(F.desc("n"), "word").limit(common_words).select("word", "known", "base", "log").toPandas()
+        model, "word binary, known boolean, base double, log array<double>, n long"), "words")
+    top = scored.where(F.col("n") >= least_count(scored, common_words)).select("word", "known", "base", "log").toPandas()
     place = {bytes(w): i for i, w in enumerate(top["word"])}
-    values = np.vstack([np.ones(len(top)), *(top[c].to_numpy(float) for c in ("known", "base", "log"))]).T
-    common = spark.sparkContext.broadcast((place, np.vstack([values, np.zeros(4)])))
-    end = np.array([1.0, ends > 0, base(ends), math.log10((ends + 1) / (n + 2))])
+    logs = np.array(top["log"].to_list()).reshape(len(top), classes)
+    values = np.column_stack([np.ones(len(top)), top["known"].to_numpy(float), top["base"].to_numpy(float), logs])
+    common = spark.sparkContext.broadcast((place, np.vstack([values, np.zeros(classes + 3)])))
+    end = np.concatenate([[1.0, ends.sum() > 0, base(ends.sum())], np.log10((ends + 1) / events)])
 
     def look_up(batches):
         place, values = common.value
@@ -214,31 +260,35 @@ def score_texts(docs: DataFrame, tokenizer: str, held_out: Column, doc_id: str =
                 flat = list(chain.from_iterable(cut))
                 at = np.fromiter(map(place.get, flat, repeat(-1)), np.int64, len(flat))
                 doc = np.repeat(np.arange(last - first), np.fromiter(map(len, cut), np.int64, len(cut)))
-                sums = np.vstack([np.bincount(doc, values[at, k], last - first) for k in range(4)]).T + end
+                sums = np.column_stack([np.bincount(doc, values[at, k], last - first) for k in range(len(end))]) + end
                 rest = np.flatnonzero(at < 0)
                 part = batch.slice(first, last - first)
                 # a text's own row has a key that is no word, so it meets nothing and spreads evenly
                 own = [b"\n%d" % r for r in row[first:last]]
-                nulls = pa.nulls(len(rest), part.column(0).type), pa.nulls(len(rest), pa.bool_())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.concat_arrays([part.column(0), nulls[0]]), pa.concat_arrays([part.column(2), nulls[1]]),
+                    [pa.concat_arrays([part.column(0), pa.nulls(len(rest), part.column(0).type)]),
+                     pa.concat_arrays([part.column(2), pa.nulls(len(rest), pa.bool_())]),
                      pa.array(np.concatenate([row[first:last], row[first + doc[rest]]])),
                      pa.array(own + [flat[i] for i in rest], pa.binary()),
-                     *(pa.array(np.concatenate([sums[:, k], np.zeros(len(rest))])) for k in range(4))],
-                    ["id", "held_out", "row", "word", "tokens", "seen", "sum_base", "sum_log"])
+                     pa.array([*sums, *repeat(None, len(rest))], pa.list_(pa.float64()))],
+                    ["id", "held_out", "row", "word", "sums"])
                 first = last
 
-    parts = texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        look_up, f"id {kind}, held_out boolean, row long, word binary, tokens double, seen double, sum_base double, "
-                 "sum_log double")
+    parts = texts.select("id", "t", "held_out", F.monotonically_increasing_id().alias("row")).mapInArrow(
+        look_up, f"id {kind}, held_out boolean, row long, word binary, sums array<double>")
     joined = parts.join(scored.drop("n"), "word", "left")
 
-    def both(here: str, there: Column) -> Column:
-        return F.sum(F.col(here) + F.coalesce(there.cast("double"), F.lit(0.0)))
-
-    met = F.col("log").isNotNull()
-    return joined.groupBy("row").agg(
-        F.max("id").alias(doc_id), F.max("held_out").alias("held_out"),
-        both("tokens", met).cast("long").alias("n_tokens"), both("seen", F.col("known")).cast("long").alias("n_known"),
-        F.lit(n).cast("long").alias("train_tokens"), both("sum_base", F.col("base")).alias("base_score"),
-        both("sum_log", F.col("log")).alias("score")).drop("row")
+    def both(k: int, joined: Column) -> Column:
+        return F.sum(F.coalesce(F.col("sums")[k], joined.cast("double"), F.lit(0.0)))
+
+    sums = joined.groupBy("row").agg(
+        F.max("id").alias(doc_id), F.max("held_out").alias("held_out"), both(0, F.col("log").isNotNull()).alias("n_tokens"),
+        both(1, F.col("known")).alias("n_known"), both(2, F.col("base")).alias("base_score"),
+        *[both(3 + k, F.col("log")[k]).alias(f"s{k}") for k in range(classes)])
+    share = np.log10((ends + 1) / (ends + 1).sum())
+    logs = [F.col(f"s{k}") + F.lit(float(p)) for k, p in enumerate(share)]
+    most = F.greatest(*logs, F.lit(float("-inf")))
+    return sums.select(
+        doc_id, "held_out", F.col("n_tokens").cast("long").alias("n_tokens"), F.col("n_known").cast("long").alias("n_known"),
+        F.lit(n).cast("long").alias("train_tokens"), "base_score",
+        (most + F.log10(sum(F.pow(F.lit(10.0), x - most) for x in logs))).alias("score"))

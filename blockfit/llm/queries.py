@@ -42,7 +42,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a subword lattice that four of five folds train."""
-    return score_texts(read_table(spark, data_dir, "documents"), vocabulary(), held_out=fold() == 1)
+    return score_texts(read_table(spark, data_dir, "documents"), vocabulary(), held_out=fold() == 1, class_of=F.col("lang"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
