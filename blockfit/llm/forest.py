@@ -106,7 +106,9 @@ def nearest(rows: DataFrame, is_query: Column, vec_id: str = "vec_id", vector: s
             found, points = (x / np.abs(x).max(axis=1, keepdims=True) for x in (found, points))
             norms = np.sqrt((found * found).sum(axis=1))
             forest = PrefixForest(found, trees, seed)
-            for q, near in enumerate(forest.candidates(points, max(k, int(effort * len(block))))):
+            # each tree finds a row once at most, so these finds are of more than k rows
+            enough = max((k + 1) * trees, int(effort * len(block)))
+            for q, near in enumerate(forest.candidates(points, enough)):
                 own = wanted[q].as_py()
                 near = near[name[near] != own]
                 score = (found[near] * points[q]).sum(axis=1) / (norms[near] * np.sqrt((points[q] * points[q]).sum()))

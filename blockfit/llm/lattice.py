@@ -98,7 +98,7 @@ class Lattice:
 
     def add_uses(self, words: list[bytes], of: np.ndarray, uses: np.ndarray) -> None:
         """Add to ``uses`` (like the scores) how often words, each in its class ``of``, are expected to use each piece."""
-        classes, flat = self.scores.shape[1], uses.reshape(-1)
+        classes, flat = self.scores.shape[1], self.scores.ravel()
         for part, letters in self._groups(words):
             n, own = letters.shape[1], of[part]
             forward, backward = (np.full((n + 1, len(part)), -np.inf) for _ in range(2))
@@ -106,7 +106,7 @@ class Lattice:
             arcs = []
             for j, i, rows, piece in self._arcs(letters):
                 at = piece * classes + own[rows]
-                arcs.append((j, i, rows, at, self.scores.reshape(-1)[at]))
+                arcs.append((j, i, rows, at, flat[at]))
                 forward[j, rows] = np.logaddexp(forward[j, rows], forward[i, rows] + arcs[-1][4])
             ats, shares = [], []
             for j, i, rows, at, score in reversed(arcs):
@@ -114,7 +114,7 @@ class Lattice:
                 backward[i, rows] = np.logaddexp(backward[i, rows], through)
                 ats.append(at)
                 shares.append(np.exp(forward[i, rows] + through - forward[n, rows]))
-            flat += np.bincount(np.concatenate(ats), np.concatenate(shares), len(flat))
+            uses += np.bincount(np.concatenate(ats), np.concatenate(shares), len(flat)).reshape(uses.shape)
 
 
 def word_counts(texts: DataFrame, classes: int, most: int = 1_000_000) -> DataFrame:
