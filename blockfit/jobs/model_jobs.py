@@ -52,7 +52,7 @@ def objective(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasso objective (lambda 0.5) of every valid saved design model, halved and unhalved."""
     models = design_models(spark, data_dir)
     l1 = {m.model_id: OBJECTIVE_LAMBDA * float(np.abs(m.weights).sum()) for m in models}
-    pen = F.create_map(*[x for k, v in l1.items() for x in (F.lit(k), F.lit(v))]) if l1 else F.create_map()
+    pen = F.create_map(*[x for k, v in l1.items() for x in (F.lit(k), F.lit(v))]).cast("map<bigint,double>")
     se = squared_errors(labeled_rows(spark, data_dir), models)
     return se.select(
         "model_id",
@@ -72,6 +72,8 @@ def kkt_check(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = labeled_rows(spark, data_dir).select("features", "label").persist()
     m = float(rows.count())
     models = design_models(spark, data_dir)
+    if not models:
+        return spark.createDataFrame([], "model_id bigint, gradient array<double>, max_violation double")
     g = gradients(rows, models, N)
     w = F.create_map(*[x for mm in models for x in (F.lit(mm.model_id), F.lit(list(mm.weights)))])
     lam = F.lit(m)
@@ -112,22 +114,8 @@ def matmul(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_error_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean squared error of every valid saved design model on every landing file, ranked per file."""
-    rows = labeled_rows(spark, data_dir)
-    models = design_models(spark, data_dir)
-    out = None
-    for part in chunks(models):
-        aggs = [F.count(F.lit(1)).alias("n_rows")]
-        for i, m in enumerate(part):
-            r = score("features", m) - F.col("label")
-            aggs.append(F.sum(r * r).alias(f"s{i}"))
-        a = rows.groupBy("source").agg(*aggs)
-        stack = F.explode(
-            F.array(*[F.struct(F.lit(m.model_id).alias("model_id"), F.col(f"s{i}").alias("sse")) for i, m in enumerate(part)])
-        )
-        res = a.select("source", "n_rows", stack.alias("t")).select(
-            "t.model_id", "source", "n_rows", (F.col("t.sse") / F.col("n_rows")).alias("mse")
-        )
-        out = res if out is None else out.unionByName(res)
+    errors = squared_errors(labeled_rows(spark, data_dir), design_models(spark, data_dir), by="source")
+    out = errors.withColumn("mse", F.col("sse") / F.col("n_rows"))
     w = Window.partitionBy("source").orderBy("mse")
     return out.select("model_id", "source", "n_rows", "mse", F.rank().over(w).cast("int").alias("rank"))
 

@@ -161,8 +161,8 @@ def run_svm_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         if r["status"] != "fitted":
             data.append((int(r["run_id"]), r["status"], r["reason"], None, None, None))
             continue
-        w, c, f = fits[int(r["run_id"])]
-        data.append((int(r["run_id"]), "fitted", None, True, [float(v) for v in w], float(f)))
+        w, c, f, exact = fits[int(r["run_id"])]
+        data.append((int(r["run_id"]), "fitted", None, exact, [float(v) for v in w], float(f)))
     return spark.createDataFrame(data, SVM_RUN_SCHEMA)
 
 

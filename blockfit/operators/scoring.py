@@ -1,10 +1,9 @@
 """Scoring rows with saved models: matrix products and error aggregates.
 
 The saved models form a small local matrix ``B`` (``n x k``).  It is read once
-to the Spark driver -- its size is checked against ``MAX_LOCAL_MODELS`` -- and
-enters the plan as literals, so every row's ``k`` scores are plain generated
-arithmetic in the scan's stage: no join, no shuffle.  Larger model tables are
-processed in chunks of that size, one pass per chunk.
+to the Spark driver and travels with the tasks: no join and no shuffle of rows.
+Row scores enter the plan as literals in the scan's stage; error sums multiply
+each batch by the whole matrix, so one pass serves any number of models.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from blockfit.functions.vectors import dot_const
 from blockfit.sources.models import valid_models
 
-# Most models scored in one pass over the rows (each adds n literals per row).
+# Most models in one array expression (each adds n literals).
 MAX_LOCAL_MODELS = 512
 
 
@@ -29,12 +28,9 @@ class LocalModel:
     intercept: float
 
 
-def local_models(models: DataFrame, width: int, limit: int = 100_000) -> list[LocalModel]:
-    """Valid models of a width, ordered by id, as local vectors (size-checked)."""
+def local_models(models: DataFrame, width: int) -> list[LocalModel]:
+    """Valid models of a width, ordered by id, as local vectors."""
     v = valid_models(models, width).select("model_id", "coefficients", "intercept0")
-    n = v.count()
-    if n > limit:
-        raise ValueError(f"{n} models exceed the local limit {limit}")
     rows = v.orderBy("model_id").collect()
     return [LocalModel(int(r["model_id"]), tuple(float(x) for x in r["coefficients"]), float(r["intercept0"])) for r in rows]
 
@@ -54,21 +50,49 @@ def scores_array(features: str, models: Sequence[LocalModel]) -> Column:
     return F.array(*[score(features, m, intercept=False) for m in models]).cast("array<double>")
 
 
-def squared_errors(rows: DataFrame, models: Sequence[LocalModel]) -> DataFrame:
-    """Per model: rows and ``sum (features . w + intercept - label)^2`` in one pass per chunk."""
-    out = None
-    for part in chunks(models):
-        aggs = [F.count(F.lit(1)).alias("n_rows")]
-        for i, m in enumerate(part):
-            r = score("features", m) - F.col("label")
-            aggs.append(F.sum(r * r).alias(f"s{i}"))
-        a = rows.agg(*aggs)
-        stack = F.explode(
-            F.array(*[F.struct(F.lit(m.model_id).alias("model_id"), F.col(f"s{i}").alias("sse")) for i, m in enumerate(part)])
-        )
-        res = a.select("n_rows", stack.alias("t")).select("t.model_id", "n_rows", F.coalesce("t.sse", F.lit(0.0)).alias("sse"))
-        out = res if out is None else out.unionByName(res)
-    return out
+def squared_errors(rows: DataFrame, models: Sequence[LocalModel], by: str | None = None) -> DataFrame:
+    """Rows and ``sum (features . w + intercept - label)^2`` per model, and per value of ``by``, in one pass.
+
+    Each task multiplies its rows by the model matrix and sends on one partial
+    sum per model and group.  Without models the result is empty.
+    """
+    import numpy as np
+    import pyarrow as pa
+
+    from blockfit.operators.stats import list_matrix
+
+    keys = [by] if by else []
+    kinds = "".join(f"`{k}` {rows.schema[k].dataType.simpleString()}, " for k in keys)
+    width = len(models[0].weights) if models else 0
+    weights = np.array([[*m.weights, m.intercept] for m in models], dtype=float).reshape(len(models), width + 1).T
+    ids = np.array([m.model_id for m in models], dtype=np.int64)
+
+    def part(batches):
+        for batch in batches if len(ids) else ():
+            if not batch.num_rows:
+                continue
+            codes = batch.column(2).dictionary_encode() if keys else None
+            code = codes.indices.to_numpy() if keys else np.zeros(batch.num_rows, np.int64)
+            features = list_matrix(batch.column(0), width)
+            label = np.asarray(batch.column(1).to_numpy(zero_copy_only=False), dtype=float)
+            order = np.argsort(code, kind="stable")
+            first = np.flatnonzero(np.append(True, np.diff(code[order]) != 0))
+            counts = np.diff(np.append(first, len(order)))
+            for i in range(0, len(ids), 256):
+                w = weights[:, i:i + 256]
+                error = features[order] @ w[:-1] + w[-1] - label[order, None]
+                sums = np.add.reduceat(error * error, first, axis=0)
+                k = sums.shape[1]
+                columns = [pa.array(np.tile(ids[i:i + 256], len(first))), pa.array(np.repeat(counts, k)), pa.array(sums.ravel())]
+                if keys:
+                    columns.insert(0, codes.dictionary.take(pa.array(np.repeat(code[order[first]], k))))
+                yield pa.RecordBatch.from_arrays(columns, [*keys, "model_id", "n", "s"])
+
+    if by:
+        rows = rows.where(F.col(by).isNotNull())
+    parts = rows.select("features", "label", *keys).mapInArrow(part, f"{kinds}model_id bigint, n bigint, s double")
+    return parts.groupBy(*keys, "model_id").agg(F.sum("n").alias("n_rows"), F.sum("s").alias("sse")).select(
+        "model_id", *keys, "n_rows", "sse")
 
 
 def gradients(rows: DataFrame, models: Sequence[LocalModel], width: int) -> DataFrame:

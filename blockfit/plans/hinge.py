@@ -240,16 +240,17 @@ class HingeProblem:
             lambda s_, e: s_ + e,
         )
 
-    def exact_polish(self, x, delta, band=1e-2):
+    def exact_polish(self, x, delta):
         """Exact optimum near ``x`` by an active-set solve on the rows close to the margin.
 
-        Rows with ``|1 + m.x| < band`` (at most ``MAX_MARGIN_ROWS``) are gathered;
+        Rows with ``|1 + m.x| < band`` are gathered, a band that narrows with ``delta``;
         rows beyond the band keep their side (full or zero dual weight) and enter
         as one summed vector.  The small problem is solved exactly by active-set
         steps on the KKT system; a pass then checks that no row beyond the band
         changed side.  Returns None when that check fails.
         """
         p = self.p
+        band = min(1e-2, 20 * delta)
         tagged = self.rows.select("margin", self._t(x).alias("t"))
         near = tagged.where(F.abs(F.col("t")) < band).select("margin").limit(MAX_MARGIN_ROWS + 1).collect()
         if len(near) > MAX_MARGIN_ROWS:
@@ -333,36 +334,34 @@ class HingeProblem:
     def objective(self, x) -> float:
         return float(self._objective_pass([x], 0.0)[0])
 
-    def solve(self) -> tuple[np.ndarray, float]:
+    def solve(self) -> tuple[np.ndarray, float, bool]:
+        """The optimum, its objective, and whether the exact solution passed its check."""
         x = np.zeros(self.p)
         delta = 1.0
-        best = None
-        while delta >= 1e-6:
+        while delta >= 1e-8:
             x = self.newton(x, delta)
             # only a handful of rows sit on the margin at the optimum
             cand = self.exact_polish(x, delta) if self.zone <= 4 * self.p else None
             if cand is not None:
-                return cand, self.objective(cand)
+                return cand, self.objective(cand), True
             delta /= 10.0
-        if best is not None:
-            return best
-        return x, self.objective(x)
+        return x, self.objective(x), False
 
 
 def fit_hinge(margins: DataFrame, gamma: float, width: int) -> tuple[np.ndarray, float, float]:
     """(w, c, objective) of the linear SVM over margin rows."""
-    return fit_hinge_many(margins, [gamma], width)[0]
+    return fit_hinge_many(margins, [gamma], width)[0][:3]
 
 
-def fit_hinge_many(margins: DataFrame, gammas, width: int) -> list[tuple[np.ndarray, float, float]]:
-    """One SVM per L2 weight over the same margin rows, persisted once."""
+def fit_hinge_many(margins: DataFrame, gammas, width: int) -> list[tuple[np.ndarray, float, float, bool]]:
+    """(w, c, objective, exact) for each L2 weight over the same margin rows, persisted once."""
     prob = HingeProblem(margins, gammas[0] if gammas else 1.0, width)
     out = []
     try:
         for g in gammas:
             prob.gamma = float(g)
-            x, f = prob.solve()
-            out.append((x[:-1], float(x[-1]), f))
+            x, f, exact = prob.solve()
+            out.append((x[:-1], float(x[-1]), f, exact))
     finally:
         prob.release()
     return out

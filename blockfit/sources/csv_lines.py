@@ -4,7 +4,8 @@ Line cleaning: drop one leading U+FEFF, then white space (space, tab, CR) at
 both ends, then one trailing comma; split on commas and trim spaces and tabs
 around each field.  A field is numeric when it is a finite decimal: an optional
 sign, digits with at most one point and at least one digit, and an optional
-exponent.  ``NaN``, ``Infinity``, hexadecimal and empty fields are not.
+exponent.  ``NaN``, ``Infinity``, hexadecimal and empty fields are not, nor are
+numbers too large for a double, such as ``1e999``.
 
 A file's width is the most frequent field count among its all-numeric lines
 (ties: the larger).  A good line is all-numeric with its file's width.  Every
@@ -18,25 +19,29 @@ count of field counts (partially aggregated), joined back by file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A finite decimal number: sign, digits with at most one point, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def _finite_number(field: Column) -> Column:
+    return field.rlike(NUMBER_PATTERN) & F.coalesce(F.abs(field.try_cast("double")) < float("inf"), F.lit(False))
 
 
 def parse_lines(lines: DataFrame, text: str = "text") -> DataFrame:
     """Adds ``blank``, ``fields`` (trimmed strings), ``n_fields`` and ``numeric`` to each line."""
     t = F.regexp_replace(F.col(text), "^\ufeff", "")
-    t = F.regexp_replace(t, r"^[ \t\r]+|[ \t\r]+$", "")
-    stripped = F.regexp_replace(t, ",$", "")
-    fields = F.transform(F.split(stripped, ",", -1), lambda f: F.regexp_replace(f, r"^[ \t]+|[ \t]+$", ""))
+    t = F.regexp_replace(t, r"^[ \t\r]+|[ \t\r]+\z", "")
+    stripped = F.regexp_replace(t, r",\z", "")
+    fields = F.transform(F.split(stripped, ",", -1), lambda f: F.regexp_replace(f, r"^[ \t]+|[ \t]+\z", ""))
     return (
         lines.withColumn("_t", t)
         .withColumn("blank", F.col("_t") == F.lit(""))
         .withColumn("fields", fields)
         .withColumn("n_fields", F.size("fields"))
-        .withColumn("numeric", ~F.col("blank") & F.forall("fields", lambda f: f.rlike(NUMBER_PATTERN)))
+        .withColumn("numeric", ~F.col("blank") & F.forall("fields", _finite_number))
         .drop("_t")
     )
 
@@ -61,7 +66,7 @@ def classify_lines(lines: DataFrame, source: str = "source", min_fields: int = 1
         .when(~F.col("numeric"), F.lit("non_numeric"))
         .when(~good, F.lit("wrong_width"))
     )
-    values = F.when(good, F.transform("fields", lambda f: f.cast("double")))
+    values = F.when(good, F.transform("fields", lambda f: f.try_cast("double")))
     return j.withColumn("good", F.coalesce(good, F.lit(False))).withColumn("reason", reason).withColumn(
         "values", values
     )

@@ -104,3 +104,14 @@ def test_csv_file_fits_are_optimal(spark, sf, duck):
         scale = max(1.0, np.abs(A.T @ b).max())
         assert np.all(g[held] >= -1e-6 * scale) and np.all(np.abs(g[~held]) <= 1e-6 * scale)
         assert sse == np.float64(np.sum((A @ xb - b) ** 2)) or abs(sse - np.sum((A @ xb - b) ** 2)) <= 1e-7 * sse
+
+
+def test_line_terminators_and_overflow_are_never_numbers(spark):
+    from blockfit.sources.csv_lines import classify_lines
+
+    good = ["1,2,3", " 4 ,5,6\r", "7,8,9,", "1e300,2,3"]
+    bad = ["1\r,2,3", "1,2 ,3", "1,2,3\u0085", "1,2,3 ", "1\n,2,3", "1,2,3\n", "1e999,2,3", "1,-1e999,3"]
+    lines = spark.createDataFrame([(i, "f", i, t) for i, t in enumerate(good + bad)], "line_id long, source string, line_no long, text string")
+    got = {r["line_id"]: (r["good"], r["reason"]) for r in classify_lines(lines).collect()}
+    assert [got[i] for i in range(len(good))] == [(True, None)] * len(good)
+    assert [got[len(good) + i] for i in range(len(bad))] == [(False, "non_numeric")] * len(bad)
