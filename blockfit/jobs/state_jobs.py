@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from blockfit.jobs.common import labeled_rows
 from blockfit.operators import state_ops
 from blockfit.sources.design import DESIGN_WIDTH
 from blockfit.sources.tables import read_table
@@ -43,6 +45,12 @@ def vector_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_ops.round_means(_state(spark, data_dir), DESIGN_WIDTH)
 
 
+def vector_mean_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of saved local models weighted by their landing files' clean labeled rows, beside the plain mean."""
+    counts = labeled_rows(spark, data_dir).groupBy(F.col("source").alias("block_key")).agg(F.count(F.lit(1)).alias("n_rows"))
+    return state_ops.weighted_round_means(_state(spark, data_dir), counts, DESIGN_WIDTH)
+
+
 def disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each saved round's local models lie from their mean."""
     return state_ops.round_spread(_state(spark, data_dir), DESIGN_WIDTH)
@@ -94,6 +102,19 @@ FROM m JOIN n USING (run_id, iteration)
 GROUP BY n.run_id, n.iteration, n.n_blocks
 """
 
+VECTOR_MEAN_WEIGHTED_SQL = f"""
+WITH s AS {_DISTINCT_SAVES},
+r AS (SELECT source AS block_key, count(DISTINCT row_id) AS w FROM design_rows
+      WHERE len(features) = 12 AND list_bool_and(list_transform(features, lambda v: v IS NOT NULL AND isfinite(v)))
+        AND isfinite(label) GROUP BY source),
+e AS (SELECT run_id, iteration, coalesce(w, 0) AS w, unnest(range(12)) AS j, unnest(x) AS xv FROM s LEFT JOIN r USING (block_key)),
+m AS (SELECT run_id, iteration, j, count(*)::INT AS n_blocks, sum(w)::BIGINT AS n_rows,
+             sum(w * xv) / nullif(sum(w), 0) AS xw, avg(xv) AS xm FROM e GROUP BY ALL)
+SELECT run_id, iteration, n_blocks, n_rows, CASE WHEN n_rows > 0 THEN list(xw ORDER BY j) END AS x_weighted,
+       list(xm ORDER BY j) AS x_mean
+FROM m GROUP BY run_id, iteration, n_blocks, n_rows
+"""
+
 DISAGREEMENT_SQL = f"""
 WITH s AS {_DISTINCT_SAVES},
 e AS (SELECT run_id, iteration, block_key, unnest(range(12)) AS j, unnest(x) AS xv FROM s),

@@ -1,5 +1,5 @@
 """Linear classification jobs: margin rows, thresholded labels, hinge-loss
-scores of saved classifiers and support vector machine fits."""
+scores of saved classifiers, support vector machine fits and class probabilities."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from blockfit.operators.scoring import chunks, local_models, score
 from blockfit.plans.hinge import fit_hinge, fit_hinge_many, margin_rows as fold_margins
+from blockfit.plans.logistic import fit_logistic
 from blockfit.sources.examples import CLASS_WIDTH, embedding_examples, labeled_examples, valid_examples
 from blockfit.sources.models import first_valid_model_id
 from blockfit.sources.requests import hinge_requests
@@ -19,6 +20,8 @@ from blockfit.sources.tables import read_table
 SVM_GAMMA = 0.05
 EMBEDDING_GAMMA = 1.0
 EMBEDDING_WIDTH = 64
+# L1 weight of the logistic regression.
+LOGISTIC_LAMBDA = 0.5
 
 
 def _examples(spark, data_dir):
@@ -137,6 +140,25 @@ def classify_unlabeled_examples(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of class +1 for every valid example, by sparse logistic regression on the labeled ones.
+
+    The result is empty if the labeled examples lack one of the classes.
+    """
+    from blockfit.jobs.common import write_and_read
+    from blockfit.operators.scoring import LocalModel
+
+    examples = _examples(spark, data_dir)
+    labeled = labeled_examples(examples)
+    if labeled.agg(F.countDistinct("label")).first()[0] < 2:
+        return spark.createDataFrame([], "example_id bigint, probability double")
+    w, c = fit_logistic(fold_margins(labeled), LOGISTIC_LAMBDA, CLASS_WIDTH)
+    model = [(j, float(v), c) for j, v in enumerate(w)]
+    write_and_read(spark, spark.createDataFrame(model, "feature_idx int, coef double, intercept double"), "class_probabilities", "coefficients")
+    s = score("features", LocalModel(-1, tuple(w), c))
+    return valid_examples(examples).select("example_id", (1 / (1 + F.exp(-s))).alias("probability"))
+
+
 SVM_RUN_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.LongType()),

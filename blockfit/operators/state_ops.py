@@ -53,6 +53,23 @@ def round_means(state: DataFrame, width: int) -> DataFrame:
     )
 
 
+def weighted_round_means(state: DataFrame, block_rows: DataFrame, width: int) -> DataFrame:
+    """Per (run, round): mean of ``x`` weighted by each block's rows, beside the plain mean.
+
+    ``block_rows`` has ``block_key`` and ``n_rows``; other blocks weigh 0.  The
+    weighted mean is null where all weights are 0.
+    """
+    s = distinct_saves(state).select("run_id", "iteration", "block_key", "x").join(block_rows, "block_key", "left")
+    weight = F.coalesce("n_rows", F.lit(0))
+    sums = s.groupBy("run_id", "iteration").agg(
+        F.count(F.lit(1)).cast("int").alias("n_blocks"), F.sum(weight).alias("n_rows"),
+        F.array(*[F.sum(weight * F.col("x")[j]) for j in range(width)]).alias("total"),
+        F.array(*[F.avg(F.col("x")[j]) for j in range(width)]).alias("x_mean"),
+    )
+    weighted = F.when(F.col("n_rows") > 0, F.transform("total", lambda v: F.try_divide(v, F.col("n_rows"))))
+    return sums.select("run_id", "iteration", "n_blocks", "n_rows", weighted.alias("x_weighted"), "x_mean")
+
+
 def round_spread(state: DataFrame, width: int) -> DataFrame:
     """Per (run, round): ``sqrt(sum_i |x_i - mean x|^2)`` from stable population variances."""
     s = distinct_saves(state)
