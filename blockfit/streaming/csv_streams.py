@@ -3,56 +3,45 @@
 Lines arrive in ``line_id`` order, so a file's later lines are not known when
 its first ones are parsed: the width of a file is fixed by its all-numeric
 line with the smallest ``line_no``, remembered across batches in a small
-width table.  Each batch appends its good rows and its rejected lines (with
-reasons) to folders named by the batch id, so a batch replayed after a
-restart overwrites its own output and every line is written exactly once.
+width table.  Each batch adds its good rows and its rejected lines (with
+reasons) under its batch id; of a batch that ran twice only the last attempt
+counts, so every line is written exactly once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockfit.sources import csv_lines
 from blockfit.streaming.common import StreamRun, read_stream
 
 
-def streaming_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse and validate labeled CSV lines as they arrive; survives restarts via its checkpoint."""
-    run = StreamRun(spark, "streaming_csv_ingest")
-    widths_path, rows_path, bad_path = run.path("widths"), run.path("rows"), run.path("quarantine")
+def streaming_csv_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Parse and validate labeled CSV lines as they arrive; with the folder ``out`` of an earlier run it goes on from there."""
+    run = StreamRun(spark, "streaming_csv_ingest", out)
 
     def ingest(batch: DataFrame, batch_id: int):
-        sp = batch.sparkSession
         parsed = csv_lines.parse_lines(batch)
-        try:
-            known = sp.read.parquet(widths_path).where(F.col("batch") < batch_id).select("source", "width")
-        except Exception:
-            known = sp.createDataFrame([], "source string, width int")
-        first = Window.partitionBy("source").orderBy("line_no")
-        new = (
-            parsed.where("numeric")
-            .withColumn("_r", F.row_number().over(first))
-            .where("_r = 1")
-            .select("source", F.col("n_fields").alias("width"))
-            .join(known.select("source"), "source", "left_anti")
-        )
-        new.write.mode("overwrite").parquet(f"{widths_path}/batch={batch_id:08d}")
-        widths = known.unionByName(sp.read.parquet(f"{widths_path}/batch={batch_id:08d}"))
+        known = batch.sparkSession.createDataFrame([], "source string, width int")
+        if batch_id:
+            known = run.batches("widths").where(F.col("batch") < batch_id).select("source", "width")
+        first = parsed.where("numeric").groupBy("source").agg(F.min_by("n_fields", "line_no").alias("width"))
+        run.write_batch(first.join(known, "source", "left_anti"), "widths", batch_id)
+        widths = run.batches("widths").where(F.col("batch") <= batch_id).select("source", "width")
         j = parsed.join(widths, "source", "left")
         good = F.coalesce(F.col("numeric") & (F.col("n_fields") == F.col("width")) & (F.col("n_fields") >= 2),
                           F.lit(False))
         tagged = j.withColumn("good", good).persist()
         vals = F.transform("fields", lambda f: f.cast("double"))
-        tagged.where("good").select(
-            "source", "line_no", F.slice(vals, 1, F.size(vals) - 1).alias("features"), F.element_at(vals, -1).alias("label")
-        ).write.mode("overwrite").parquet(f"{rows_path}/batch={batch_id:08d}")
+        good_rows = tagged.where("good").select(
+            "source", "line_no", F.slice(vals, 1, F.size(vals) - 1).alias("features"), F.element_at(vals, -1).alias("label"))
+        run.write_batch(good_rows, "rows", batch_id)
         reason = F.when(F.col("blank"), "blank").when(~F.col("numeric"), "non_numeric").otherwise("wrong_width")
-        tagged.where(~F.col("good")).select("line_id", "source", "line_no", "text", reason.alias("reason")).write.mode(
-            "overwrite"
-        ).parquet(f"{bad_path}/batch={batch_id:08d}")
+        rejected = tagged.where(~F.col("good")).select("line_id", "source", "line_no", "text", reason.alias("reason"))
+        run.write_batch(rejected, "quarantine", batch_id)
         tagged.unpersist()
 
     src = csv_lines.labeled_csv_lines(read_stream(spark, data_dir, "matrix_text"))
     run.each_batch(src, "ingest", ingest)
-    return spark.read.parquet(rows_path).drop("batch")
+    return run.batches("rows").drop("batch", "attempt")

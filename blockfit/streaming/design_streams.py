@@ -5,6 +5,9 @@ replayed copies with a streaming deduplication on ``row_id``.  Its state keeps
 every identity seen, across batches and restarts, so a copy is dropped however
 late it arrives and no row is dropped for lateness.  (For very large identity
 sets, run the session with the RocksDB state store provider.)
+
+Each job takes the folder for its output and progress, ``out``.  Called again
+with the same folder, it reads only files that are new and adds to its tables.
 """
 
 from __future__ import annotations
@@ -28,21 +31,27 @@ def clean_stream(rows: DataFrame) -> DataFrame:
     return rows.where(design_reject_reason(N).isNull()).dropDuplicates(["row_id"])
 
 
-def streaming_design_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and deduplicate design rows as they land; rejects go to a quarantine table."""
-    run = StreamRun(spark, "streaming_design_clean")
+def streaming_design_clean(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Clean and deduplicate design rows as they land.
+
+    Rejected copies are appended to the table ``rejects`` as they arrive, and
+    ``quarantine`` has one row per rejected identity, with its copies so far.
+    """
+    run = StreamRun(spark, "streaming_design_clean", out)
     src = read_stream(spark, data_dir, "design_rows")
     run.to_files(clean_stream(src).select(*DESIGN_COLUMNS), "clean")
     rejects = src.select("row_id", "source", design_reject_reason(N).alias("reason")).where(F.col("reason").isNotNull())
     run.to_files(rejects, "rejects")
+    seen = src.withColumn("reason", design_reject_reason(N)).where(F.col("reason").isNotNull()).groupBy("row_id").agg(
+        F.min("source").alias("source"), F.count(F.lit(1)).cast("int").alias("copies"), F.min("reason").alias("reason")
+    )
+    run.each_batch(seen, "quarantine", lambda batch, i: run.write_batch(batch, "quarantine", i), mode="update")
     return run.read("clean")
 
 
-def stream_quarantine(rejects: DataFrame) -> DataFrame:
-    """The quarantine view of appended rejects: one row per identity with its copies."""
-    return rejects.groupBy("row_id").agg(
-        F.min("source").alias("source"), F.count(F.lit(1)).cast("int").alias("copies"), F.min("reason").alias("reason")
-    )
+def stream_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Rejected identities of the cleaning stream with output folder ``out``, each with all its copies."""
+    return StreamRun(spark, "streaming_design_clean", out).latest("quarantine", "row_id")
 
 
 def _gram_aggs():
@@ -66,31 +75,23 @@ def _stats_stream(spark, data_dir):
     return clean_stream(src).where(F.col("label").isNotNull()).groupBy("source").agg(*_gram_aggs())
 
 
-def streaming_sufficient_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_sufficient_stats(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Per-source Gram matrix, A'b and b'b kept current as design rows stream in."""
-    run = StreamRun(spark, "streaming_sufficient_stats")
-    path = run.path("stats")
+    run = StreamRun(spark, "streaming_sufficient_stats", out)
 
     def publish(batch: DataFrame, batch_id: int):
-        _assemble(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id:08d}")
-
-    run.each_batch(_stats_stream(spark, data_dir), "stats", publish, mode="complete")
-    return _latest_snapshot(spark, path)
+        run.write_batch(_assemble(batch), "stats", batch_id)
 
-
-def _latest_snapshot(spark, path) -> DataFrame:
-    snaps = spark.read.parquet(path)
-    last = snaps.agg(F.max("batch")).first()[0]
-    return snaps.where(F.col("batch") == last).drop("batch")
+    run.each_batch(_stats_stream(spark, data_dir), "stats", publish, mode="update")
+    return run.latest("stats", "source")
 
 
 COEF_VERSION_SCHEMA = "version long, feature_idx int, coef double"
 
 
-def streaming_refit_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_refit_lasso(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """After every batch, refit the design lasso over all clean labeled rows seen so far."""
-    run = StreamRun(spark, "streaming_refit_lasso")
-    path = run.path("coefficients")
+    run = StreamRun(spark, "streaming_refit_lasso", out)
 
     def refit(batch: DataFrame, batch_id: int):
         tot = batch.agg(*[F.sum(c).alias(c) for c in batch.columns if c != "source"]).first()
@@ -105,12 +106,10 @@ def streaming_refit_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
         c = np.array([tot[f"c{p}"] for p in range(N)])
         coef = solve_penalty(G, c, L1(float(tot["n_rows"])))
         rows = [(int(batch_id), j, float(v)) for j, v in enumerate(coef)]
-        batch.sparkSession.createDataFrame(rows, COEF_VERSION_SCHEMA).write.mode("overwrite").parquet(
-            f"{path}/batch={batch_id:08d}"
-        )
+        run.write_batch(batch.sparkSession.createDataFrame(rows, COEF_VERSION_SCHEMA), "coefficients", batch_id)
 
     run.each_batch(_stats_stream(spark, data_dir), "coefficients", refit, mode="complete")
-    return _latest_snapshot(spark, path).select("feature_idx", "coef")
+    return run.latest("coefficients", "feature_idx").select("feature_idx", "coef")
 
 
 def _default_model(spark, data_dir):
@@ -120,10 +119,11 @@ def _default_model(spark, data_dir):
     return [m for m in design_models(spark, data_dir) if m.model_id == mid][0]
 
 
-def streaming_scoring(spark: SparkSession, data_dir: str, model: LocalModel | None = None) -> DataFrame:
+def streaming_scoring(spark: SparkSession, data_dir: str, model: LocalModel | None = None,
+                      out: str | None = None) -> DataFrame:
     """Score each clean row identity once with a saved model as rows arrive."""
     model = model or _default_model(spark, data_dir)
-    run = StreamRun(spark, "streaming_scoring")
+    run = StreamRun(spark, "streaming_scoring", out)
     p = score("features", model)
     scored = clean_stream(read_stream(spark, data_dir, "design_rows")).select(
         "row_id", p.alias("prediction"), (F.col("label") - p).alias("residual")
@@ -150,19 +150,18 @@ def streaming_hourly_error(rows: DataFrame, model: LocalModel) -> DataFrame:
     )
 
 
-def hourly_error_monitor(spark: SparkSession, data_dir: str, model: LocalModel | None = None) -> DataFrame:
+def hourly_error_monitor(spark: SparkSession, data_dir: str, model: LocalModel | None = None,
+                         out: str | None = None) -> DataFrame:
     """A saved model's squared error per event hour as rows stream in; late rows counted apart."""
     model = model or _default_model(spark, data_dir)
-    run = StreamRun(spark, "hourly_error_monitor")
-    path = run.path("hours")
+    run = StreamRun(spark, "hourly_error_monitor", out)
 
     def publish(batch: DataFrame, batch_id: int):
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id:08d}")
+        run.write_batch(batch, "hours", batch_id)
 
     agg = streaming_hourly_error(clean_stream(read_stream(spark, data_dir, "design_rows")), model)
-    run.each_batch(agg, "hours", publish, mode="complete")
-    out = _latest_snapshot(spark, path)
-    return out.select(
+    run.each_batch(agg, "hours", publish, mode="update")
+    return run.latest("hours", "window_start").select(
         "window_start", "n_rows", "n_late", "sse",
         F.when(F.col("n_rows") > 0, F.col("sse") / F.col("n_rows")).alias("mse"),
     )
