@@ -10,12 +10,13 @@ round, in order:
 
 Plan.  The blocks are summarised once into their statistics (see
 :mod:`blockfit.operators.stats`) and each block's Gram matrix is factored once
-(an eigendecomposition, which serves every ``rho``).  The per-block state
-``(factor, A'b, x, u)`` lives in one persisted DataFrame.  A round is a single
-narrow ``mapInArrow`` over that table, with the shared model ``z`` shipped in
-the task closure (``n`` values per group, a proven bound), followed by one
-aggregate of per-position means and population variances.  Nothing joins or
-shuffles rows; only ``groups * n`` numbers reach the driver.  Lineage is cut
+(an eigendecomposition, which serves every ``rho``).  Factors and ``A'b`` lie in
+one persisted table, dealt and sorted by block; the state of a round is only
+``(x, u)`` per block.  A round joins the state to the table, which stays where
+it is, and solves in ``mapInArrow`` with the shared model ``z`` shipped in the
+task closure (``n`` values per group, a proven bound); one aggregate of
+per-position means and population variances follows.  Only ``groups * n``
+numbers reach the driver.  Lineage is cut
 with reliable checkpoints in the session's checkpoint folder every few rounds,
 so a lost executor recomputes at most those rounds.
 
@@ -54,15 +55,14 @@ from blockfit.session import default_parallelism, shared_dir
 
 log = logging.getLogger(__name__)
 
-STATE_FIELDS = [
+BLOCK_FIELDS = [
     T.StructField("n_rows", T.LongType()),
     T.StructField("n_cols", T.IntegerType()),
     T.StructField("q", T.ArrayType(T.DoubleType())),
     T.StructField("evals", T.ArrayType(T.DoubleType())),
     T.StructField("atb", T.ArrayType(T.DoubleType())),
-    T.StructField("x", T.ArrayType(T.DoubleType())),
-    T.StructField("u", T.ArrayType(T.DoubleType())),
 ]
+ROUND_FIELDS = [T.StructField("x", T.ArrayType(T.DoubleType())), T.StructField("u", T.ArrayType(T.DoubleType()))]
 
 
 @dataclass
@@ -163,14 +163,14 @@ class ConsensusSquaredLoss:
     def _initial_state(self, blocks: DataFrame, init: DataFrame | None) -> DataFrame:
         g, b = self.group_col, self.block_col
         base = blocks.select(g, b, "n_rows", "gram", "atb")
+        zeros = F.array_repeat(F.lit(0.0), F.size("atb"))
+        start = base.select(g, b, zeros.alias("x"), zeros.alias("u"))
         if init is not None:
-            base = base.join(init.select(g, b, F.col("x").alias("x0"), F.col("u").alias("u0")), [g, b], "left")
-        else:
-            base = base.withColumn("x0", F.lit(None).cast("array<double>")).withColumn(
-                "u0", F.lit(None).cast("array<double>")
-            )
-        self.schema = T.StructType([blocks.schema[g], T.StructField(b, T.StringType())] + STATE_FIELDS)
-        schema = self.schema
+            start = base.select(g, b, zeros.alias("zeros")).join(init.select(g, b, "x", "u"), [g, b], "left").select(
+                g, b, F.coalesce("x", "zeros").alias("x"), F.coalesce("u", "zeros").alias("u"))
+        keys = [blocks.schema[g], T.StructField(b, T.StringType())]
+        self.schema = T.StructType(keys + ROUND_FIELDS)
+        schema = T.StructType(keys + BLOCK_FIELDS)
         arrow_schema = _arrow_schema(schema)
 
         def factor(batches):
@@ -188,7 +188,6 @@ class ConsensusSquaredLoss:
                     ev, Q = np.linalg.eigh(G)
                     ev = np.maximum(ev, 0.0)
                     for k, i in enumerate(idx):
-                        x0, u0 = d["x0"][i], d["u0"][i]
                         out[g][i] = d[g][i]
                         out[b][i] = d[b][i]
                         out["n_rows"][i] = d["n_rows"][i]
@@ -196,21 +195,23 @@ class ConsensusSquaredLoss:
                         out["q"][i] = Q[k].ravel().tolist()
                         out["evals"][i] = ev[k].tolist()
                         out["atb"][i] = list(d["atb"][i])
-                        out["x"][i] = list(x0) if x0 is not None else [0.0] * n
-                        out["u"][i] = list(u0) if u0 is not None else [0.0] * n
                 yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
         p = self.partitions
         if p is None:
             n_blocks = blocks.count()
             p = max(1, min(default_parallelism(self.spark), -(-n_blocks // 64)))
-        state = base.repartition(p, g, b).mapInArrow(factor, schema)
-        state = state.persist(StorageLevel.MEMORY_AND_DISK)
-        return state
+        self._keep(base.mapInArrow(factor, schema), p)
+        return start
+
+    def _keep(self, blocks: DataFrame, partitions: int) -> None:
+        """Persist what the rounds read of each block, dealt and sorted so that joins leave it in place."""
+        keys = [self.group_col, self.block_col]
+        self.blocks = blocks.repartition(partitions, *keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
 
     # ----------------------------------------------------------------- rounds
     def _round_df(self, state: DataFrame, params: dict) -> DataFrame:
-        g = self.group_col
+        g, b = self.group_col, self.block_col
         schema = self.schema
         arrow_schema = _arrow_schema(schema)
 
@@ -247,17 +248,10 @@ class ConsensusSquaredLoss:
                 x2 = np.einsum("bij,bj->bi", Q, np.einsum("bji,bj->bi", Q, rhs) / (ev + rho[:, None]))
                 x = np.where(act[:, None], x2, x)
                 u = np.where(act[:, None], u2, u)
-            cols = []
-            for f in schema.names:
-                if f == "x":
-                    cols.append(pa.array(list(x), type=pa.list_(pa.float64())))
-                elif f == "u":
-                    cols.append(pa.array(list(u), type=pa.list_(pa.float64())))
-                else:
-                    cols.append(batch.column(f))
-            return pa.RecordBatch.from_arrays(cols, schema=arrow_schema)
-
-        return state.mapInArrow(step, schema)
+            vectors = [pa.array(list(v), type=pa.list_(pa.float64())) for v in (x, u)]
+            return pa.RecordBatch.from_arrays([batch.column(g), batch.column(b), *vectors], schema=arrow_schema)
+
+        return self.blocks.join(state, [g, b]).mapInArrow(step, schema)
 
     def _aggregate(self, state: DataFrame, groups: list) -> dict:
         g = self.group_col
@@ -400,17 +394,19 @@ class ConsensusSquaredLoss:
 
     def _widths(self) -> dict:
         if not hasattr(self, "_width_cache"):
-            rows = self.state.groupBy(self.group_col).agg(F.max("n_cols").alias("n")).collect()
+            rows = self.blocks.groupBy(self.group_col).agg(F.max("n_cols").alias("n")).collect()
             self._width_cache = {r[self.group_col]: int(r["n"]) for r in rows}
         return self._width_cache
 
     def block_state(self) -> DataFrame:
         """Per-block ``x`` and ``u`` after the last round."""
-        return self.state.select(self.group_col, self.block_col, "n_rows", "x", "u")
+        keys = [self.group_col, self.block_col]
+        return self.blocks.select(*keys, "n_rows").join(self.state, keys).select(*keys, "n_rows", "x", "u")
 
     def release(self):
         for old in getattr(self, "_chain", [self.state]):
             old.unpersist()
+        self.blocks.unpersist()
 
 
 HISTORY_SCHEMA = T.StructType(

@@ -12,18 +12,14 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_consensus_round_is_narrow(spark, sf):
+def test_consensus_rounds_carry_and_move_only_local_models(spark, sf):
     stats = design_jobs.design_statistics(spark, sf).withColumn("group", F.lit(0)).persist()
     engine = ConsensusSquaredLoss(spark, stats, {0: GroupSpec(L1(1.0), rho=10.0, max_iter=1)})
-    state = engine.state
-    state.count()
-    step = engine._round_df(state, {0: (np.zeros(12), 10.0, 10.0)})
-    p = plan_of(step)
-    assert "MapInArrow" in p
-    assert "InMemoryTableScan" in p
-    # the round reads the cached state and never shuffles it
-    above_cache = p.split("InMemoryRelation")[0]
-    assert "Exchange" not in above_cache
+    step = engine._round_df(engine.state, {0: (np.zeros(12), 10.0, 10.0)})
+    assert step.columns == ["group", "block_key", "x", "u"]
+    # the factors are read from the cache where they lie: neither dealt nor sorted again
+    join, blocks = plan_of(step).split("InMemoryRelation")[0].split("Join", 1)
+    assert "Exchange" not in blocks and "Sort" not in blocks and "MapInArrow" in join
     engine.release()
     stats.unpersist()
 
