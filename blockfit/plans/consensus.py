@@ -294,8 +294,12 @@ class ConsensusSquaredLoss:
         G, c, btb = self._totals[key]
         return 0.5 * float(z @ G @ z - 2 * c @ z + btb) + penalty.value(z)
 
-    def run(self, z0: dict | None = None) -> dict[Any, GroupResult]:
-        """Run rounds until every group converged or reached its limit."""
+    def run(self, save: Callable[[int, DataFrame, dict], None] | None = None) -> dict[Any, GroupResult]:
+        """Run rounds until every group converged or reached its limit.
+
+        ``save(rounds_done, state, z)`` is called after each round with every
+        block's ``x`` and ``u`` and the shared model of each group.
+        """
         specs = self.specs
         results: dict[Any, GroupResult] = {}
         zs: dict = {}
@@ -388,6 +392,8 @@ class ConsensusSquaredLoss:
                     active.discard(key)
                     if not conv and spec.stop_on_convergence:
                         log.warning("consensus group %r reached %d rounds without converging", key, done_rounds)
+            if save:
+                save(done_rounds, state, dict(zs))
         self.state = state
         self._chain = chain
         return results
