@@ -121,10 +121,12 @@ def model_error_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def planted_recovery(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
-    """Plant labels from a saved model on all clean rows and recover it by least squares."""
+    """Plant labels from a saved model on all clean rows and recover it by least squares; empty without a valid model."""
     if model_id is None:
         model_id = default_design_model(spark, data_dir)
-    model = [m for m in design_models(spark, data_dir) if m.model_id == model_id][0]
+    model = next((m for m in design_models(spark, data_dir) if m.model_id == model_id), None)
+    if model is None:
+        return spark.createDataFrame([], "feature_idx int, planted double, recovered double, abs_error double")
     rows = clean_rows(spark, data_dir).select("features", score("features", model, intercept=False).alias("label"))
     _, G, c, _ = collect_total(gram_statistics(rows, [], width=N), N)
     rec = solve_penalty(G, c, NoPenalty())

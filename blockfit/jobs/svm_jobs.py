@@ -53,9 +53,11 @@ def default_class_model(spark, data_dir) -> int | None:
 
 
 def threshold_labels(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
-    """Label every valid example by whether a saved classifier's score reaches the mean score."""
+    """Label every valid example by whether a saved classifier's score reaches the mean score; empty without a valid model."""
     model_id = model_id if model_id is not None else default_class_model(spark, data_dir)
-    model = [m for m in _class_models(spark, data_dir) if m.model_id == model_id][0]
+    model = next((m for m in _class_models(spark, data_dir) if m.model_id == model_id), None)
+    if model is None:
+        return spark.createDataFrame([], "example_id bigint, score double, class double")
     return threshold_scores(valid_examples(_examples(spark, data_dir)), model.weights).select(
         "example_id", "score", "class"
     )

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from blockfit.jobs import model_jobs, svm_jobs
 from blockfit.operators.scoring import LocalModel, squared_errors
 
 
@@ -20,3 +21,10 @@ def test_any_number_of_models_in_one_pass(spark):
         own = np.arange(90) % 4 == int(r["source"][1:])
         assert r["n_rows"] == own.sum() and np.isclose(r["sse"], error[own, r["model_id"]].sum())
     assert squared_errors(rows, []).collect() == [] == squared_errors(rows, [], by="source").collect()
+
+
+def test_no_valid_model_gives_empty_tables(spark, sf, tmp_path):
+    for table in ("design_rows", "class_rows", "models"):
+        spark.read.parquet(f"{sf}/{table}.parquet").limit(0 if table == "models" else 20).write.parquet(f"{tmp_path}/{table}.parquet")
+    for job in (model_jobs.planted_recovery, svm_jobs.threshold_labels):
+        assert job(spark, str(tmp_path)).collect() == []
