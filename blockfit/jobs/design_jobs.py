@@ -128,11 +128,11 @@ def fit_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------- consensus rounds
-def _consensus(spark, data_dir, spec_of_m, rounds_track=False):
+def _consensus(spark, data_dir, spec_of_m):
     """Run one consensus lasso over the landing-file blocks; returns its result."""
-    stats = design_statistics(spark, data_dir).withColumn("group", F.lit(0)).persist()
-    m = stats.agg(F.sum("n_rows")).first()[0] or 0
-    res = solve_consensus(spark, stats, {0: spec_of_m(float(m))}, track_objective=rounds_track)[0]
+    stats = design_statistics(spark, data_dir).persist()
+    m, *totals = collect_total(stats, N)
+    res = solve_consensus(spark, stats, {0: spec_of_m(float(m))}, totals=tuple(totals))[0]
     stats.unpersist()
     return res
 
@@ -154,17 +154,15 @@ def consensus_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_single_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """One consensus lasso round from zero: every block's local model and the shared model."""
-    stats = design_statistics(spark, data_dir).withColumn("group", F.lit(0)).persist()
+    stats = design_statistics(spark, data_dir).persist()
     m = float(stats.agg(F.sum("n_rows")).first()[0] or 0)
-    spec = GroupSpec(L1(m), rho=CONSENSUS_RHO, max_iter=1, stop_on_convergence=False)
-    engine = ConsensusSquaredLoss(spark, stats, {0: spec})
-    res = engine.run()[0]
-    z = [float(v) for v in res.z]
-    out = engine.block_state().select(
-        F.col("block_key").alias("source"), "n_rows", "x", F.lit(z).cast("array<double>").alias("z")
-    )
-    out = write_and_read(spark, out, "fit_single_round", "blocks")
+    path = f"{new_output_dir(spark, 'fit_single_round')}/state"
+    engine = ConsensusSquaredLoss(spark, stats, {0: GroupSpec(L1(m), rho=CONSENSUS_RHO, max_iter=1, stop_on_convergence=False)})
+    z = engine.run(lambda state, _: state.write.parquet(path))[0].z
     engine.release()
+    out = spark.read.parquet(path).join(stats.select("block_key", "n_rows"), "block_key").select(
+        F.col("block_key").alias("source"), "n_rows", "x", F.lit([float(v) for v in z]).cast("array<double>").alias("z"))
+    out = write_and_read(spark, out, "fit_single_round", "blocks")
     stats.unpersist()
     return out
 
@@ -188,7 +186,6 @@ def fit_history(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         data_dir,
         lambda m: GroupSpec(L1(m), rho=CONSENSUS_RHO, max_iter=CONSENSUS_ROUNDS, stop_on_convergence=False),
-        rounds_track=True,
     )
     hist = history_frame(spark, res.history)
     out = new_output_dir(spark, "fit_history")
@@ -198,7 +195,7 @@ def fit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consensus lasso rounds until both residuals meet their tolerances (at most 300)."""
-    stats = design_statistics(spark, data_dir).withColumn("group", F.lit(0)).persist()
+    stats = design_statistics(spark, data_dir).persist()
     m, G, _, _ = collect_total(stats, N)
     n_blocks = stats.count()
     spec = GroupSpec(L1(float(m)), rho=suggest_rho(G, n_blocks), abs_tol=1e-3, rel_tol=1e-3, max_iter=300,

@@ -11,19 +11,23 @@ round, in order:
 Plan.  The blocks are summarised once into their statistics (see
 :mod:`blockfit.operators.stats`) and each block's Gram matrix is factored once
 (an eigendecomposition, which serves every ``rho``).  Factors and ``A'b`` lie in
-one persisted table, dealt and sorted by block; the state of a round is only
-``(x, u)`` per block.  A round joins the state to the table, which stays where
-it is, and solves in ``mapInArrow`` with the shared model ``z`` shipped in the
-task closure (``n`` values per group, a proven bound); one aggregate of
-per-position means and population variances follows.  Only ``groups * n``
-numbers reach the driver.  Lineage is cut
-with reliable checkpoints in the session's checkpoint folder every few rounds,
-so a lost executor recomputes at most those rounds.
-
-Many independent problems (runs, files, requests) run in the same rounds: each
-has a ``group`` value and its own penalty, step schedule, tolerances and round
-limit.  A group stops on its own when it converges; its rows then pass through
-unchanged.
+one persisted table; the state of a round is only ``(x, u)`` per problem and block.
+
+Many rounds per job.  With ``w_i = x_i + u_i``, ``S_i = (A_i'A_i + rho I)^-1`` and
+``P_i = I - rho S_i``, a round is linear in the shared model::
+
+    w_i <- P_i w_i + S_i A_i'b_i + (I - 2 P_i) z
+
+so the mean of ``w_i`` after ``t`` rounds needs only the means of ``P_i^t``,
+``P_i^t S_i A_i'b_i`` and ``P_i^t w_i`` over the blocks.  One pass sums these for a
+stretch of rounds, the driver follows the shared model through the stretch, and
+a second pass takes every block through the same rounds.  The shared model is then
+taken from the blocks' own means.  A stretch ends where ``rho`` changes.  Lineage is
+cut with reliable checkpoints in the session's checkpoint folder every few stretches.
+
+Many independent problems (runs, requests) run in the same stretches over the same
+blocks: each has a ``group`` value and its own penalty, step schedule, tolerances
+and round limit, and stops on its own.
 
 Stopping rule (Boyd et al., section 3.3.1), with ``u'_i`` the updated duals::
 
@@ -55,19 +59,19 @@ from blockfit.session import default_parallelism, shared_dir
 
 log = logging.getLogger(__name__)
 
-BLOCK_FIELDS = [
-    T.StructField("n_rows", T.LongType()),
-    T.StructField("n_cols", T.IntegerType()),
-    T.StructField("q", T.ArrayType(T.DoubleType())),
-    T.StructField("evals", T.ArrayType(T.DoubleType())),
-    T.StructField("atb", T.ArrayType(T.DoubleType())),
-]
-ROUND_FIELDS = [T.StructField("x", T.ArrayType(T.DoubleType())), T.StructField("u", T.ArrayType(T.DoubleType()))]
+# Most rounds of one stretch, and most numbers that its sums may hold per problem.
+STRETCH_ROUNDS = 100
+STRETCH_VALUES = 1_000_000
+# Rounds between two changes of an adaptive step parameter.
+ADAPT_EVERY = 5
+
+VECTOR = T.ArrayType(T.DoubleType())
+STATE_FIELDS = [T.StructField("iteration", T.IntegerType()), T.StructField("x", VECTOR), T.StructField("u", VECTOR)]
 
 
 @dataclass
 class GroupSpec:
-    """Settings of one consensus problem."""
+    """Settings of one consensus problem; ``first_round`` numbers its first round."""
 
     penalty: Penalty
     rho: float | Callable[[int], float] = 1.0
@@ -76,6 +80,7 @@ class GroupSpec:
     max_iter: int = 300
     stop_on_convergence: bool = True
     adaptive: bool = False
+    first_round: int = 1
 
     def rho_at(self, k: int) -> float:
         return float(self.rho(k)) if callable(self.rho) else float(self.rho)
@@ -93,11 +98,23 @@ class GroupSpec:
 
 @dataclass
 class GroupResult:
-    z: np.ndarray
-    rounds: int
-    converged: bool
+    """``rounds`` is the number of the last round; ``z`` stays None for a problem without blocks."""
+
+    z: np.ndarray | None = None
+    rounds: int = 0
+    converged: bool = False
     history: list = field(default_factory=list)
-    n_blocks: int = 0
+
+
+@dataclass
+class Stretch:
+    """Rounds that one problem takes with one ``rho``: ``models[j]`` is the shared model that round ``j`` starts from."""
+
+    first: int
+    rounds: int
+    rho: float
+    rho_before: float
+    models: list
 
 
 def _arrow_schema(schema: T.StructType) -> pa.Schema:
@@ -106,315 +123,286 @@ def _arrow_schema(schema: T.StructType) -> pa.Schema:
     return to_arrow_schema(schema)
 
 
+def matrix(column: pa.ListArray, rows: np.ndarray) -> np.ndarray:
+    """Chosen rows of a list column, all of one length, as a matrix."""
+    part = column.take(pa.array(rows))
+    return part.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+
+
+def rows_by_group(keys: list) -> dict:
+    """Row numbers of each value."""
+    rows: dict = {}
+    for i, key in enumerate(keys):
+        rows.setdefault(key, []).append(i)
+    return {key: np.array(at) for key, at in rows.items()}
+
 
 class ConsensusSquaredLoss:
     """Consensus ADMM over per-block squared-loss statistics.
 
-    ``blocks`` has one row per block with a group column, a block column and
-    ``n_rows, gram, atb`` (``btb`` optional, used for the objective).
-    ``init`` optionally gives starting ``x`` and ``u`` per (group, block); blocks
-    without an entry start at zero.
+    ``blocks`` has one row per block with a block column and ``n_rows, gram, atb``.
+    ``start`` gives the ``x`` and ``u`` that a problem's blocks start from, one row per
+    (group, block), and so also which blocks a problem has; without it every problem
+    of ``specs`` has all blocks and starts at zero.  With ``totals``, the sums
+    ``(A'A, A'b, b'b)`` over all blocks, histories tell each round's objective.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        blocks: DataFrame,
-        specs: dict[Any, GroupSpec],
-        group_col: str = "group",
-        block_col: str = "block_key",
-        init: DataFrame | None = None,
-        start_from_state: bool = False,
-        first_round: int = 1,
-        track_objective: bool = False,
-        checkpoint_every: int = 3,
-        partitions: int | None = None,
-    ):
+    #: Most rounds of a stretch.
+    stretch = STRETCH_ROUNDS
+
+    def __init__(self, spark: SparkSession, blocks: DataFrame, specs: dict[Any, GroupSpec], group_col: str = "group",
+                 block_col: str = "block_key", start: DataFrame | None = None, totals: tuple | None = None, checkpoint_every: int = 3):
         self.spark = spark
         self.specs = specs
         self.group_col = group_col
         self.block_col = block_col
-        self.track_objective = track_objective
         self.checkpoint_every = checkpoint_every
-        self.start_from_state = start_from_state
-        self.first_round = first_round
+        self.totals = totals
+        self._powers: dict = {}
+        self.resumed = start is not None
         shared_dir(spark)
-        self._totals = None
-        if track_objective:
-            self._totals = self._collect_totals(blocks)
-        self.partitions = partitions
-        self.state = self._initial_state(blocks, init)
+        self.blocks = self._prepare(blocks).persist(StorageLevel.MEMORY_AND_DISK)
+        if start is None:
+            start = self._zeros(blocks)
+        self.state = start.select(group_col, block_col, F.lit(0).alias("iteration"), "x", "u")
+        self.schema = T.StructType([self.state.schema[group_col], T.StructField(block_col, T.StringType()), *STATE_FIELDS])
 
     # ----------------------------------------------------------------- setup
-    def _collect_totals(self, blocks: DataFrame) -> dict:
-        from blockfit.operators.stats import total_statistics
-
-        tot = total_statistics(blocks.withColumn("n_cols", F.size("atb")), [self.group_col]).collect()
-        out = {}
-        for r in tot:
-            n = len(r["atb"])
-            out[r[self.group_col]] = (
-                np.asarray(r["gram"], dtype=float).reshape(n, n),
-                np.asarray(r["atb"], dtype=float),
-                float(r["btb"]),
-            )
-        return out
-
-    def _initial_state(self, blocks: DataFrame, init: DataFrame | None) -> DataFrame:
-        g, b = self.group_col, self.block_col
-        base = blocks.select(g, b, "n_rows", "gram", "atb")
-        zeros = F.array_repeat(F.lit(0.0), F.size("atb"))
-        start = base.select(g, b, zeros.alias("x"), zeros.alias("u"))
-        if init is not None:
-            start = base.select(g, b, zeros.alias("zeros")).join(init.select(g, b, "x", "u"), [g, b], "left").select(
-                g, b, F.coalesce("x", "zeros").alias("x"), F.coalesce("u", "zeros").alias("u"))
-        keys = [blocks.schema[g], T.StructField(b, T.StringType())]
-        self.schema = T.StructType(keys + ROUND_FIELDS)
-        schema = T.StructType(keys + BLOCK_FIELDS)
+    def _zeros(self, blocks: DataFrame) -> DataFrame:
+        groups = F.explode(F.array(*[F.lit(key) for key in self.specs])).alias(self.group_col)
+        zeros = F.array_repeat(F.lit(0.0), self.width)
+        return blocks.select(groups, F.col(self.block_col).cast("string").alias(self.block_col), zeros.alias("x"), zeros.alias("u"))
+
+    def _deal(self, blocks: DataFrame, n_blocks: int, per_task: int) -> DataFrame:
+        """Blocks dealt and sorted so that joins leave them in place."""
+        tasks = max(1, min(default_parallelism(self.spark), -(-n_blocks // per_task)))
+        return blocks.repartition(tasks, self.block_col).sortWithinPartitions(self.block_col)
+
+    def _prepare(self, blocks: DataFrame) -> DataFrame:
+        """What the rounds read of each block: the factors of its Gram matrix and ``A'b``."""
+        b = self.block_col
+        n_blocks, width = blocks.agg(F.count(F.lit(1)), F.max(F.size("atb"))).first()
+        self.width = width or 0
+        self.stretch = max(1, min(self.stretch, STRETCH_VALUES // max(1, self.width**2)))
+        schema = T.StructType([T.StructField(b, T.StringType()), T.StructField("q", VECTOR), T.StructField("evals", VECTOR),
+                               T.StructField("atb", VECTOR)])
         arrow_schema = _arrow_schema(schema)
 
         def factor(batches):
             for batch in batches:
-                d = batch.to_pydict()
-                m = batch.num_rows
-                if m == 0:
-                    continue
-                widths = np.array([len(a) for a in d["atb"]])
-                out = {k: [None] * m for k in schema.names}
-                for w in np.unique(widths):
-                    idx = np.flatnonzero(widths == w)
-                    n = int(w)
-                    G = np.stack([np.asarray(d["gram"][i], dtype=float).reshape(n, n) for i in idx])
-                    ev, Q = np.linalg.eigh(G)
-                    ev = np.maximum(ev, 0.0)
-                    for k, i in enumerate(idx):
-                        out[g][i] = d[g][i]
-                        out[b][i] = d[b][i]
-                        out["n_rows"][i] = d["n_rows"][i]
-                        out["n_cols"][i] = n
-                        out["q"][i] = Q[k].ravel().tolist()
-                        out["evals"][i] = ev[k].tolist()
-                        out["atb"][i] = list(d["atb"][i])
-                yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
-
-        p = self.partitions
-        if p is None:
-            n_blocks = blocks.count()
-            p = max(1, min(default_parallelism(self.spark), -(-n_blocks // 64)))
-        self._keep(base.mapInArrow(factor, schema), p)
-        return start
-
-    def _keep(self, blocks: DataFrame, partitions: int) -> None:
-        """Persist what the rounds read of each block, dealt and sorted so that joins leave it in place."""
-        keys = [self.group_col, self.block_col]
-        self.blocks = blocks.repartition(partitions, *keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
+                if batch.num_rows:
+                    atb = matrix(batch.column("atb"), np.arange(batch.num_rows))
+                    values, vectors = np.linalg.eigh(matrix(batch.column("gram"), np.arange(batch.num_rows)).reshape(*atb.shape, -1))
+                    lists = [list(vectors.reshape(len(atb), -1)), list(np.maximum(values, 0.0)), list(atb)]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(b), *(pa.array(v, type=pa.list_(pa.float64())) for v in lists)], schema=arrow_schema)
+
+        factors = blocks.select(F.col(b).cast("string").alias(b), "gram", "atb").mapInArrow(factor, schema)
+        return self._deal(factors, n_blocks, 64)
 
     # ----------------------------------------------------------------- rounds
-    def _round_df(self, state: DataFrame, params: dict) -> DataFrame:
-        g, b = self.group_col, self.block_col
-        schema = self.schema
+    def _with_blocks(self, state: DataFrame) -> DataFrame:
+        return self.blocks.join(state, self.block_col)
+
+    def _look_ahead(self, state: DataFrame, plans: dict[Any, Stretch]) -> None:
+        """Fill in the shared models between the rounds of each stretch.
+
+        The sums over ``P_i^t`` hold for every stretch with the same ``rho`` and are taken once.
+        """
+        g, n = self.group_col, self.width
+        known = self._powers
+        long = {key: (p.rounds, p.rho, p.rho_before, key in known and known[key][0] == p.rho and len(known[key][1]) > p.rounds)
+                for key, p in plans.items() if p.rounds > 1}
+        if not long:
+            return
+        schema = T.StructType([self.schema[g], T.StructField("t", T.IntegerType()), T.StructField("sums", VECTOR)])
         arrow_schema = _arrow_schema(schema)
 
-        def dense(col, rows, width):
-            flat = np.asarray(col.values.to_numpy(zero_copy_only=False), dtype=float)
-            start = col.offsets[0].as_py()
-            return flat[start : start + rows * width].reshape(rows, width)
+        def powers(batches):
+            total: dict = {}
+            for batch in batches:
+                for key, at in rows_by_group(batch.column(g).to_pylist()).items():
+                    if key not in long:
+                        continue
+                    rounds, rho, rho_before, summed = long[key]
+                    x, u, evals, atb = (matrix(batch.column(c), at) for c in ("x", "u", "evals", "atb"))
+                    q = matrix(batch.column("q"), at).reshape(len(at), n, n)
+                    shrink = evals / (evals + rho)
+                    pulled = np.einsum("bji,bj->bi", q, atb) / (evals + rho)
+                    held = np.einsum("bji,bj->bi", q, x + u * (rho_before / rho))
+                    flat = q.transpose(1, 0, 2).reshape(n, -1)
+                    sums = total.setdefault(key, np.zeros((rounds + 1, n if summed else n * n + 2 * n + 1)))
+                    power = np.ones_like(shrink)
+                    for t in range(rounds + 1):
+                        sums[t, :n] += flat @ (power * held).ravel()
+                        if not summed:
+                            sums[t, n:] += np.concatenate([[len(at)], flat @ (power * pulled).ravel(), ((flat * power.ravel()) @ flat.T).ravel()])
+                        power = power * shrink
+            for key, sums in total.items():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([key] * len(sums), type=arrow_schema.field(g).type), pa.array(range(len(sums)), type=pa.int32()),
+                     pa.array(list(sums), type=pa.list_(pa.float64()))], schema=arrow_schema)
+
+        parts = self._with_blocks(state).mapInArrow(powers, schema).select(g, "t", F.posexplode("sums").alias("pos", "v"))
+        sums = parts.groupBy(g, "t", "pos").agg(F.sum("v").alias("v")).groupBy(g, "t").agg(
+            F.transform(F.sort_array(F.collect_list(F.struct("pos", "v"))), lambda e: e["v"]).alias("sums"))
+        found: dict = {}
+        for row in sums.collect():
+            found.setdefault(row[g], {})[row["t"]] = row["sums"]
+        for key, by_round in found.items():
+            plan, penalty = plans[key], self.specs[key].penalty
+            sums = np.array([by_round[t] for t in range(plan.rounds + 1)])
+            if not long[key][-1]:
+                known[key] = plan.rho, sums[:, n:]
+            once = known[key][1][: plan.rounds + 1]
+            count = once[0, 0]
+            held, pulled, power = sums[:, :n] / count, once[:, 1 : n + 1] / count, once[:, n + 1 :].reshape(-1, n, n) / count
+            answer = power[:-1] - 2 * power[1:]
+            models = np.zeros((plan.rounds, n))
+            models[0] = plan.models[0]
+            for t in range(1, plan.rounds):
+                w = held[t] + pulled[:t].sum(axis=0) + np.einsum("tij,tj->i", answer[:t][::-1], models[:t])
+                models[t] = penalty.prox(w, count * plan.rho)
+            plan.models = list(models)
+
+    def _advance(self, state: DataFrame, plans: dict[Any, Stretch]) -> DataFrame:
+        """Every block's ``x`` and ``u`` after each round of the stretch."""
+        g, b, n = self.group_col, self.block_col, self.width
+        arrow_schema = _arrow_schema(self.schema)
 
         def step(batches):
-            for whole in batches:
-                if whole.num_rows == 0:
-                    continue
-                widths = np.asarray(whole.column("n_cols").to_numpy(zero_copy_only=False))
-                for w in np.unique(widths):
-                    part = whole if len(np.unique(widths)) == 1 else whole.take(pa.array(np.flatnonzero(widths == w)))
-                    yield one_width(part, int(w))
-
-        def one_width(batch, n):
-            m = batch.num_rows
-            keys = batch.column(g).to_pylist()
-            x = dense(batch.column("x"), m, n)
-            u = dense(batch.column("u"), m, n)
-            Q = dense(batch.column("q"), m, n * n).reshape(m, n, n)
-            ev = dense(batch.column("evals"), m, n)
-            c = dense(batch.column("atb"), m, n)
-            act = np.array([k in params for k in keys])
-            if act.any():
-                z = np.stack([params[k][0] if k in params else np.zeros(n) for k in keys])
-                rp = np.array([params[k][1] if k in params else 1.0 for k in keys])
-                rho = np.array([params[k][2] if k in params else 1.0 for k in keys])
-                u2 = u * (rp / rho)[:, None]
-                u2 = u2 + x - z
-                rhs = c + rho[:, None] * (z - u2)
-                x2 = np.einsum("bij,bj->bi", Q, np.einsum("bji,bj->bi", Q, rhs) / (ev + rho[:, None]))
-                x = np.where(act[:, None], x2, x)
-                u = np.where(act[:, None], u2, u)
-            vectors = [pa.array(list(v), type=pa.list_(pa.float64())) for v in (x, u)]
-            return pa.RecordBatch.from_arrays([batch.column(g), batch.column(b), *vectors], schema=arrow_schema)
-
-        return self.blocks.join(state, [g, b]).mapInArrow(step, schema)
-
-    def _aggregate(self, state: DataFrame, groups: list) -> dict:
+            for batch in batches:
+                for key, at in rows_by_group(batch.column(g).to_pylist()).items():
+                    if key not in plans:
+                        continue
+                    plan = plans[key]
+                    x, u, evals, atb = (matrix(batch.column(c), at) for c in ("x", "u", "evals", "atb"))
+                    q = matrix(batch.column("q"), at).reshape(len(at), n, n)
+                    names = [column.take(pa.array(at)) for column in (batch.column(g), batch.column(b))]
+                    u = u * (plan.rho_before / plan.rho)
+                    for k, z in enumerate(plan.models, plan.first):
+                        u = u + x - z
+                        aim = np.einsum("bji,bj->bi", q, atb + plan.rho * (z - u)) / (evals + plan.rho)
+                        x = np.einsum("bij,bj->bi", q, aim)
+                        lists = [pa.array(list(v), type=pa.list_(pa.float64())) for v in (x, u)]
+                        yield pa.RecordBatch.from_arrays([*names, pa.array([k] * len(at), type=pa.int32()), *lists], schema=arrow_schema)
+
+        return self._with_blocks(state).mapInArrow(step, self.schema)
+
+    def _moments(self, state: DataFrame) -> dict:
+        """Per (group, round): number of blocks, and mean and variance per position of ``x`` and of ``x + u``."""
         g = self.group_col
-        s = state.where(F.col(g).isin(groups)) if groups is not None else state
-        e = s.select(
-            g,
-            F.posexplode(
-                F.arrays_zip(F.col("x").alias("x"), F.zip_with("x", "u", lambda a, c: a + c).alias("w"))
-            ).alias("pos", "v"),
-        )
-        agg = (
-            e.groupBy(g, "pos")
-            .agg(
-                F.count(F.lit(1)).alias("cnt"),
-                F.avg("v.x").alias("xm"),
-                F.var_pop("v.x").alias("xv"),
-                F.avg("v.w").alias("wm"),
-                F.var_pop("v.w").alias("wv"),
-            )
-            .collect()
-        )
-        out: dict = {}
-        for r in agg:
-            out.setdefault(r[g], []).append(r)
-        res = {}
-        for key, rows in out.items():
-            rows.sort(key=lambda r: r["pos"])
-            res[key] = (
-                int(rows[0]["cnt"]),
-                np.array([r["xm"] for r in rows]),
-                np.array([r["xv"] for r in rows]),
-                np.array([r["wm"] for r in rows]),
-                np.array([r["wv"] for r in rows]),
-            )
-        return res
-
-    def _objective(self, key, z, penalty) -> float | None:
-        if self._totals is None or key not in self._totals:
-            return None
-        G, c, btb = self._totals[key]
-        return 0.5 * float(z @ G @ z - 2 * c @ z + btb) + penalty.value(z)
-
-    def run(self, save: Callable[[int, DataFrame, dict], None] | None = None) -> dict[Any, GroupResult]:
-        """Run rounds until every group converged or reached its limit.
-
-        ``save(rounds_done, state, z)`` is called after each round with every
-        block's ``x`` and ``u`` and the shared model of each group.
+        both = F.arrays_zip(F.col("x").alias("x"), F.zip_with("x", "u", lambda a, c: a + c).alias("w"))
+        rows = state.select(g, "iteration", F.posexplode(both).alias("pos", "v")).groupBy(g, "iteration", "pos").agg(
+            F.count(F.lit(1)).alias("n"), F.avg("v.x"), F.var_pop("v.x"), F.avg("v.w"), F.var_pop("v.w")).collect()
+        found: dict = {}
+        for row in sorted(rows, key=lambda r: r["pos"]):
+            found.setdefault((row[g], row["iteration"]), []).append(row[3:])
+        return {key: (int(values[0][0]), *np.array(values)[:, 1:].T) for key, values in found.items()}
+
+    def _plan(self, spec: GroupSpec, result: GroupResult, z, rho: float | None, rho_before: float | None) -> Stretch:
+        done = len(result.history)
+        first = spec.first_round + done
+        now = rho or spec.rho_at(first)
+        most = min(self.stretch, spec.max_iter - done, ADAPT_EVERY if spec.adaptive else spec.max_iter)
+        rounds = 1
+        while rounds < most and (spec.adaptive or spec.rho_at(first + rounds) == now):
+            rounds += 1
+        return Stretch(first, rounds, now, rho_before or now, [z])
+
+    def run(self, save: Callable[[DataFrame, dict], None] | None = None) -> dict[Any, GroupResult]:
+        """Run rounds until every problem converged or reached its limit.
+
+        ``save(states, results)`` is called after each stretch.  It gets the state after
+        each of its rounds (``iteration, x, u`` per group and block, up to the problem's
+        last round) and all results so far.
         """
-        specs = self.specs
-        results: dict[Any, GroupResult] = {}
-        zs: dict = {}
-        rho_prev: dict = {}
-        state = self.state
-        if self.start_from_state:
-            stats0 = self._aggregate(state, list(specs))
+        specs, state = self.specs, self.state
+        results = {key: GroupResult() for key in specs}
+        models: dict = {key: np.zeros(self.width) for key in specs}
+        rho_before: dict = {}
+        rho_next: dict = {}
+        active = set(specs)
+        if self.resumed:
+            start = self._moments(state)
             for key, spec in specs.items():
-                if key not in stats0:
-                    continue
-                N, xm, xv, wm, wv = stats0[key]
-                rho0 = spec.rho_at(self.first_round - 1) if self.first_round > 1 else spec.rho_at(1)
-                zs[key] = spec.penalty.prox(wm, N * rho0)
-                rho_prev[key] = rho0
-        active = {k for k in specs}
-        adaptive_rho: dict = {}
-        chain = [state]
-        for key in specs:
-            results[key] = GroupResult(z=None, rounds=0, converged=False)
-            if key not in zs:
-                zs[key] = None
-        k = self.first_round - 1
-        done_rounds = 0
+                if (key, 0) in start:
+                    rho_before[key] = spec.rho_at(max(spec.first_round - 1, 1))
+                    count, _, _, mean, _ = start[key, 0]
+                    models[key] = spec.penalty.prox(mean, count * rho_before[key])
+        chain: list[DataFrame] = []
         while active:
-            k += 1
-            done_rounds += 1
-            t0 = time.perf_counter()
-            params = {}
-            for key in list(active):
-                spec = specs[key]
-                rho = adaptive_rho.get(key) or spec.rho_at(k)
-                params[key] = (zs[key], rho_prev.get(key, rho), rho)
-            # blocks of a group whose z is still unknown start from zero
-            width = self._widths()
-            for key, (z_prev, rp, rho) in list(params.items()):
-                if z_prev is None:
-                    params[key] = (np.zeros(width[key]), rp, rho)
-            new_state = self._round_df(state, params).persist(StorageLevel.MEMORY_AND_DISK)
-            stats = self._aggregate(new_state, list(active))
-            chain.append(new_state)
-            if self.checkpoint_every and done_rounds % self.checkpoint_every == 0:
-                # A reliable checkpoint cuts the lineage; only then may the cached
-                # rounds behind it go, since dropping a cached parent also drops
-                # the cached data of every round derived from it.
-                ck = new_state.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
-                for old in chain:
-                    old.unpersist()
-                chain = [ck]
-                new_state = ck
-            state = new_state
-            elapsed = time.perf_counter() - t0
-            for key in list(active):
-                spec = specs[key]
-                z_prev, _, rho = params[key]
-                if key not in stats:
-                    active.discard(key)
-                    continue
-                N, xm, xv, wm, wv = stats[key]
-                n = len(xm)
-                z = spec.penalty.prox(wm, N * rho)
-                primal = math.sqrt(max(N * float(np.sum(xv + (xm - z) ** 2)), 0.0))
-                sum_x2 = N * float(np.sum(xv + xm**2))
-                primal_tol = math.sqrt(n * N) * spec.abs_tol + spec.rel_tol * max(
-                    math.sqrt(max(sum_x2, 0.0)), math.sqrt(N) * float(np.linalg.norm(z))
-                )
-                dual = rho * math.sqrt(N) * float(np.linalg.norm(z - z_prev))
-                sum_u2 = N * float(np.sum(wv + (wm - z) ** 2))
-                dual_tol = math.sqrt(n * N) * spec.abs_tol + spec.rel_tol * rho * math.sqrt(max(sum_u2, 0.0))
-                conv = primal <= primal_tol and dual <= dual_tol
-                res = results[key]
-                res.z, res.rounds, res.converged, res.n_blocks = z, k, conv, N
-                res.history.append(
-                    dict(
-                        iteration=k,
-                        rho=rho,
-                        primal_residual=primal,
-                        primal_tolerance=primal_tol,
-                        dual_residual=dual,
-                        dual_tolerance=dual_tol,
-                        converged=conv,
-                        objective=self._objective(key, z, spec.penalty),
-                        iter_seconds=elapsed,
-                    )
-                )
-                zs[key] = z
-                rho_prev[key] = rho
-                if spec.adaptive:
-                    adaptive_rho[key] = spec.next_rho(rho, primal, primal_tol, dual, dual_tol)
-                if (conv and spec.stop_on_convergence) or done_rounds >= spec.max_iter:
-                    active.discard(key)
-                    if not conv and spec.stop_on_convergence:
-                        log.warning("consensus group %r reached %d rounds without converging", key, done_rounds)
+            began = time.perf_counter()
+            plans = {key: self._plan(specs[key], results[key], models[key], rho_next.get(key), rho_before.get(key)) for key in active}
+            self._look_ahead(state, plans)
+            states = self._advance(state, plans).persist(StorageLevel.MEMORY_AND_DISK)
+            chain.append(states)
+            moments = self._moments(states)
+            seconds = (time.perf_counter() - began) / max(p.rounds for p in plans.values())
+            for key, plan in plans.items():
+                spec, result = specs[key], results[key]
+                for k in range(plan.first, plan.first + plan.rounds):
+                    if (key, k) not in moments:
+                        active.discard(key)
+                        break
+                    models[key], record = end_round(spec, k, plan.rho, models[key], moments[key, k])
+                    result.history.append(record | {"z": models[key], "objective": self._objective(models[key], spec.penalty), "iter_seconds": seconds})
+                    result.z, result.rounds, result.converged = models[key], k, record["converged"]
+                    if (result.converged and spec.stop_on_convergence) or len(result.history) >= spec.max_iter:
+                        active.discard(key)
+                        if not result.converged and spec.stop_on_convergence:
+                            log.warning("consensus problem %r reached %d rounds without converging", key, k)
+                        break
+                rho_before[key] = plan.rho
+                if spec.adaptive and result.history:
+                    last = result.history[-1]
+                    rho_next[key] = spec.next_rho(plan.rho, *(last[c] for c in ("primal_residual", "primal_tolerance", "dual_residual", "dual_tolerance")))
             if save:
-                save(done_rounds, state, dict(zs))
-        self.state = state
-        self._chain = chain
+                save(states.where(self._at_round({key: results[key].rounds for key in plans}, "<=")), results)
+            if active:
+                state = states.where(self._at_round({key: results[key].rounds for key in active}, "="))
+                if len(chain) >= self.checkpoint_every:
+                    # a reliable checkpoint cuts the lineage; only then may the cached stretches behind it go
+                    state = state.checkpoint(eager=True)
+                    self._forget(chain)
+        self._forget(chain)
         return results
 
-    def _widths(self) -> dict:
-        if not hasattr(self, "_width_cache"):
-            rows = self.blocks.groupBy(self.group_col).agg(F.max("n_cols").alias("n")).collect()
-            self._width_cache = {r[self.group_col]: int(r["n"]) for r in rows}
-        return self._width_cache
+    def _objective(self, z: np.ndarray, penalty: Penalty) -> float | None:
+        if self.totals is None:
+            return None
+        gram, atb, btb = self.totals
+        return 0.5 * float(z @ gram @ z - 2 * atb @ z + btb) + penalty.value(z)
+
+    def _at_round(self, rounds: dict, how: str):
+        """Rows of these groups up to, or at, the given round of each."""
+        known = F.create_map(*[F.lit(v) for pair in rounds.items() for v in pair])[F.col(self.group_col)]
+        return F.col("iteration") <= known if how == "<=" else F.col("iteration") == known
 
-    def block_state(self) -> DataFrame:
-        """Per-block ``x`` and ``u`` after the last round."""
-        keys = [self.group_col, self.block_col]
-        return self.blocks.select(*keys, "n_rows").join(self.state, keys).select(*keys, "n_rows", "x", "u")
+    @staticmethod
+    def _forget(chain: list) -> None:
+        while chain:
+            chain.pop().unpersist()
 
     def release(self):
-        for old in getattr(self, "_chain", [self.state]):
-            old.unpersist()
         self.blocks.unpersist()
 
 
+def end_round(spec: GroupSpec, k: int, rho: float, z_before: np.ndarray, moments: tuple) -> tuple[np.ndarray, dict]:
+    """The shared model after round ``k``, and the round's residuals and tolerances."""
+    count, x_mean, x_var, w_mean, w_var = moments
+    n = len(x_mean)
+    z = spec.penalty.prox(w_mean, count * rho)
+    primal = math.sqrt(count * float(np.sum(x_var + (x_mean - z) ** 2)))
+    models = max(math.sqrt(count * float(np.sum(x_var + x_mean**2))), math.sqrt(count) * float(np.linalg.norm(z)))
+    duals = math.sqrt(count * float(np.sum(w_var + (w_mean - z) ** 2)))
+    dual = rho * math.sqrt(count) * float(np.linalg.norm(z - z_before))
+    least = math.sqrt(n * count) * spec.abs_tol
+    primal_tol, dual_tol = least + spec.rel_tol * models, least + spec.rel_tol * rho * duals
+    return z, dict(iteration=k, rho=rho, primal_residual=primal, primal_tolerance=primal_tol, dual_residual=dual,
+                   dual_tolerance=dual_tol, converged=primal <= primal_tol and dual <= dual_tol)
+
+
 HISTORY_SCHEMA = T.StructType(
     [
         T.StructField("iteration", T.IntegerType()),
@@ -463,173 +451,9 @@ def suggest_rho(G_total: np.ndarray, n_blocks: int) -> float:
     return float(math.sqrt(pos.min() * top))
 
 
-# ---------------------------------------------------------------------------
-# Small problems: all rounds inside one task per problem.
-# ---------------------------------------------------------------------------
-
-# Most block-statistics values (blocks * n * n) one task may hold for one problem.
-LOCAL_STATE_LIMIT = 4_000_000
-
-
-def consensus_rounds_local(
-    grams: np.ndarray,
-    atbs: np.ndarray,
-    spec: GroupSpec,
-    x0: np.ndarray | None = None,
-    u0: np.ndarray | None = None,
-    start_from_state: bool = False,
-    first_round: int = 1,
-    totals: tuple | None = None,
-    record_state: bool = False,
-) -> GroupResult:
-    """The same rounds and stopping rule as :class:`ConsensusSquaredLoss`, on stacked arrays.
-
-    ``grams`` is ``(N, n, n)`` and ``atbs`` ``(N, n)``.  Used when one problem's
-    statistics fit in a task; the round math is identical to the distributed
-    engine's.
-    """
-    N, n = atbs.shape
-    ev, Q = np.linalg.eigh(grams)
-    ev = np.maximum(ev, 0.0)
-    x = np.zeros((N, n)) if x0 is None else np.array(x0, dtype=float)
-    u = np.zeros((N, n)) if u0 is None else np.array(u0, dtype=float)
-    res = GroupResult(z=None, rounds=0, converged=False, n_blocks=N)
-    k = first_round - 1
-    rho_prev = spec.rho_at(max(first_round, 1))
-    if start_from_state:
-        z = spec.penalty.prox((x + u).mean(axis=0), N * rho_prev)
-    else:
-        z = np.zeros(n)
-    adaptive = None
-    res.states = []
-    for done in range(1, spec.max_iter + 1):
-        k += 1
-        t0 = time.perf_counter()
-        rho = adaptive or spec.rho_at(k)
-        if rho != rho_prev:
-            u = u * (rho_prev / rho)
-        u = u + x - z
-        rhs = atbs + rho * (z - u)
-        x = np.einsum("bij,bj->bi", Q, np.einsum("bji,bj->bi", Q, rhs) / (ev + rho))
-        w = x + u
-        z_prev = z
-        z = spec.penalty.prox(w.mean(axis=0), N * rho)
-        primal = float(np.sqrt(((x - z) ** 2).sum()))
-        primal_tol = math.sqrt(n * N) * spec.abs_tol + spec.rel_tol * max(
-            float(np.sqrt((x**2).sum())), math.sqrt(N) * float(np.linalg.norm(z))
-        )
-        dual = rho * math.sqrt(N) * float(np.linalg.norm(z - z_prev))
-        dual_tol = math.sqrt(n * N) * spec.abs_tol + spec.rel_tol * rho * float(np.sqrt(((w - z) ** 2).sum()))
-        conv = primal <= primal_tol and dual <= dual_tol
-        obj = None
-        if totals is not None:
-            G, c, btb = totals
-            obj = 0.5 * float(z @ G @ z - 2 * c @ z + btb) + spec.penalty.value(z)
-        res.history.append(
-            dict(iteration=k, rho=rho, primal_residual=primal, primal_tolerance=primal_tol, dual_residual=dual,
-                 dual_tolerance=dual_tol, converged=conv, objective=obj, iter_seconds=time.perf_counter() - t0)
-        )
-        res.z, res.rounds, res.converged = z, k, conv
-        if record_state:
-            res.states.append((k, rho, x.copy(), u.copy(), z.copy()))
-        rho_prev = rho
-        if spec.adaptive:
-            adaptive = spec.next_rho(rho, primal, primal_tol, dual, dual_tol)
-        if conv and spec.stop_on_convergence:
-            break
-    res.x, res.u = x, u
-    return res
-
-
-RESULT_SCHEMA = T.StructType(
-    [
-        T.StructField("z", T.ArrayType(T.DoubleType())),
-        T.StructField("rounds", T.IntegerType()),
-        T.StructField("converged", T.BooleanType()),
-        T.StructField("n_blocks", T.IntegerType()),
-        T.StructField("history", T.StringType()),
-    ]
-)
-
-
-def fits_in_task(blocks: DataFrame, group_col: str, limit: int = LOCAL_STATE_LIMIT) -> bool:
-    """True when every problem's block statistics stay under ``limit`` values."""
-    row = (
-        blocks.groupBy(group_col)
-        .agg(F.sum(F.size("gram")).alias("v"))
-        .agg(F.max("v").alias("v"))
-        .first()
-    )
-    return row is None or row["v"] is None or row["v"] <= limit
-
-
-def run_consensus_grouped(
-    blocks: DataFrame,
-    specs: dict[Any, GroupSpec],
-    group_col: str = "group",
-    block_col: str = "block_key",
-    track_objective: bool = False,
-) -> DataFrame:
-    """Run each problem's rounds inside one task: ``(group, z, rounds, converged, n_blocks)``.
-
-    Call only after :func:`fits_in_task`; bigger problems use
-    :class:`ConsensusSquaredLoss`.  Blocks are ordered by key inside a task, so
-    the result does not depend on partitioning.
-    """
-    import pandas as pd
-
-    schema = T.StructType([blocks.schema[group_col]] + list(RESULT_SCHEMA.fields))
-
-    def solve(pdf: "pd.DataFrame") -> "pd.DataFrame":
-        key = pdf[group_col].iloc[0]
-        spec = specs.get(key)
-        if spec is None:
-            return pd.DataFrame(columns=schema.names)
-        pdf = pdf.sort_values(block_col)
-        atbs = np.stack([np.asarray(v, dtype=float) for v in pdf["atb"]])
-        n = atbs.shape[1]
-        grams = np.stack([np.asarray(v, dtype=float).reshape(n, n) for v in pdf["gram"]])
-        totals = (grams.sum(axis=0), atbs.sum(axis=0), float(pdf["btb"].sum())) if track_objective else None
-        r = consensus_rounds_local(grams, atbs, spec, totals=totals)
-        import json
-
-        return pd.DataFrame(
-            {group_col: [key], "z": [r.z.tolist()], "rounds": [r.rounds], "converged": [r.converged],
-             "n_blocks": [len(pdf)], "history": [json.dumps(r.history)]}
-        )
-
-    cols = [group_col, block_col, "gram", "atb"] + (["btb"] if track_objective else [])
-    return blocks.select(*cols).groupBy(group_col).applyInPandas(solve, schema)
-
-
-def solve_consensus(
-    spark: SparkSession,
-    blocks: DataFrame,
-    specs: dict[Any, GroupSpec],
-    group_col: str = "group",
-    block_col: str = "block_key",
-    track_objective: bool = False,
-    limit: int = LOCAL_STATE_LIMIT,
-    known_size: int | None = None,
-) -> dict[Any, GroupResult]:
-    """Run consensus problems: inside one task each when their statistics are under
-    ``limit`` values, else as distributed rounds.  Both give the same rounds.
-
-    ``known_size`` is the largest problem's statistics size when the caller
-    already has it (it saves the sizing pass)."""
-    import json
-
-    small = known_size <= limit if known_size is not None else fits_in_task(blocks, group_col, limit)
-    if small:
-        out = {}
-        for r in run_consensus_grouped(blocks, specs, group_col, block_col, track_objective).collect():
-            out[r[group_col]] = GroupResult(
-                z=np.asarray(r["z"], dtype=float), rounds=r["rounds"], converged=r["converged"],
-                history=json.loads(r["history"]), n_blocks=r["n_blocks"],
-            )
-        return out
-    b = blocks if group_col == "group" else blocks.withColumnRenamed(group_col, "group")
-    engine = ConsensusSquaredLoss(spark, b, specs, block_col=block_col, track_objective=track_objective)
+def solve_consensus(spark: SparkSession, blocks: DataFrame, specs: dict[Any, GroupSpec], **settings) -> dict[Any, GroupResult]:
+    """Results of consensus problems over the same blocks."""
+    engine = ConsensusSquaredLoss(spark, blocks, specs, **settings)
     try:
         return engine.run()
     finally:

@@ -135,6 +135,14 @@ def solve_penalty(G, c, penalty) -> np.ndarray:
     return solve_quadratic(G, c, lam=lam, gamma=gamma, lower=lower)
 
 
+def is_optimal(G, c, penalty, x) -> bool:
+    """Whether ``x`` meets the optimality conditions of a penalty's problem, up to rounding."""
+    lam, gamma, lower = penalty.exact_terms()
+    H = np.asarray(G, dtype=float) + gamma * np.eye(len(c))
+    size = max(1.0, float(np.abs(x).max(initial=0.0)))
+    return bool(kkt_violation(H, c, x, lam, lower) <= 1e-8 * size * _scale(H, c, lam))
+
+
 def squared_loss_value(G, c, btb, x) -> float:
     """``|Ax - b|^2`` from ``G = A'A``, ``c = A'b`` and ``btb = b'b`` (not halved)."""
     x = np.asarray(x, dtype=float)

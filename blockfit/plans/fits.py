@@ -109,15 +109,14 @@ def fit_squared_loss(
     if solver == "exact":
         m, G, c, _ = collect_total(stats, width)
         return FitResult(solve_penalty(G, c, penalty), m, [], True, 0)
-    stats = stats.withColumn("group", F.lit(0)).persist()
+    stats = stats.persist()
     n_blocks, m, G, c, btb = collect_total_blocks(stats, width)
     adaptive = rho is None
     if rho is None:
         rho = suggest_rho(G, n_blocks)
     spec = GroupSpec(penalty=penalty, rho=rho, abs_tol=abs_tol, rel_tol=rel_tol, max_iter=max_iter,
                      adaptive=adaptive)
-    res = solve_consensus(spark, stats, {0: spec}, track_objective=True,
-                          known_size=n_blocks * len(c) * len(c))[0]
+    res = solve_consensus(spark, stats, {0: spec}, totals=(G, c, btb))[0]
     stats.unpersist()
     coef = solve_penalty(G, c, penalty)
     return FitResult(coef, m, res.history, res.converged, res.rounds, admm_z=res.z)

@@ -1,12 +1,11 @@
-"""Consensus rounds: distributed and in-task paths against a direct re-computation."""
+"""Consensus rounds: many rounds per job against a direct re-computation."""
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from blockfit.functions.penalties import L1
 from blockfit.jobs import design_jobs
-from blockfit.plans.consensus import ConsensusSquaredLoss, GroupSpec, consensus_rounds_local, solve_consensus
+from blockfit.plans.consensus import ConsensusSquaredLoss, GroupSpec, solve_consensus
 from helpers import design_arrays
 
 
@@ -65,44 +64,47 @@ def test_single_round_blocks(spark, sf, blocks):
         np.testing.assert_allclose(r["z"], z_ref, rtol=1e-8, atol=1e-10)
 
 
-def test_distributed_and_in_task_paths_agree(spark, sf):
-    stats = design_jobs.design_statistics(spark, sf).withColumn("group", F.lit(0)).persist()
-    m = float(stats.agg(F.sum("n_rows")).first()[0])
-    spec = GroupSpec(L1(m), rho=500.0, max_iter=7, stop_on_convergence=False)
-    local = solve_consensus(spark, stats, {0: spec})[0]
-    dist = solve_consensus(spark, stats, {0: spec}, limit=0)[0]
-    np.testing.assert_allclose(local.z, dist.z, rtol=1e-9, atol=1e-11)
-    for a, b in zip(local.history, dist.history):
-        assert a["iteration"] == b["iteration"]
-        assert a["primal_residual"] == pytest.approx(b["primal_residual"], rel=1e-6, abs=1e-9)
-        assert a["dual_residual"] == pytest.approx(b["dual_residual"], rel=1e-6, abs=1e-9)
-    stats.unpersist()
+def frame(spark, blocks):
+    """Statistics of (rows, labels) blocks."""
+    rows = [(f"b{i}", len(b), (A.T @ A).ravel().tolist(), (A.T @ b).tolist()) for i, (A, b) in enumerate(blocks)]
+    return spark.createDataFrame(rows, "block_key string, n_rows long, gram array<double>, atb array<double>")
 
 
-def test_all_ones_does_not_stop_after_round_one():
+def test_all_ones_does_not_stop_after_round_one(spark):
     # round 1 leaves z = 0 (local solutions below the threshold); it must not count as converged
-    A = np.ones((25, 5))
-    b = np.ones(25)
-    grams = np.stack([A[i * 5:(i + 1) * 5].T @ A[i * 5:(i + 1) * 5] for i in range(5)])
-    atbs = np.stack([A[i * 5:(i + 1) * 5].T @ b[i * 5:(i + 1) * 5] for i in range(5)])
-    spec = GroupSpec(L1(0.1), rho=0.1, abs_tol=1e-5, rel_tol=1e-5, max_iter=5000)
-    r = consensus_rounds_local(grams, atbs, spec)
+    spec = GroupSpec(L1(0.1), rho=0.1, abs_tol=1e-5, rel_tol=1e-5, max_iter=1000)
+    r = solve_consensus(spark, frame(spark, [(np.ones((5, 5)), np.ones(5))] * 5), {0: spec})[0]
     assert r.history[0]["converged"] is False
-    assert r.rounds > 1
-    z = r.z
-    assert np.all(z >= -1e-9)
-    assert z.sum() == pytest.approx(0.996, abs=1e-3)
+    assert r.converged and 1 < r.rounds == len(r.history)
+    assert np.all(r.z >= -1e-9)
+    assert r.z.sum() == pytest.approx(0.996, abs=1e-3)
 
 
-def test_resume_equals_one_long_run(blocks):
+def test_long_stretches_match_direct_rounds(spark, blocks):
+    # 230 rounds cross several stretches; one problem changes its step within them
     sub = blocks[:6]
-    grams = np.stack([A.T @ A for A, _ in sub])
-    atbs = np.stack([A.T @ b for A, b in sub])
     lam = float(sum(len(b) for _, b in sub))
-    long = consensus_rounds_local(grams, atbs, GroupSpec(L1(lam), rho=300.0, max_iter=9, stop_on_convergence=False))
-    first = consensus_rounds_local(grams, atbs, GroupSpec(L1(lam), rho=300.0, max_iter=5, stop_on_convergence=False))
-    rest = consensus_rounds_local(grams, atbs, GroupSpec(L1(lam), rho=300.0, max_iter=4, stop_on_convergence=False),
-                                  x0=first.x, u0=first.u, start_from_state=True, first_round=6)
+    steps = {"even": lambda k: 300.0, "changing": lambda k: 300.0 if k <= 70 else 900.0}
+    specs = {name: GroupSpec(L1(lam), rho=rho, max_iter=230, stop_on_convergence=False) for name, rho in steps.items()}
+    got = solve_consensus(spark, frame(spark, sub), specs)
+    for name, rho in steps.items():
+        z, x, _ = direct_rounds(sub, lam, [rho(k) for k in range(1, 231)])
+        np.testing.assert_allclose(got[name].z, z, rtol=1e-8, atol=1e-9)
+        primal = np.sqrt(sum(((xi - z) ** 2).sum() for xi in x))
+        assert got[name].history[-1]["primal_residual"] == pytest.approx(primal, rel=1e-5, abs=1e-8)
+
+
+def test_resume_equals_one_long_run(spark, blocks):
+    sub = blocks[:6]
+    lam = float(sum(len(b) for _, b in sub))
+    stats, saved = frame(spark, sub), []
+
+    def spec(rounds, first=1):
+        return {0: GroupSpec(L1(lam), rho=300.0, max_iter=rounds, stop_on_convergence=False, first_round=first)}
+
+    long = solve_consensus(spark, stats, spec(9))[0]
+    ConsensusSquaredLoss(spark, stats, spec(5)).run(lambda state, _: saved.extend(state.where("iteration = 5").collect()))
+    rest = solve_consensus(spark, stats, spec(4, first=6), start=spark.createDataFrame(saved))[0]
     assert rest.rounds == 9
     np.testing.assert_allclose(rest.z, long.z, rtol=1e-10, atol=1e-12)
 
@@ -114,21 +116,3 @@ def test_history_columns(spark, sf):
     rows = sorted(h.collect(), key=lambda r: r["iteration"])
     assert [r["iteration"] for r in rows] == list(range(1, 11))
     assert all(r["objective"] is not None for r in rows)
-
-
-def test_distributed_rounds_with_mixed_widths(spark):
-    # made-up blocks of two problems with different widths, run as distributed rounds
-    rng = np.random.default_rng(5)
-    rows = []
-    for grp, n in [("p3", 3), ("p5", 5)]:
-        for blk in range(4):
-            A = rng.normal(size=(20, n))
-            b = A @ np.arange(1, n + 1) + rng.normal(size=20)
-            rows.append((grp, f"{grp}-{blk}", 20, (A.T @ A).ravel().tolist(), (A.T @ b).tolist(), float(b @ b)))
-    blocks = spark.createDataFrame(rows, "group string, block_key string, n_rows long, gram array<double>, "
-                                         "atb array<double>, btb double")
-    specs = {g: GroupSpec(L1(2.0), rho=5.0, max_iter=6, stop_on_convergence=False) for g in ("p3", "p5")}
-    local = solve_consensus(spark, blocks, specs)
-    dist = solve_consensus(spark, blocks, specs, limit=0)
-    for g in specs:
-        np.testing.assert_allclose(local[g].z, dist[g].z, rtol=1e-9, atol=1e-11)

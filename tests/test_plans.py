@@ -1,11 +1,10 @@
 """Physical plan shapes that the design relies on."""
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from blockfit.functions.penalties import L1
 from blockfit.jobs import design_jobs
-from blockfit.plans.consensus import ConsensusSquaredLoss, GroupSpec
+from blockfit.plans.consensus import ConsensusSquaredLoss, GroupSpec, Stretch
 
 
 def plan_of(df) -> str:
@@ -13,10 +12,10 @@ def plan_of(df) -> str:
 
 
 def test_consensus_rounds_carry_and_move_only_local_models(spark, sf):
-    stats = design_jobs.design_statistics(spark, sf).withColumn("group", F.lit(0)).persist()
+    stats = design_jobs.design_statistics(spark, sf).persist()
     engine = ConsensusSquaredLoss(spark, stats, {0: GroupSpec(L1(1.0), rho=10.0, max_iter=1)})
-    step = engine._round_df(engine.state, {0: (np.zeros(12), 10.0, 10.0)})
-    assert step.columns == ["group", "block_key", "x", "u"]
+    step = engine._advance(engine.state, {0: Stretch(1, 1, 10.0, 10.0, [np.zeros(12)])})
+    assert step.columns == ["group", "block_key", "iteration", "x", "u"]
     # the factors are read from the cache where they lie: neither dealt nor sorted again
     join, blocks = plan_of(step).split("InMemoryRelation")[0].split("Join", 1)
     assert "Exchange" not in blocks and "Sort" not in blocks and "MapInArrow" in join

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from blockfit.jobs import request_jobs, svm_jobs
+from blockfit.jobs.csv_jobs import labeled_csv
 from helpers import design_arrays
 
 STATUS_SQL = """
@@ -46,6 +47,57 @@ def test_design_requests(spark, sf, duck):
             assert np.abs(d).max() <= 1e-8 * scale
 
 
+def test_checkpointed_runs_go_on_where_they_stopped(spark, sf, duck, tmp_path, monkeypatch):
+    rounds = {(r["run_id"], r["iteration"]): r for r in request_jobs.checkpointed_request_runs(spark, sf, str(tmp_path / "whole")).collect()}
+    state = spark.read.parquet(str(tmp_path / "whole/state"))
+    n_blocks = len(set(design_arrays(duck)[0].source))
+    assert state.count() == state.select("run_id", "iteration", "block_key").distinct().count() == n_blocks * len(rounds)
+    assert state.select("run_id", "iteration").distinct().count() == len(rounds)
+
+    class Stopped(Exception):
+        pass
+
+    real = request_jobs._history
+    calls = []
+
+    def history(*args):
+        calls.append(1)
+        if len(calls) == 3:
+            raise Stopped  # after the state of the third stretch of rounds is written
+        return real(*args)
+
+    monkeypatch.setattr(request_jobs, "_history", history)
+    with pytest.raises(Stopped):
+        request_jobs.checkpointed_request_runs(spark, sf, str(tmp_path / "cut"))
+    again = {(r["run_id"], r["iteration"]): r for r in request_jobs.checkpointed_request_runs(spark, sf, str(tmp_path / "cut")).collect()}
+    assert again.keys() == rounds.keys()
+    for key, r in rounds.items():
+        assert again[key]["converged"] == r["converged"]
+        for name in ("rho", "primal_residual", "dual_residual", "primal_tolerance", "dual_tolerance", "objective"):
+            assert again[key][name] == pytest.approx(r[name], rel=1e-6, abs=1e-7), (key, name)
+
+
+def test_csv_requests_fit_every_file(spark, sf, duck):
+    rows = request_jobs.run_csv_fit_requests(spark, sf).where("status = 'fitted'").collect()
+    want = {r[0]: r for r in duck.sql(STATUS_SQL.format(input="csv/labeled")).fetchall() if r[1] is None}
+    good = labeled_csv(spark, sf).select("source", "features", "label").toPandas()
+    files = {name: (np.stack(part.features), part.label.to_numpy()) for name, part in good.groupby("source")}
+    assert {(r["run_id"], r["source"]) for r in rows} == {(run, name) for run in want for name in files}
+    for r in rows:
+        A, b = files[r["source"]]
+        _, _, pen, lam, gam, bnd = want[r["run_id"]]
+        x = np.array(r["coefficients"])
+        g = A.T @ (A @ x - b) + (gam if pen == "elastic_net" else 0.0) * x
+        if pen in ("l1", "elastic_net"):
+            gap = np.where(x != 0, np.abs(g + lam * np.sign(x)), np.maximum(np.abs(g) - lam, 0))
+        elif pen == "geq":
+            assert np.all(x >= bnd)
+            gap = np.where(x == bnd, np.maximum(-g, 0), np.abs(g))
+        else:
+            gap = np.abs(g)
+        assert r["converged"] and gap.max() <= 1e-6 * max(np.abs(A.T @ b).max(), np.abs(A.T @ A).max())
+
+
 def test_csv_requests_rejected_rows_have_no_file(spark, sf, duck):
     rows = request_jobs.run_csv_fit_requests(spark, sf).collect()
     want = {r[0]: r[1] for r in duck.sql(STATUS_SQL.format(input="csv/labeled")).fetchall()}
