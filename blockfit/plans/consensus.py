@@ -62,8 +62,6 @@ log = logging.getLogger(__name__)
 # Most rounds of one stretch, and most numbers that its sums may hold per problem.
 STRETCH_ROUNDS = 100
 STRETCH_VALUES = 1_000_000
-# Rounds between two changes of an adaptive step parameter.
-ADAPT_EVERY = 5
 
 VECTOR = T.ArrayType(T.DoubleType())
 STATE_FIELDS = [T.StructField("iteration", T.IntegerType()), T.StructField("x", VECTOR), T.StructField("u", VECTOR)]
@@ -71,7 +69,10 @@ STATE_FIELDS = [T.StructField("iteration", T.IntegerType()), T.StructField("x",
 
 @dataclass
 class GroupSpec:
-    """Settings of one consensus problem; ``first_round`` numbers its first round."""
+    """Settings of one consensus problem.
+
+    ``first_round`` numbers its first round; an ``adaptive`` step changes between stretches.
+    """
 
     penalty: Penalty
     rho: float | Callable[[int], float] = 1.0
@@ -304,7 +305,7 @@ class ConsensusSquaredLoss:
         done = len(result.history)
         first = spec.first_round + done
         now = rho or spec.rho_at(first)
-        most = min(self.stretch, spec.max_iter - done, ADAPT_EVERY if spec.adaptive else spec.max_iter)
+        most = min(self.stretch, spec.max_iter - done)
         rounds = 1
         while rounds < most and (spec.adaptive or spec.rho_at(first + rounds) == now):
             rounds += 1
@@ -441,14 +442,15 @@ def suggest_rho(G_total: np.ndarray, n_blocks: int) -> float:
     """A step parameter from the spectrum of the mean block Gram matrix.
 
     ``sqrt(e_min * e_max)`` balances the slowest and fastest modes of the local
-    solves; the smallest *positive* eigenvalue stands in for singular data.
+    solves; the smallest *positive* eigenvalue stands in for singular data.  A
+    penalised model needs the fewest rounds near a tenth of that.
     """
     ev = np.linalg.eigvalsh(np.asarray(G_total, dtype=float) / max(n_blocks, 1))
     top = float(ev.max(initial=0.0))
     if top <= 0:
         return 1.0
     pos = ev[ev > top * 1e-12]
-    return float(math.sqrt(pos.min() * top))
+    return 0.1 * float(math.sqrt(pos.min() * top))
 
 
 def solve_consensus(spark: SparkSession, blocks: DataFrame, specs: dict[Any, GroupSpec], **settings) -> dict[Any, GroupResult]:
