@@ -16,8 +16,10 @@ array over the whole corpus:
 
 Copies within a block of texts settle before anything moves, and an anchor that
 meets many surroundings in one block sends on only the first few; the others are
-checked string by string at once, so a common passage does not load one task
-with every document that holds it.
+checked string by string at once.  An anchor whose checked segments are too many
+bytes for one task has their strings dealt one by one, by a hash of their bytes,
+after each task has settled those that it holds twice.  So a common passage does
+not load one task with every document that holds it.
 """
 
 from __future__ import annotations
@@ -149,6 +151,12 @@ def repeated_starts(strings: list[bytes], place: np.ndarray, length: int) -> tup
     return owner[whole[again]], offset[again]
 
 
+def runs(string: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of neighbouring offsets in one string begin, and how long they are."""
+    new = np.flatnonzero(np.append(True, (np.diff(string) != 0) | (np.diff(offset) != 1))[: len(string)])
+    return new, np.diff(np.append(new, len(string)))
+
+
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100,
                    block: int = 8 << 20) -> DataFrame:
     """One row per row of ``docs``: its id, ``kept`` (bytes), ``n_bytes``, ``n_removed`` and ``n_spans``.
@@ -180,34 +188,79 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 rank = pc.rank(part.column(0), "ascending", null_placement="at_end", tiebreaker="dense").to_numpy()
                 state = settle_locally((rank.astype(np.int64) << 16 | tag)[row], start, anchor, digest)
                 route = np.where(state == OPEN, anchor, digest + start.astype(np.uint64) * MIXERS[0]) >> np.uint64(16)
+                checked = pa.array((anchor >> np.uint64(16)).view(np.int64), mask=state != CHECK)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(row)), pa.array(pack(start, count, tag[row], state)),
-                     pa.array(route.view(np.int64)), pa.array(digest.view(np.int64))], ["id", "packed", "route", "digest"])
+                    [part.column(0).take(pa.array(row)), pa.array(pack(start, count, tag[row], state)), pa.array(route.view(np.int64)),
+                     pa.array(digest.view(np.int64)), checked], ["id", "packed", "route", "digest", "anchor"])
                 first = last
 
-    found = texts.mapInArrow(find, f"id {kind}, packed long, route long, digest long")
+    found = texts.mapInArrow(find, f"id {kind}, packed long, route long, digest long, anchor long")
     state = F.col("packed").bitwiseAND(3)
     place = F.shiftright("packed", 2)
     tag = F.shiftright("packed", 2).bitwiseAND(0xFFFF)
-    runs = Window.partitionBy("route", "digest").orderBy(F.col("id").asc_nulls_last(), "packed")
+    equal = Window.partitionBy("route", "digest").orderBy(F.col("id").asc_nulls_last(), "packed")
     around = Window.partitionBy("route")
-    seen = found.withColumn("copy", ~F.struct("id", place).eqNullSafe(F.first(F.struct("id", place)).over(runs)))
+    seen = found.withColumn("copy", ~F.struct("id", place).eqNullSafe(F.first(F.struct("id", place)).over(equal)))
     seen = seen.withColumn("shared", F.min("digest").over(around) != F.max("digest").over(around))
     settled = F.when(state != OPEN, state).when(F.col("copy"), COPY).when(F.col("shared"), CHECK).otherwise(OPEN)
     settled = seen.select("id", tag.alias("tag"), F.shiftright("packed", 26).alias("start"),
-                          F.shiftright("packed", 18).bitwiseAND(0xFF).alias("count"), settled.alias("state"))
+                          F.shiftright("packed", 18).bitwiseAND(0xFF).alias("count"), settled.alias("state"),
+                          F.when(settled == CHECK, F.coalesce("anchor", "route")).alias("anchor"))
     settled = stored(settled.where(F.col("state") != OPEN), "repeats")
-    spans = F.collect_list(F.struct("start", "count")).alias("spans")
+    checked = settled.where(F.col("state") == CHECK)
+    common = checked.groupBy("anchor").agg(F.sum(F.col("count") + length - 1).alias("size")).where(F.col("size") > block >> 3)
+    common = common.select("anchor", F.lit(True).alias("common"))
+    checked = checked.join(F.broadcast(common), "anchor", "left").select("id", "tag", "start", "count", "common")
 
     def by_text(rows: DataFrame, how: str) -> DataFrame:
-        lists = rows.groupBy("id", "tag").agg(spans)
+        lists = rows.groupBy("id", "tag").agg(F.collect_list(F.struct(*rows.columns[2:])).alias("spans"))
         same = texts["id"].eqNullSafe(lists["id"]) & (texts["tag"] == lists["tag"])
         return texts.join(lists, same, how).select(texts["id"], texts["tag"], texts["t"], "spans")
 
+    columns = ["route", "id", "tag", "start", "count", "part"]
+
+    def deal(batch, segments):
+        """Every string of the segments by itself, and runs of those that occur before in them, without their bytes."""
+        keys = sorted(segments)
+        rows, parts = zip(*(segments[k] for k in keys))
+        rows, starts = np.array(rows), np.array([k[2] for k in keys])
+        counts = np.maximum(np.fromiter(map(len, parts), np.int64, len(parts)) - length + 1, 0)
+        string, offset = repeated_starts(parts, np.arange(len(parts)), length)
+        before = np.cumsum(counts) - counts
+        first = np.ones(counts.sum(), bool)
+        first[before[string] + offset] = False
+        new, count = runs(string, offset)
+        owner = np.repeat(np.arange(len(parts)), counts)
+        at = (np.arange(len(owner)) - before[owner])[first]
+        owner = owner[first]
+        single = [parts[i][a:a + length] for i, a in zip(owner.tolist(), at.tolist())]
+        route = [xxhash.xxh3_64_intdigest(x) >> 16 for x in single]
+        string, offset = string[new], offset[new]
+        spread = (starts[string] + offset + keys[0][1]).astype(np.uint64) * MIXERS[0] >> np.uint64(16)
+        for of, to, start, n, part in ((owner, route, starts[owner] + at, np.ones(len(owner), np.int64), single),
+                                       (string, spread.view(np.int64), starts[string] + offset, count, [None] * len(string))):
+            row = pa.array(rows[of])
+            yield pa.RecordBatch.from_arrays([pa.array(to, pa.int64()), batch.column(0).take(row), batch.column(1).take(row),
+                                              pa.array(start), pa.array(n), pa.array(part, pa.binary())], columns)
+
     def cut(batches):
         for batch in batches:
+            rank = pc.rank(batch.column(0), "ascending", null_placement="at_end", tiebreaker="dense").to_pylist()
+            tags, shared, size = batch.column(1).to_pylist(), {}, 0
             for i, (t, lists) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
-                parts = [(s["start"], t[s["start"]:s["start"] + s["count"] + length - 1]) for s in lists]
+                parts = []
+                for s in lists:
+                    part = t[s["start"]:s["start"] + s["count"] + length - 1]
+                    if s["common"]:
+                        shared[rank[i], tags[i], s["start"]] = i, part
+                        size += len(part)
+                    else:
+                        parts.append((s["start"], part))
+                if size > block >> 3:
+                    yield from deal(batch, shared)
+                    shared, size = {}, 0
+                if not parts:
+                    continue
                 starts, parts = zip(*parts)
                 flat = b"".join([*parts, bytes(Q)])
                 grams = gram_hashes(flat, len(flat) - Q)
@@ -219,7 +272,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 same = pa.array(np.full(len(parts), i))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchors, pa.int64()), batch.column(0).take(same), batch.column(1).take(same),
-                     pa.array(starts, pa.int64()), pa.array(parts, pa.binary())], ["route", "id", "tag", "start", "part"])
+                     pa.array(starts, pa.int64()), pa.nulls(len(parts), pa.int64()), pa.array(parts, pa.binary())], columns)
+            if shared:
+                yield from deal(batch, shared)
 
     def sort_suffixes(batches):
         def work(table):
@@ -229,15 +284,19 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             rows = rows.filter(pa.array(once))
             starts = rows.column("start").to_numpy()
             string, offset = repeated_starts(rows.column("part").to_pylist(), np.arange(len(rows)), length)
-            new = np.flatnonzero(np.append(True, (np.diff(string) != 0) | (np.diff(offset) != 1))[: len(string)])
+            new, count = runs(string, offset)
             of = pa.array(string[new])
             return pa.RecordBatch.from_arrays(
                 [rows.column("id").take(of).combine_chunks(), rows.column("tag").take(of).combine_chunks(),
-                 pa.array(starts[string[new]] + offset[new]), pa.array(np.diff(np.append(new, len(string))))],
-                ["id", "tag", "start", "count"])
+                 pa.array(starts[string[new]] + offset[new]), pa.array(count)], ["id", "tag", "start", "count"])
 
         held, size = [], 0
         for batch in batches:
+            known = pc.is_null(batch.column("part"))
+            yield batch.filter(known).select(["id", "tag", "start", "count"])
+            batch = batch.filter(pc.invert(known))
+            if not len(batch):
+                continue
             held.append(batch)
             size += batch.nbytes
             if size > block // 2:
@@ -251,8 +310,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         if held:
             yield work(pa.Table.from_batches(held))
 
-    edges = by_text(settled.where(F.col("state") == CHECK), "inner").mapInArrow(
-        cut, f"route long, id {kind}, tag long, start long, part binary")
+    edges = by_text(checked, "inner").mapInArrow(cut, f"route long, id {kind}, tag long, start long, count long, part binary")
     edges = edges.repartition("route").sortWithinPartitions("route", F.col("id").asc_nulls_last(), "tag", "start")
     edges = edges.mapInArrow(sort_suffixes, f"id {kind}, tag long, start long, count long")
     copies = settled.where(F.col("state") == COPY).select("id", "tag", "start", "count")

@@ -8,6 +8,7 @@ import numpy as np
 import xxhash
 from texts import frame
 
+from blockfit.llm import repeats
 from blockfit.llm.components import components
 from blockfit.llm.common import keep_best
 from blockfit.llm.exact import exact_duplicates
@@ -175,6 +176,29 @@ def test_repeated_passages_with_many_surroundings(spark):
     assert {r["doc_id"]: (bytes(r["kept"]), r["n_bytes"], r["n_removed"], r["n_spans"]) for r in got} == plain_repeats(rows, 100)
 
 
+def test_a_common_passage_does_not_fill_one_task(spark, monkeypatch):
+    rnd, block, sort = random.Random(9), 20_000, repeats.repeated_starts
+    noise = lambda n: "".join(rnd.choice("abcd ") for _ in range(n))
+    passage = noise(300)
+    rows = [(i, noise(150) + passage + noise(150), "s", "", 0) for i in range(500)]
+    rows += rows[:20]
+
+    def bounded(strings, place, length):
+        assert sum(map(len, strings)) <= block
+        return sort(strings, place, length)
+
+    monkeypatch.setattr(repeats, "repeated_starts", bounded)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "20")
+    try:
+        got = remove_repeats(frame(spark, rows, parts=3), block=block).collect()
+    finally:
+        spark.conf.set(batch, before)
+    assert len(got) == len(rows)
+    assert {r["doc_id"]: (bytes(r["kept"]), r["n_bytes"], r["n_removed"], r["n_spans"]) for r in got} == plain_repeats(rows[:500], 100)
+
+
 def test_a_repeated_row_is_not_its_own_earlier_copy(spark):
     text = "".join(map(str, range(100)))
     got = remove_repeats(frame(spark, [(1, text, "s", "", 0)] * 2 + [(None, text, "s", "", 0)])).collect()
