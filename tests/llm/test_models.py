@@ -209,6 +209,16 @@ def test_replies_link_to_what_they_quote(spark):
         assert sorted(r["position"] for r in by_id.values() if r["conversation_id"] == c) == list(range(n))
 
 
+def test_a_quoted_line_or_sentence_finds_its_message(spark):
+    # invented messages
+    rows = [("old", 0, "Hello.\nNothing new here."), ("plan", 1, "Hello. We meet on Monday at the\nold bridge. Bring a lamp!\nAnd some bread"),
+            ("sentence", 2, "Why there?\n> We meet on Monday at the old bridge."), ("line", 3, "Rye?\n> and some bread"),
+            ("longest", 4, "Both?\n> Hello. Bring a lamp!"), ("none", 5, "What?\n> We meet on Monday")]
+    got = link_quotes(spark.createDataFrame(rows, "message_id string, sent long, text string")).collect()
+    assert {r["message_id"]: r["parent_id"] for r in got} == {
+        "old": None, "plan": None, "sentence": "plan", "line": "plan", "longest": "plan", "none": None}
+
+
 def test_empty_tables(spark, no_docs, tmp_path):
     assert encode_texts(no_docs, WORDS).collect() == []
     assert score_texts(no_docs, word_table(tmp_path / "v.json", []), F.lit(False)).collect() == []
