@@ -5,20 +5,24 @@ Every function takes a session and the folder of the Parquet tables.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockfit.llm.bpe import encode_texts
+from blockfit.llm.centroids import cluster
 from blockfit.llm.exact import exact_duplicates
 from blockfit.llm.forest import nearest
 from blockfit.llm.lattice import score_texts
 from blockfit.llm.lines import drop_common_lines
 from blockfit.llm.mixing import mix_sources
+from blockfit.llm.pages import extract_text
 from blockfit.llm.quality import fit_quality, quality_score
 from blockfit.llm.repeats import remove_repeats
 from blockfit.llm.simhash import near_duplicates
+from blockfit.llm.whitening import finite, fit_whitening, identity_error, usable, whiten
 from blockfit.sources.tables import read_table
 
 #: Quality from which a document counts as good.
@@ -86,3 +90,43 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document enters a mix of the sources by weight that has as many words as all documents."""
     return mix_sources(read_table(spark, data_dir, "documents"), weights=(5, 2, 1), share=1.0, repeats=3)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts and other parts of its site's template."""
+    return extract_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the eight leading principal components, scaled to variance one.
+
+    Entries are first rounded down to 1024ths and moved to positive whole numbers, so that
+    sums are exact.  ``deviation`` is null where it exceeds a long.
+    """
+    rows = usable(read_table(spark, data_dir, "embeddings"), "embedding")
+    rows = rows.select("vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000).alias("x"))
+    model = fit_whitening(rows, "x", components=8)
+    whitened = whiten(rows, "x", model)
+    error = identity_error(whitened, components=len(model.variances))
+    n, sums = F.lit(model.count).cast("long"), F.array(*[F.lit(int(s)).cast("long") for s in model.sums])
+    apart = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, a: F.try_add(total, F.try_multiply(a, a)))
+    shares = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    entries = whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return entries.select("vec_id", (F.col("at") + 1).cast("int").alias("component"), n.alias("n"), "deviation", "whitened",
+                          F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen clusters of the embeddings of 64 components, in 64ths, after three rounds."""
+    rows = read_table(spark, data_dir, "embeddings").where(finite("embedding") & (F.size("embedding") == 64))
+    rows = rows.select("vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 64)).alias("x"))
+    draw = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    start = [r["x"] for r in rows.orderBy(draw.asc_nulls_last(), "x").limit(16).select("x").collect()]
+    placed, centroids, inertia = cluster(rows, "vec_id", "x", start, rounds=3)
+    names = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
+    return placed.withColumns({
+        "cluster_inertia": F.get(F.array(*[F.lit(i) for i in inertia]).cast("array<long>"), F.col("cluster")),
+        "inertia": F.lit(sum(inertia)).cast("long"),
+        "centroid_sha256": F.get(F.array(*[F.lit(name) for name in names]).cast("array<string>"), F.col("cluster")),
+    })
