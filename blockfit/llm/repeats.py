@@ -53,6 +53,21 @@ def gram_hashes(flat: bytes, n: int) -> np.ndarray:
     return out
 
 
+def windows(texts: list[bytes], block: int, length: int):
+    """Lists of (text, offset, bytes) of up to ``block`` bytes; the windows of a longer text share no string of ``length``."""
+    held, size = [], 0
+    for i, text in enumerate(texts):
+        for at in range(0, max(len(text) - length + 1, 1), block):
+            part = text[at:at + block + length - 1] if len(text) >= block + length else text
+            if held and size + len(part) > block:
+                yield held
+                held, size = [], 0
+            held.append((i, at, part))
+            size += len(part)
+    if held:
+        yield held
+
+
 def segments(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """(text, first start, starts, anchor hash, digest) of all segments of the texts."""
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
@@ -158,7 +173,7 @@ def runs(string: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100,
-                   block: int = 8 << 20) -> DataFrame:
+                   block: int = 2 << 20) -> DataFrame:
     """One row per row of ``docs``: its id, ``kept`` (bytes), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     Every byte goes that is covered by a string of ``length`` bytes which also
@@ -175,24 +190,18 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def find(batches):
         for batch in batches:
-            every = batch.column(2).to_pylist()
-            first = 0
-            while first < len(every):
-                last, size = first, 0
-                while last < len(every) and (last == first or size + len(every[last]) <= block):
-                    size += len(every[last])
-                    last += 1
-                part = batch.slice(first, last - first)
-                row, start, count, anchor, digest = segments(every[first:last], length)
-                tag = part.column(1).to_numpy()
-                rank = pc.rank(part.column(0), "ascending", null_placement="at_end", tiebreaker="dense").to_numpy()
-                state = settle_locally((rank.astype(np.int64) << 16 | tag)[row], start, anchor, digest)
+            tag = batch.column(1).to_numpy()
+            rank = pc.rank(batch.column(0), "ascending", null_placement="at_end", tiebreaker="dense").to_numpy().astype(np.int64)
+            for window in windows(batch.column(2).to_pylist(), block, length):
+                row, at, parts = zip(*window)
+                piece, start, count, anchor, digest = segments(parts, length)
+                row, start = np.array(row)[piece], start + np.array(at)[piece]
+                state = settle_locally((rank << 16 | tag)[row], start, anchor, digest)
                 route = np.where(state == OPEN, anchor, digest + start.astype(np.uint64) * MIXERS[0]) >> np.uint64(16)
                 checked = pa.array((anchor >> np.uint64(16)).view(np.int64), mask=state != CHECK)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(row)), pa.array(pack(start, count, tag[row], state)), pa.array(route.view(np.int64)),
+                    [batch.column(0).take(pa.array(row)), pa.array(pack(start, count, tag[row], state)), pa.array(route.view(np.int64)),
                      pa.array(digest.view(np.int64)), checked], ["id", "packed", "route", "digest", "anchor"])
-                first = last
 
     found = texts.mapInArrow(find, f"id {kind}, packed long, route long, digest long, anchor long")
     state = F.col("packed").bitwiseAND(3)
@@ -208,9 +217,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           F.when(settled == CHECK, F.coalesce("anchor", "route")).alias("anchor"))
     settled = stored(settled.where(F.col("state") != OPEN), "repeats")
     checked = settled.where(F.col("state") == CHECK)
-    common = checked.groupBy("anchor").agg(F.sum(F.col("count") + length - 1).alias("size")).where(F.col("size") > block >> 3)
+    common = checked.groupBy("anchor").agg(F.sum(F.col("count") + length - 1).alias("size")).where(F.col("size") > block >> 1)
     common = common.select("anchor", F.lit(True).alias("common"))
-    checked = checked.join(F.broadcast(common), "anchor", "left").select("id", "tag", "start", "count", "common")
+    checked = checked.join(common, "anchor", "left").select("id", "tag", "start", "count", "common")
 
     def by_text(rows: DataFrame, how: str) -> DataFrame:
         lists = rows.groupBy("id", "tag").agg(F.collect_list(F.struct(*rows.columns[2:])).alias("spans"))
@@ -256,7 +265,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                         size += len(part)
                     else:
                         parts.append((s["start"], part))
-                if size > block >> 3:
+                if size > block >> 1:
                     yield from deal(batch, shared)
                     shared, size = {}, 0
                 if not parts:
@@ -318,21 +327,22 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def remove(batches):
         for batch in batches:
             kept, removed, runs = [], [], []
-            for t, lists in zip(batch.column(1).to_pylist(), batch.column(2)):
+            texts = batch.column(1).to_pylist()
+            for t, lists in zip(texts, batch.column(2)):
                 if not lists.is_valid:
                     kept.append(t)
                     removed.append(0)
                     runs.append(0)
                     continue
                 start, count = (lists.values.field(i).to_numpy() for i in range(2))
-                edge = np.zeros(len(t) + 1, np.int64)
-                np.add.at(edge, np.minimum(start, len(t)), 1)
-                np.add.at(edge, np.minimum(start + count + length - 1, len(t)), -1)
-                gone = np.cumsum(edge)[:-1] > 0
-                kept.append(np.frombuffer(t, np.uint8)[~gone].tobytes())
-                removed.append(int(gone.sum()))
-                runs.append(int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()))
-            size = [len(t) for t in batch.column(1).to_pylist()]
+                by = np.argsort(start)
+                start, end = start[by], np.maximum.accumulate((start + count + length - 1)[by])
+                apart = np.flatnonzero(start[1:] > end[:-1])
+                begin, end = np.append(start[0], start[apart + 1]), np.append(end[apart], end[-1])
+                kept.append(b"".join(t[a:b] for a, b in zip([0, *end.tolist()], [*begin.tolist(), len(t)])))
+                removed.append(int((end - begin).sum()))
+                runs.append(len(begin))
+            size = [len(t) for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (size, removed, runs))],
                 [doc_id, "kept", "n_bytes", "n_removed", "n_spans"])
