@@ -219,7 +219,10 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     checked = settled.where(F.col("state") == CHECK)
     common = checked.groupBy("anchor").agg(F.sum(F.col("count") + length - 1).alias("size")).where(F.col("size") > block >> 1)
     common = common.select("anchor", F.lit(True).alias("common"))
-    checked = checked.join(common, "anchor", "left").select("id", "tag", "start", "count", "common")
+    # dealt by start too, so that the segments of one common anchor do not meet in one task
+    common = common.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    checked = checked.withColumn("part", F.pmod("start", F.lit(64)).cast("int")).join(common, ["anchor", "part"], "left")
+    checked = checked.select("id", "tag", "start", "count", "common")
 
     def by_text(rows: DataFrame, how: str) -> DataFrame:
         lists = rows.groupBy("id", "tag").agg(F.collect_list(F.struct(*rows.columns[2:])).alias("spans"))
