@@ -13,8 +13,8 @@ Two plans:
   aggregation, so a hot group (one file holding a third of the rows) is
   pre-summed in every task and never lands whole in one task;
 * wide or mixed-width vectors use a vectorised ``mapInArrow`` pass that
-  accumulates ``A'A`` with NumPy per task and group, followed by an
-  element-wise sum of the per-task partial matrices (also partially aggregated).
+  accumulates ``[A b]'[A b]`` with NumPy per task and group.  The matrices move
+  row by row, not entry by entry, and are added up with NumPy.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from typing import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,70 +73,111 @@ def _gram_sql(df, keys, features, label, n) -> DataFrame:
 
 
 def _gram_arrow(df, keys, features, label) -> DataFrame:
-    key_fields = _key_fields(df, keys)
     cols = [*keys, features] + ([label] if label is not None else [])
-    partial_schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("n_rows", T.LongType()),
-            T.StructField("n_cols", T.IntegerType()),
-            T.StructField("gram", T.ArrayType(T.DoubleType())),
-        ]
-        + (
-            [T.StructField("atb", T.ArrayType(T.DoubleType())), T.StructField("btb", T.DoubleType())]
-            if label is not None
-            else []
-        )
-    )
-    has_label = label is not None
+    schema = T.StructType([*_key_fields(df, keys), *MATRIX_ROW])
+    arrow_schema = _arrow_schema(schema)
 
     def partial(batches):
-        acc: dict = {}
+        held: dict = {}  # key values -> [rows, product], the one used last at the end
+        size = 0
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            feats = batch.column(features)
-            lengths = np.asarray(feats.value_lengths().fill_null(0), dtype=np.int64)
-            flat_all = np.asarray(feats.values.to_numpy(zero_copy_only=False), dtype=float)
-            starts = np.asarray(feats.offsets.to_numpy(), dtype=np.int64)[:-1]
-            b = np.asarray(batch.column(label).to_numpy(zero_copy_only=False), dtype=float) if has_label else None
-            key_arrays = [batch.column(k).to_pylist() for k in keys]
+            vectors = batch.column(features)
+            lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
+            values = vectors.values.to_numpy(zero_copy_only=False)
+            starts = vectors.offsets.to_numpy()
+            labels = batch.column(label).to_numpy(zero_copy_only=False) if label is not None else np.zeros(len(batch))
             groups: dict = {}
-            for i, kt in enumerate(zip(*key_arrays)):
-                groups.setdefault(kt, []).append(i)
-            for kt, idx in groups.items():
-                idx = np.asarray(idx, dtype=np.int64)
-                w = int(lengths[idx[0]])
-                A = flat_all[starts[idx][:, None] + np.arange(w)[None, :]] if w else np.zeros((len(idx), 0))
-                st = acc.get(kt)
-                if st is None:
-                    st = acc[kt] = [0, w, np.zeros((w, w)), np.zeros(w), 0.0]
-                st[0] += len(idx)
-                st[2] += A.T @ A
-                if has_label:
-                    bb = b[idx]
-                    st[3] += A.T @ bb
-                    st[4] += float(bb @ bb)
-        if not acc:
-            return
-        rows = {k: [] for k in partial_schema.names}
-        for kt, (cnt, w, G, cvec, btb) in acc.items():
-            for k, v in zip(keys, kt):
-                rows[k].append(v)
-            rows["n_rows"].append(cnt)
-            rows["n_cols"].append(w)
-            rows["gram"].append(G.ravel().tolist())
-            if has_label:
-                rows["atb"].append(cvec.tolist())
-                rows["btb"].append(btb)
-        yield pa.RecordBatch.from_pydict(rows, schema=_arrow_schema(partial_schema))
-
-    parts = df.select(*cols).mapInArrow(partial, partial_schema)
-    sums = {"gram": "gram"}
-    if has_label:
-        sums["atb"] = "atb"
-    return sum_arrays(parts, keys, list(sums), scalars={"n_rows": "n_rows", **({"btb": "btb"} if has_label else {})},
-                      keep={"n_cols": "n_cols"})
+            for i, key in enumerate(zip(*(batch.column(k).to_pylist() for k in keys)) if keys else [()] * len(batch)):
+                groups.setdefault(key, []).append(i)
+            for key, at in groups.items():
+                at = np.array(at)
+                rows = np.empty((len(at), lengths[at[0]] + 1))
+                rows[:, :-1] = values[starts[at][:, None] + np.arange(lengths[at[0]])]
+                rows[:, -1] = labels[at]
+                total = held.pop(key, None) or [0, np.zeros((rows.shape[1],) * 2)]
+                size += 0 if total[0] else total[1].nbytes
+                total[0] += len(at)
+                total[1] += rows.T @ rows
+                held[key] = total
+                while size > HELD_BYTES and len(held) > 1:
+                    old = next(iter(held))
+                    count, product = held.pop(old)
+                    size -= product.nbytes
+                    yield matrix_rows(old, count, product, arrow_schema)
+        for key, (count, product) in held.items():
+            yield matrix_rows(key, count, product, arrow_schema)
+
+    sums = sum_matrix_rows(df.select(*cols).mapInArrow(partial, schema), keys)
+    whole = sums.groupBy(*keys).agg(F.max("n_rows").alias("n_rows"), F.array_sort(F.collect_list(F.struct("at", "v"))).alias("m"))
+    whole = whole.where(F.size("m") > 0).withColumn("n_cols", F.size("m") - 1)
+    upper = F.slice("m", F.lit(1), F.col("n_cols"))
+    out = [*keys, "n_rows", "n_cols", F.flatten(F.transform(upper, lambda r: F.slice(r["v"], F.lit(1), F.col("n_cols")))).alias("gram")]
+    if label is not None:
+        out += [F.transform(upper, lambda r: F.element_at(r["v"], -1)).alias("atb"), F.element_at(F.element_at("m", -1)["v"], -1).alias("btb")]
+    return whole.select(*out)
+
+
+#: One row of a summed matrix ``[A b]'[A b]``: its place, its values, and the rows of ``A`` behind it.
+MATRIX_ROW = [T.StructField("at", T.IntegerType()), T.StructField("n_rows", T.LongType()), T.StructField("v", T.ArrayType(T.DoubleType()))]
+#: Bytes of matrices that a task holds before it passes the one on that it has not used for longest.
+HELD_BYTES = 256 << 20
+
+
+def matrix_rows(key: tuple, count: int, product: np.ndarray, schema: pa.Schema) -> pa.RecordBatch:
+    """A matrix as one record per row."""
+    n = len(product)
+    columns = [pa.array([k] * n, schema.field(i).type) for i, k in enumerate(key)]
+    return pa.RecordBatch.from_arrays(
+        [*columns, pa.array(np.arange(n, dtype=np.int32)), pa.array(np.full(n, count)), pa.array(list(product), pa.list_(pa.float64()))], schema=schema)
+
+
+def sum_matrix_rows(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sums of matrix rows (see ``MATRIX_ROW``) with equal ``keys`` and place.
+
+    The rows of one matrix are dealt over many tasks, so a group that many tasks
+    hold parts of does not load one of them.  Sorted rows are added up as they
+    pass; what moves is in proportion to the matrices.
+    """
+    by = [*keys, "at"]
+
+    def add(batches):
+        held = None
+        for batch in batches:
+            batch = pa.Table.from_batches([*([held] if held else []), batch]).combine_chunks().to_batches()[0] if len(batch) else batch
+            if not len(batch):
+                continue
+            new = np.zeros(len(batch), bool)
+            new[0] = True
+            for name in by:
+                now, before = batch.column(name).slice(1), batch.column(name).slice(0, len(batch) - 1)
+                new[1:] |= pc.fill_null(pc.not_equal(now, before), False).to_numpy(zero_copy_only=False)
+                new[1:] |= now.is_null().to_numpy(zero_copy_only=False) != before.is_null().to_numpy(zero_copy_only=False)
+            first = np.flatnonzero(new)
+            counts = np.add.reduceat(batch.column("n_rows").to_numpy(), first)
+            widths = batch.column("v").value_lengths().to_numpy()[first]
+            of = np.cumsum(new) - 1
+            sums: list = [None] * len(first)
+            for width in np.unique(widths):
+                groups = np.flatnonzero(widths == width)
+                at = np.flatnonzero(widths[of] == width)
+                rows = batch.column("v").take(pa.array(at)).flatten().to_numpy().reshape(len(at), width)
+                for group, total in zip(groups, np.add.reduceat(rows, np.searchsorted(of[at], groups))):
+                    sums[group] = total
+            done = batch.take(pa.array(first))
+            done = pa.RecordBatch.from_arrays(
+                [*(done.column(name) for name in by), pa.array(counts), pa.array(sums, pa.list_(pa.float64()))], schema=done.schema)
+            yield done.slice(0, len(done) - 1)
+            held = done.slice(len(done) - 1)
+        if held:
+            yield held
+
+    return parts.repartition(*by).sortWithinPartitions(*by).mapInArrow(add, parts.schema)
+
+
+def collect_matrix(parts: DataFrame) -> tuple[int, np.ndarray]:
+    """The sum over all tasks of one matrix ``[A b]'[A b]`` given as rows, and how many rows of ``A`` it covers."""
+    rows = sorted(sum_matrix_rows(parts, []).collect(), key=lambda r: r["at"])
+    return (rows[0]["n_rows"] if rows else 0), np.array([r["v"] for r in rows]).reshape(len(rows), len(rows))
 
 
 def _arrow_schema(schema: T.StructType) -> pa.Schema:
@@ -189,13 +231,6 @@ def total_statistics(stats: DataFrame, keys: Sequence[str] = (), width: int | No
                       keep={"n_cols": "n_cols"})
 
 
-def stats_to_numpy(row) -> tuple[int, np.ndarray, np.ndarray, float]:
-    """(n_rows, G, c, btb) from one collected statistics row."""
-    n = len(row["atb"])
-    G = np.asarray(row["gram"], dtype=float).reshape(n, n)
-    return int(row["n_rows"]), G, np.asarray(row["atb"], dtype=float), float(row["btb"])
-
-
 def list_matrix(arr, width: int) -> np.ndarray:
     """Rows of a fixed-width Arrow list column as a dense ``rows x width`` matrix."""
     flat = np.asarray(arr.values.to_numpy(zero_copy_only=False), dtype=float)

@@ -18,12 +18,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from blockfit.functions.penalties import Penalty
-from blockfit.operators.stats import gram_statistics, total_statistics
+from blockfit.operators.stats import MATRIX_ROW, SQL_MAX_WIDTH, collect_matrix, gram_statistics, matrix_rows
 from blockfit.plans.consensus import GroupSpec, history_frame, solve_consensus, suggest_rho
 from blockfit.plans.exact import solve_penalty
 
@@ -60,12 +62,41 @@ def collect_total(stats: DataFrame, width: int | None):
     return collect_total_blocks(stats, width)[1:]
 
 
+def wide_total(stats: DataFrame):
+    """As :func:`collect_total_blocks`, for any width: tasks add their blocks up, then whole matrix rows move."""
+
+    def add(batches):
+        total, count, blocks = None, 0, 0
+        for batch in batches:
+            for i in range(batch.num_rows):
+                atb = batch.column("atb")[i].values.to_numpy()
+                whole = np.empty((len(atb) + 1,) * 2)
+                whole[:-1, :-1] = batch.column("gram")[i].values.to_numpy().reshape(len(atb), -1)
+                whole[-1, :-1] = whole[:-1, -1] = atb
+                whole[-1, -1] = batch.column("btb")[i].as_py()
+                total = whole if total is None else total + whole
+            blocks += batch.num_rows
+            count += pc.sum(batch.column("n_rows")).as_py() or 0
+        if blocks:
+            # the count of blocks travels as one more column
+            yield matrix_rows((), count, np.pad(total, (0, 1)) + np.diag([0.0] * len(total) + [blocks]), arrow_schema)
+
+    schema = T.StructType(MATRIX_ROW)
+    arrow_schema = to_arrow_schema(schema)
+    m, total = collect_matrix(stats.select("n_rows", "gram", "atb", "btb").mapInArrow(add, schema))
+    if not len(total):
+        return 0, 0, np.zeros((0, 0)), np.zeros(0), 0.0
+    return int(round(total[-1, -1])), m, total[:-2, :-2], total[:-2, -2], float(total[-2, -2])
+
+
 def collect_total_blocks(stats: DataFrame, width: int | None):
     """(n_blocks, n_rows, G, c, btb) of all blocks together; ``n^2 + n + 4`` numbers reach the driver.
 
     The per-block vectors are summed position by position (one small shuffle),
-    which keeps the plan small whatever the width.
+    which keeps the plan small; vectors wider than the SQL plan's take :func:`wide_total`.
     """
+    if width is None or width > SQL_MAX_WIDTH:
+        return wide_total(stats)
     packed = stats.select(
         F.concat(
             F.col("gram"), F.col("atb"),
@@ -76,7 +107,7 @@ def collect_total_blocks(stats: DataFrame, width: int | None):
         F.sum("x").alias("x"), F.max("x").alias("hi")
     ).collect()
     if not rows:
-        n = width or 0
+        n = width
         return 0, 0, np.zeros((n, n)), np.zeros(n), 0.0
     size = max(r["pos"] for r in rows) + 1
     v = np.zeros(size)
