@@ -8,6 +8,7 @@ drawn the same way.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,3 +39,47 @@ def plant_labels(matrix: DataFrame, weights: list[float]) -> DataFrame:
     from blockfit.functions.vectors import dot_const
 
     return matrix.withColumn("label", dot_const("features", weights))
+
+
+# Constants of the public XXH64 hash, which Spark's xxhash64 applies value by value.
+PRIMES = np.array([0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64)
+
+
+def _turned(x: np.ndarray, bits: int) -> np.ndarray:
+    return x << np.uint64(bits) | x >> np.uint64(64 - bits)
+
+
+def _finished(h: np.ndarray) -> np.ndarray:
+    h = (h ^ h >> np.uint64(33)) * PRIMES[1]
+    h = (h ^ h >> np.uint64(29)) * PRIMES[2]
+    return h ^ h >> np.uint64(32)
+
+
+def _with_long(h: np.ndarray, value: np.ndarray) -> np.ndarray:
+    h = h + PRIMES[4] + np.uint64(8) ^ _turned(value * PRIMES[1], 31) * PRIMES[0]
+    return _finished(_turned(h, 27) * PRIMES[0] + PRIMES[3])
+
+
+def _with_int(h: np.ndarray, value: np.ndarray) -> np.ndarray:
+    h = h + PRIMES[4] + np.uint64(4) ^ value * PRIMES[0]
+    return _finished(_turned(h, 23) * PRIMES[1] + PRIMES[2])
+
+
+def _of_seed(seed: int) -> np.ndarray:
+    """Hash of the seed, which Spark takes as an int where it fits one."""
+    start = np.array([42], np.uint64)
+    if -(1 << 31) <= seed < 1 << 31:
+        return _with_int(start, np.array([seed & 0xFFFFFFFF], np.uint64))
+    return _with_long(start, np.array([seed], np.int64).view(np.uint64))
+
+
+def matrix_block(seed: int, first: int, n_rows: int, n_cols: int) -> np.ndarray:
+    """Rows ``first`` to ``first + n_rows`` of :func:`random_matrix`, made where they are used."""
+    h = _with_long(_of_seed(seed), np.arange(first, first + n_rows, dtype=np.int64).view(np.uint64))
+    return (_with_int(h[:, None], np.arange(n_cols, dtype=np.uint64)) >> np.uint64(11)).astype(np.float64) * _UNIT
+
+
+def model_vector(seed: int, n: int) -> np.ndarray:
+    """The same values as :func:`random_vector`, without a job."""
+    h = _with_long(_of_seed(seed), np.array([-1], np.int64).view(np.uint64))
+    return (_with_long(h, np.arange(n, dtype=np.uint64)) >> np.uint64(11)).astype(np.float64) * _UNIT

@@ -13,6 +13,12 @@ Plan.  The blocks are summarised once into their statistics (see
 (an eigendecomposition, which serves every ``rho``).  Factors and ``A'b`` lie in
 one persisted table; the state of a round is only ``(x, u)`` per problem and block.
 
+Wide blocks.  A block of ``h`` rows and more than ``h`` columns has a Gram matrix of
+rank ``h``, so only ``h`` eigenvectors are kept: with ``A'A = V D V'`` the local solve from
+``v`` is ``v + V (D + rho I)^-1 (V'A'b - D V'v)``, the matrix inversion lemma in this basis.
+Such blocks come as rows, or as instructions to make them, and no square matrix of
+their width is ever formed (see :mod:`blockfit.plans.wide`).
+
 Many rounds per job.  With ``w_i = x_i + u_i``, ``S_i = (A_i'A_i + rho I)^-1`` and
 ``P_i = I - rho S_i``, a round is linear in the shared model::
 
@@ -61,7 +67,9 @@ log = logging.getLogger(__name__)
 
 # Most rounds of one stretch, and most numbers that its sums may hold per problem.
 STRETCH_ROUNDS = 100
-STRETCH_VALUES = 1_000_000
+STRETCH_VALUES = 250_000
+# Most bytes of factors that one Arrow batch, and one task, may hold.
+BATCH_BYTES, TASK_BYTES = 64 << 20, 256 << 20
 
 VECTOR = T.ArrayType(T.DoubleType())
 STATE_FIELDS = [T.StructField("iteration", T.IntegerType()), T.StructField("x", VECTOR), T.StructField("u", VECTOR)]
@@ -118,6 +126,11 @@ class Stretch:
     models: list
 
 
+def factor_schema(block_col: str) -> T.StructType:
+    """A block's eigenvectors (one row per feature, flat), eigenvalues and ``A'b``."""
+    return T.StructType([T.StructField(block_col, T.StringType()), *(T.StructField(c, VECTOR) for c in ("q", "evals", "atb"))])
+
+
 def _arrow_schema(schema: T.StructType) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -130,41 +143,61 @@ def matrix(column: pa.ListArray, rows: np.ndarray) -> np.ndarray:
     return part.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
 
 
-def rows_by_group(keys: list) -> dict:
-    """Row numbers of each value."""
+def rows_by_group(keys: list, ranks: pa.Array) -> list:
+    """Row numbers of each value and rank."""
     rows: dict = {}
-    for i, key in enumerate(keys):
+    for i, key in enumerate(zip(keys, ranks.to_pylist())):
         rows.setdefault(key, []).append(i)
-    return {key: np.array(at) for key, at in rows.items()}
+    return [(key, np.array(at)) for (key, _), at in rows.items()]
+
+
+def round_sums(x: np.ndarray, u: np.ndarray, z: np.ndarray) -> np.ndarray:
+    """What the driver needs of some blocks' state after a round that started from the shared model ``z``.
+
+    The number of blocks, the squares of ``x - z`` and ``x + u - z``, and their sums per position.
+    Near the solution these are small, so nothing cancels out.
+    """
+    apart, w = x - z, x + u - z
+    return np.concatenate([[len(x), np.square(apart).sum(), np.square(w).sum()], apart.sum(axis=0), w.sum(axis=0)])
+
+
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 class ConsensusSquaredLoss:
     """Consensus ADMM over per-block squared-loss statistics.
 
-    ``blocks`` has one row per block with a block column and ``n_rows, gram, atb``.
+    ``blocks`` has one row per block with a block column and ``n_rows, gram, atb``, or
+    already the factors ``q, evals, atb`` of wide blocks.
     ``start`` gives the ``x`` and ``u`` that a problem's blocks start from, one row per
     (group, block), and so also which blocks a problem has; without it every problem
     of ``specs`` has all blocks and starts at zero.  With ``totals``, the sums
-    ``(A'A, A'b, b'b)`` over all blocks, histories tell each round's objective.
+    ``(A'A, A'b, b'b)`` over all blocks, histories tell each round's objective.  ``sizes``, the
+    number of blocks, their width and most eigenvectors, spares a pass over factors that
+    are costly to make.
     """
 
     #: Most rounds of a stretch.
     stretch = STRETCH_ROUNDS
 
     def __init__(self, spark: SparkSession, blocks: DataFrame, specs: dict[Any, GroupSpec], group_col: str = "group",
-                 block_col: str = "block_key", start: DataFrame | None = None, totals: tuple | None = None, checkpoint_every: int = 3):
+                 block_col: str = "block_key", start: DataFrame | None = None, totals: tuple | None = None, checkpoint_every: int = 3,
+                 sizes: tuple[int, int, int] | None = None):
         self.spark = spark
         self.specs = specs
         self.group_col = group_col
         self.block_col = block_col
         self.checkpoint_every = checkpoint_every
         self.totals = totals
+        self.sizes = sizes
         self._powers: dict = {}
         self.resumed = start is not None
         shared_dir(spark)
+        self._batch_rows = spark.conf.get(BATCH_ROWS)
         self.blocks = self._prepare(blocks).persist(StorageLevel.MEMORY_AND_DISK)
         if start is None:
-            start = self._zeros(blocks)
+            # factors are made once, for the persisted table
+            start = self._zeros(self.blocks if "q" in blocks.columns else blocks)
         self.state = start.select(group_col, block_col, F.lit(0).alias("iteration"), "x", "u")
         self.schema = T.StructType([self.state.schema[group_col], T.StructField(block_col, T.StringType()), *STATE_FIELDS])
 
@@ -174,19 +207,22 @@ class ConsensusSquaredLoss:
         zeros = F.array_repeat(F.lit(0.0), self.width)
         return blocks.select(groups, F.col(self.block_col).cast("string").alias(self.block_col), zeros.alias("x"), zeros.alias("u"))
 
-    def _deal(self, blocks: DataFrame, n_blocks: int, per_task: int) -> DataFrame:
-        """Blocks dealt and sorted so that joins leave them in place."""
-        tasks = max(1, min(default_parallelism(self.spark), -(-n_blocks // per_task)))
+    def _deal(self, blocks: DataFrame, n_blocks: int, per_task: int, block_bytes: int) -> DataFrame:
+        """Blocks dealt and sorted so that joins leave them in place; batches and tasks hold a bounded amount of them."""
+        tasks = max(1, min(default_parallelism(self.spark), -(-n_blocks // per_task)), -(-n_blocks * block_bytes // TASK_BYTES))
+        self.spark.conf.set(BATCH_ROWS, str(max(1, min(int(self._batch_rows), BATCH_BYTES // max(1, block_bytes)))))
         return blocks.repartition(tasks, self.block_col).sortWithinPartitions(self.block_col)
 
     def _prepare(self, blocks: DataFrame) -> DataFrame:
         """What the rounds read of each block: the factors of its Gram matrix and ``A'b``."""
         b = self.block_col
-        n_blocks, width = blocks.agg(F.count(F.lit(1)), F.max(F.size("atb"))).first()
+        rank = F.max(F.size("evals")) if "q" in blocks.columns else F.lit(0)
+        n_blocks, width, rank = self.sizes or blocks.agg(F.count(F.lit(1)), F.max(F.size("atb")), rank).first()
         self.width = width or 0
         self.stretch = max(1, min(self.stretch, STRETCH_VALUES // max(1, self.width**2)))
-        schema = T.StructType([T.StructField(b, T.StringType()), T.StructField("q", VECTOR), T.StructField("evals", VECTOR),
-                               T.StructField("atb", VECTOR)])
+        if "q" in blocks.columns:
+            return self._deal(blocks.select(F.col(b).cast("string").alias(b), "q", "evals", "atb"), n_blocks, 1, 8 * self.width * (rank or 0))
+        schema = factor_schema(b)
         arrow_schema = _arrow_schema(schema)
 
         def factor(batches):
@@ -199,7 +235,7 @@ class ConsensusSquaredLoss:
                         [batch.column(b), *(pa.array(v, type=pa.list_(pa.float64())) for v in lists)], schema=arrow_schema)
 
         factors = blocks.select(F.col(b).cast("string").alias(b), "gram", "atb").mapInArrow(factor, schema)
-        return self._deal(factors, n_blocks, 64)
+        return self._deal(factors, n_blocks, 64, 8 * self.width**2)
 
     # ----------------------------------------------------------------- rounds
     def _with_blocks(self, state: DataFrame) -> DataFrame:
@@ -222,12 +258,12 @@ class ConsensusSquaredLoss:
         def powers(batches):
             total: dict = {}
             for batch in batches:
-                for key, at in rows_by_group(batch.column(g).to_pylist()).items():
+                for key, at in rows_by_group(batch.column(g).to_pylist(), batch.column("evals").value_lengths()):
                     if key not in long:
                         continue
                     rounds, rho, rho_before, summed = long[key]
                     x, u, evals, atb = (matrix(batch.column(c), at) for c in ("x", "u", "evals", "atb"))
-                    q = matrix(batch.column("q"), at).reshape(len(at), n, n)
+                    q = matrix(batch.column("q"), at).reshape(len(at), n, -1)
                     shrink = evals / (evals + rho)
                     pulled = np.einsum("bji,bj->bi", q, atb) / (evals + rho)
                     held = np.einsum("bji,bj->bi", q, x + u * (rho_before / rho))
@@ -238,6 +274,9 @@ class ConsensusSquaredLoss:
                         sums[t, :n] += flat @ (power * held).ravel()
                         if not summed:
                             sums[t, n:] += np.concatenate([[len(at)], flat @ (power * pulled).ravel(), ((flat * power.ravel()) @ flat.T).ravel()])
+                        if t == 0 and not summed:
+                            # no power yet: also what the eigenvectors of a wide block leave out
+                            sums[t, -n * n:] += (len(at) * np.eye(n) - flat @ flat.T).ravel()
                         power = power * shrink
             for key, sums in total.items():
                 yield pa.RecordBatch.from_arrays(
@@ -267,39 +306,54 @@ class ConsensusSquaredLoss:
             plan.models = list(models)
 
     def _advance(self, state: DataFrame, plans: dict[Any, Stretch]) -> DataFrame:
-        """Every block's ``x`` and ``u`` after each round of the stretch."""
+        """Every block's ``x`` and ``u`` after each round of the stretch.
+
+        The same pass sums up what the driver needs: rows without a block have these sums in ``x``.
+        """
         g, b, n = self.group_col, self.block_col, self.width
         arrow_schema = _arrow_schema(self.schema)
 
         def step(batches):
+            total: dict = {}
             for batch in batches:
-                for key, at in rows_by_group(batch.column(g).to_pylist()).items():
+                for key, at in rows_by_group(batch.column(g).to_pylist(), batch.column("evals").value_lengths()):
                     if key not in plans:
                         continue
                     plan = plans[key]
                     x, u, evals, atb = (matrix(batch.column(c), at) for c in ("x", "u", "evals", "atb"))
-                    q = matrix(batch.column("q"), at).reshape(len(at), n, n)
+                    q = matrix(batch.column("q"), at).reshape(len(at), n, -1)
+                    known = np.einsum("bji,bj->bi", q, atb)
                     names = [column.take(pa.array(at)) for column in (batch.column(g), batch.column(b))]
                     u = u * (plan.rho_before / plan.rho)
                     for k, z in enumerate(plan.models, plan.first):
                         u = u + x - z
-                        aim = np.einsum("bji,bj->bi", q, atb + plan.rho * (z - u)) / (evals + plan.rho)
-                        x = np.einsum("bij,bj->bi", q, aim)
+                        aim = (known - evals * np.einsum("bji,bj->bi", q, z - u)) / (evals + plan.rho)
+                        x = z - u + np.einsum("bij,bj->bi", q, aim)
+                        total.setdefault((key, k), np.zeros(2 * n + 3))
+                        total[key, k] += round_sums(x, u, z)
                         lists = [pa.array(list(v), type=pa.list_(pa.float64())) for v in (x, u)]
                         yield pa.RecordBatch.from_arrays([*names, pa.array([k] * len(at), type=pa.int32()), *lists], schema=arrow_schema)
+            yield sum_rows(total, arrow_schema)
 
         return self._with_blocks(state).mapInArrow(step, self.schema)
 
-    def _moments(self, state: DataFrame) -> dict:
-        """Per (group, round): number of blocks, and mean and variance per position of ``x`` and of ``x + u``."""
+    def _sums(self, state: DataFrame) -> dict:
+        """``round_sums`` of all blocks per (group, round)."""
+        g = self.group_col
+        rows = state.where(F.col(self.block_col).isNull()).select(g, "iteration", F.posexplode("x").alias("pos", "v"))
+        found: dict = {}
+        for key, k, pos, v in rows.groupBy(g, "iteration", "pos").agg(F.sum("v")).collect():
+            found.setdefault((key, k), np.zeros(2 * self.width + 3))[pos] = v
+        return found
+
+    def _start_models(self, state: DataFrame) -> dict:
+        """Per group the number of blocks and the mean of ``x + u``."""
         g = self.group_col
-        both = F.arrays_zip(F.col("x").alias("x"), F.zip_with("x", "u", lambda a, c: a + c).alias("w"))
-        rows = state.select(g, "iteration", F.posexplode(both).alias("pos", "v")).groupBy(g, "iteration", "pos").agg(
-            F.count(F.lit(1)).alias("n"), F.avg("v.x"), F.var_pop("v.x"), F.avg("v.w"), F.var_pop("v.w")).collect()
+        w = F.posexplode(F.zip_with("x", "u", lambda a, c: a + c)).alias("pos", "w")
         found: dict = {}
-        for row in sorted(rows, key=lambda r: r["pos"]):
-            found.setdefault((row[g], row["iteration"]), []).append(row[3:])
-        return {key: (int(values[0][0]), *np.array(values)[:, 1:].T) for key, values in found.items()}
+        for key, pos, count, mean in state.select(g, w).groupBy(g, "pos").agg(F.count(F.lit(1)), F.avg("w")).collect():
+            found.setdefault(key, (count, np.zeros(self.width)))[1][pos] = mean
+        return found
 
     def _plan(self, spec: GroupSpec, result: GroupResult, z, rho: float | None, rho_before: float | None) -> Stretch:
         done = len(result.history)
@@ -325,12 +379,10 @@ class ConsensusSquaredLoss:
         rho_next: dict = {}
         active = set(specs)
         if self.resumed:
-            start = self._moments(state)
-            for key, spec in specs.items():
-                if (key, 0) in start:
-                    rho_before[key] = spec.rho_at(max(spec.first_round - 1, 1))
-                    count, _, _, mean, _ = start[key, 0]
-                    models[key] = spec.penalty.prox(mean, count * rho_before[key])
+            for key, (count, mean) in self._start_models(state).items():
+                if key in specs:
+                    rho_before[key] = specs[key].rho_at(max(specs[key].first_round - 1, 1))
+                    models[key] = specs[key].penalty.prox(mean, count * rho_before[key])
         chain: list[DataFrame] = []
         while active:
             began = time.perf_counter()
@@ -338,15 +390,15 @@ class ConsensusSquaredLoss:
             self._look_ahead(state, plans)
             states = self._advance(state, plans).persist(StorageLevel.MEMORY_AND_DISK)
             chain.append(states)
-            moments = self._moments(states)
+            sums = self._sums(states)
             seconds = (time.perf_counter() - began) / max(p.rounds for p in plans.values())
             for key, plan in plans.items():
                 spec, result = specs[key], results[key]
                 for k in range(plan.first, plan.first + plan.rounds):
-                    if (key, k) not in moments:
+                    if (key, k) not in sums:
                         active.discard(key)
                         break
-                    models[key], record = end_round(spec, k, plan.rho, models[key], moments[key, k])
+                    models[key], record = end_round(spec, k, plan.rho, models[key], plan.models[k - plan.first], sums[key, k])
                     result.history.append(record | {"z": models[key], "objective": self._objective(models[key], spec.penalty), "iter_seconds": seconds})
                     result.z, result.rounds, result.converged = models[key], k, record["converged"]
                     if (result.converged and spec.stop_on_convergence) or len(result.history) >= spec.max_iter:
@@ -378,7 +430,8 @@ class ConsensusSquaredLoss:
     def _at_round(self, rounds: dict, how: str):
         """Rows of these groups up to, or at, the given round of each."""
         known = F.create_map(*[F.lit(v) for pair in rounds.items() for v in pair])[F.col(self.group_col)]
-        return F.col("iteration") <= known if how == "<=" else F.col("iteration") == known
+        at = F.col("iteration") <= known if how == "<=" else F.col("iteration") == known
+        return at & F.col(self.block_col).isNotNull()
 
     @staticmethod
     def _forget(chain: list) -> None:
@@ -387,16 +440,32 @@ class ConsensusSquaredLoss:
 
     def release(self):
         self.blocks.unpersist()
+        self.spark.conf.set(BATCH_ROWS, self._batch_rows)
+
+
+def sum_rows(total: dict, schema: pa.Schema) -> pa.RecordBatch:
+    """One task's sums per (group, round) as state rows without a block."""
+    keys, rounds = zip(*total) if total else ((), ())
+    none = pa.nulls(len(keys), pa.list_(pa.float64()))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(keys, schema.field(0).type), pa.nulls(len(keys), pa.string()), pa.array(rounds, pa.int32()),
+         pa.array(list(total.values()), pa.list_(pa.float64())), none], schema=schema)
+
+
+def end_round(spec: GroupSpec, k: int, rho: float, z_before: np.ndarray, at: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, dict]:
+    """The shared model after round ``k``, and the round's residuals and tolerances; ``sums`` are taken around ``at``."""
+    n = len(at)
+    count, x_squares, w_squares = sums[:3]
+    x_sum, w_sum = sums[3 : n + 3], sums[n + 3 :]
+    z = spec.penalty.prox(at + w_sum / count, count * rho)
 
+    def apart(squares, total, point):
+        """Distance of the blocks' vectors from a point."""
+        move = point - at
+        return math.sqrt(max(squares - 2 * float(total @ move) + count * float(move @ move), 0.0))
 
-def end_round(spec: GroupSpec, k: int, rho: float, z_before: np.ndarray, moments: tuple) -> tuple[np.ndarray, dict]:
-    """The shared model after round ``k``, and the round's residuals and tolerances."""
-    count, x_mean, x_var, w_mean, w_var = moments
-    n = len(x_mean)
-    z = spec.penalty.prox(w_mean, count * rho)
-    primal = math.sqrt(count * float(np.sum(x_var + (x_mean - z) ** 2)))
-    models = max(math.sqrt(count * float(np.sum(x_var + x_mean**2))), math.sqrt(count) * float(np.linalg.norm(z)))
-    duals = math.sqrt(count * float(np.sum(w_var + (w_mean - z) ** 2)))
+    primal, duals = apart(x_squares, x_sum, z), apart(w_squares, w_sum, z)
+    models = max(apart(x_squares, x_sum, np.zeros(n)), math.sqrt(count) * float(np.linalg.norm(z)))
     dual = rho * math.sqrt(count) * float(np.linalg.norm(z - z_before))
     least = math.sqrt(n * count) * spec.abs_tol
     primal_tol, dual_tol = least + spec.rel_tol * models, least + spec.rel_tol * rho * duals

@@ -6,7 +6,10 @@ import pytest
 from blockfit.functions.penalties import L1
 from blockfit.operators import stats
 from blockfit.operators.stats import gram_statistics
+from blockfit.plans.consensus import GroupSpec, solve_consensus
+from blockfit.plans.custom import block_rows
 from blockfit.plans.fits import collect_total_blocks
+from blockfit.plans.wide import factor_blocks
 
 SCHEMA = "block string, features array<double>, label double"
 
@@ -51,3 +54,31 @@ def test_groups_of_different_width_and_no_rows(spark):
     none = gram_statistics(spark.createDataFrame([], SCHEMA), ["block"])
     assert none.collect() == [] and collect_total_blocks(none, None)[:2] == (0, 0)
     assert "label" not in none.columns and "atb" not in gram_statistics(spark.createDataFrame(rows, SCHEMA), [], label=None).columns
+
+
+def direct_rounds(blocks, lam, rho, rounds):
+    """Consensus lasso rounds written out plainly, with square solves."""
+    n = blocks[0][0].shape[1]
+    x, u, z = np.zeros((len(blocks), n)), np.zeros((len(blocks), n)), np.zeros(n)
+    for _ in range(rounds):
+        u = u + x - z
+        x = np.array([np.linalg.solve(A.T @ A + rho * np.eye(n), A.T @ b + rho * (z - v)) for (A, b), v in zip(blocks, u)])
+        w = (x + u).mean(axis=0)
+        z = np.sign(w) * np.maximum(np.abs(w) - lam / (len(blocks) * rho), 0)
+    return z, x
+
+
+@pytest.mark.parametrize("stretch", [1, 100])
+def test_wide_blocks_equal_direct_solves(spark, monkeypatch, stretch):
+    monkeypatch.setattr("blockfit.plans.consensus.STRETCH_VALUES", stretch * 400**2)
+    rnd = np.random.default_rng(3)
+    blocks = [(rnd.standard_normal((h, 400)), rnd.standard_normal(h)) for h in (50, 50, 50, 30, 1)]
+    rows = [(f"b{i}", A.tolist(), b.tolist()) for i, (A, b) in enumerate(blocks)]
+    packed = spark.createDataFrame(rows, "block_key string, features array<array<double>>, labels array<double>")
+    factors = factor_blocks(packed, lambda batch: block_rows(batch, 400)).persist()
+    assert factors.selectExpr("max(size(q))").first()[0] == 50 * 400
+    spec = GroupSpec(L1(2.0), rho=3.0, max_iter=12, stop_on_convergence=False)
+    got = solve_consensus(spark, factors, {0: spec})[0]
+    z, x = direct_rounds(blocks, 2.0, 3.0, 12)
+    np.testing.assert_allclose(got.z, z, atol=1e-10)
+    assert got.history[-1]["primal_residual"] == pytest.approx(np.sqrt(np.square(x - z).sum()), rel=1e-8)
