@@ -70,6 +70,20 @@ class L1(Penalty):
         return (self.lam, 0.0, None)
 
 
+@dataclass(frozen=True)
+class RidgeFreeIntercept(Penalty):
+    """``(gamma/2) |w|^2`` of a model ``[w, c]`` whose last entry, the intercept, is free."""
+
+    gamma: float
+    name = "l2"
+
+    def value(self, x):
+        return 0.5 * self.gamma * float(x[:-1] @ x[:-1])
+
+    def prox(self, v, rho):
+        return np.append(v[:-1] / (1 + self.gamma / rho), v[-1])
+
+
 @dataclass(frozen=True)
 class ElasticNet(Penalty):
     """``lam * |x|_1 + (gamma/2) |x|^2``; prox is soft thresholding over ``1 + gamma/rho``."""

@@ -51,6 +51,7 @@ import logging
 import math
 import time
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any, Callable
 
 import numpy as np
@@ -151,14 +152,14 @@ def rows_by_group(keys: list, ranks: pa.Array) -> list:
     return [(key, np.array(at)) for (key, _), at in rows.items()]
 
 
-def round_sums(x: np.ndarray, u: np.ndarray, z: np.ndarray) -> np.ndarray:
+def round_sums(x: np.ndarray, u: np.ndarray, z: np.ndarray, loss: float = 0.0) -> np.ndarray:
     """What the driver needs of some blocks' state after a round that started from the shared model ``z``.
 
-    The number of blocks, the squares of ``x - z`` and ``x + u - z``, and their sums per position.
+    The number of blocks, the squares of ``x - z`` and ``x + u - z``, their sums per position, and the loss at ``z``.
     Near the solution these are small, so nothing cancels out.
     """
     apart, w = x - z, x + u - z
-    return np.concatenate([[len(x), np.square(apart).sum(), np.square(w).sum()], apart.sum(axis=0), w.sum(axis=0)])
+    return np.concatenate([[len(x), np.square(apart).sum(), np.square(w).sum()], apart.sum(axis=0), w.sum(axis=0), [loss]])
 
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -179,6 +180,8 @@ class ConsensusSquaredLoss:
 
     #: Most rounds of a stretch.
     stretch = STRETCH_ROUNDS
+    #: Stretches after which the states are saved.
+    save_every = 1
 
     def __init__(self, spark: SparkSession, blocks: DataFrame, specs: dict[Any, GroupSpec], group_col: str = "group",
                  block_col: str = "block_key", start: DataFrame | None = None, totals: tuple | None = None, checkpoint_every: int = 3,
@@ -329,7 +332,7 @@ class ConsensusSquaredLoss:
                         u = u + x - z
                         aim = (known - evals * np.einsum("bji,bj->bi", q, z - u)) / (evals + plan.rho)
                         x = z - u + np.einsum("bij,bj->bi", q, aim)
-                        total.setdefault((key, k), np.zeros(2 * n + 3))
+                        total.setdefault((key, k), np.zeros(2 * n + 4))
                         total[key, k] += round_sums(x, u, z)
                         lists = [pa.array(list(v), type=pa.list_(pa.float64())) for v in (x, u)]
                         yield pa.RecordBatch.from_arrays([*names, pa.array([k] * len(at), type=pa.int32()), *lists], schema=arrow_schema)
@@ -337,13 +340,17 @@ class ConsensusSquaredLoss:
 
         return self._with_blocks(state).mapInArrow(step, self.schema)
 
+    def _held(self, states: DataFrame) -> DataFrame:
+        """The states of a stretch, computed once for the uses that follow."""
+        return states.persist(StorageLevel.MEMORY_AND_DISK)
+
     def _sums(self, state: DataFrame) -> dict:
         """``round_sums`` of all blocks per (group, round)."""
         g = self.group_col
         rows = state.where(F.col(self.block_col).isNull()).select(g, "iteration", F.posexplode("x").alias("pos", "v"))
         found: dict = {}
         for key, k, pos, v in rows.groupBy(g, "iteration", "pos").agg(F.sum("v")).collect():
-            found.setdefault((key, k), np.zeros(2 * self.width + 3))[pos] = v
+            found.setdefault((key, k), np.zeros(2 * self.width + 4))[pos] = v
         return found
 
     def _start_models(self, state: DataFrame) -> dict:
@@ -368,9 +375,9 @@ class ConsensusSquaredLoss:
     def run(self, save: Callable[[DataFrame, dict], None] | None = None) -> dict[Any, GroupResult]:
         """Run rounds until every problem converged or reached its limit.
 
-        ``save(states, results)`` is called after each stretch.  It gets the state after
-        each of its rounds (``iteration, x, u`` per group and block, up to the problem's
-        last round) and all results so far.
+        ``save(states, results)`` is called after every ``save_every`` stretches and at the
+        end.  It gets the state after each of their rounds (``iteration, x, u`` per group and
+        block, up to the problem's last round) and all results so far.
         """
         specs, state = self.specs, self.state
         results = {key: GroupResult() for key in specs}
@@ -384,11 +391,13 @@ class ConsensusSquaredLoss:
                     rho_before[key] = specs[key].rho_at(max(specs[key].first_round - 1, 1))
                     models[key] = specs[key].penalty.prox(mean, count * rho_before[key])
         chain: list[DataFrame] = []
+        unsaved: list[DataFrame] = []
+        last: dict = {}
         while active:
             began = time.perf_counter()
             plans = {key: self._plan(specs[key], results[key], models[key], rho_next.get(key), rho_before.get(key)) for key in active}
             self._look_ahead(state, plans)
-            states = self._advance(state, plans).persist(StorageLevel.MEMORY_AND_DISK)
+            states = self._held(self._advance(state, plans))
             chain.append(states)
             sums = self._sums(states)
             seconds = (time.perf_counter() - began) / max(p.rounds for p in plans.values())
@@ -398,6 +407,7 @@ class ConsensusSquaredLoss:
                     if (key, k) not in sums:
                         active.discard(key)
                         break
+                    self._note_loss(result, spec, sums[key, k][-1])
                     models[key], record = end_round(spec, k, plan.rho, models[key], plan.models[k - plan.first], sums[key, k])
                     result.history.append(record | {"z": models[key], "objective": self._objective(models[key], spec.penalty), "iter_seconds": seconds})
                     result.z, result.rounds, result.converged = models[key], k, record["converged"]
@@ -411,16 +421,23 @@ class ConsensusSquaredLoss:
                     last = result.history[-1]
                     rho_next[key] = spec.next_rho(plan.rho, *(last[c] for c in ("primal_residual", "primal_tolerance", "dual_residual", "dual_tolerance")))
             if save:
-                save(states.where(self._at_round({key: results[key].rounds for key in plans}, "<=")), results)
+                unsaved.append(states)
+                last |= {key: results[key].rounds for key in plans}
+                if len(unsaved) >= self.save_every or not active:
+                    save(reduce(DataFrame.union, unsaved).where(self._at_round(last, "<=")), results)
+                    unsaved, last = [], {}
             if active:
                 state = states.where(self._at_round({key: results[key].rounds for key in active}, "="))
-                if len(chain) >= self.checkpoint_every:
+                if len(chain) >= self.checkpoint_every and not unsaved:
                     # a reliable checkpoint cuts the lineage; only then may the cached stretches behind it go
                     state = state.checkpoint(eager=True)
                     self._forget(chain)
         self._forget(chain)
         return results
 
+    def _note_loss(self, result: GroupResult, spec: GroupSpec, loss: float) -> None:
+        """Called with the loss at the model of the round before, where the engine's passes tell it."""
+
     def _objective(self, z: np.ndarray, penalty: Penalty) -> float | None:
         if self.totals is None:
             return None
@@ -456,7 +473,7 @@ def end_round(spec: GroupSpec, k: int, rho: float, z_before: np.ndarray, at: np.
     """The shared model after round ``k``, and the round's residuals and tolerances; ``sums`` are taken around ``at``."""
     n = len(at)
     count, x_squares, w_squares = sums[:3]
-    x_sum, w_sum = sums[3 : n + 3], sums[n + 3 :]
+    x_sum, w_sum = sums[3 : n + 3], sums[n + 3 : 2 * n + 3]
     z = spec.penalty.prox(at + w_sum / count, count * rho)
 
     def apart(squares, total, point):

@@ -30,11 +30,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blockfit.plans.hinge_step import hinge_minimum
 
 log = logging.getLogger(__name__)
 
-# Most margin rows the exact polish may gather on the Spark driver.
-MAX_MARGIN_ROWS = 2000
+# Most different margin rows the exact polish gathers on the Spark driver; it waits for a narrower band beyond.
+MAX_MARGIN_ROWS = 20_000
 STEP_CANDIDATES = [1.0, 0.5, 0.25, 0.125, 0.0625, 0.03125, 0.015625, 0.0078125]
 
 
@@ -241,95 +242,31 @@ class HingeProblem:
         )
 
     def exact_polish(self, x, delta):
-        """Exact optimum near ``x`` by an active-set solve on the rows close to the margin.
+        """Exact optimum near ``x``, from the rows close to the margin.
 
-        Rows with ``|1 + m.x| < band`` are gathered, a band that narrows with ``delta``;
-        rows beyond the band keep their side (full or zero dual weight) and enter
-        as one summed vector.  The small problem is solved exactly by active-set
-        steps on the KKT system; a pass then checks that no row beyond the band
-        changed side.  Returns None when that check fails.
+        Rows with ``|1 + m.x| < band`` are gathered, equal ones as one row with a weight;
+        the band narrows with ``delta``.  Rows beyond it keep their side (full or zero dual
+        weight) and enter as one summed vector.  A pass then checks that none of them
+        changed side.  Returns None when that check fails, or while more different rows
+        lie in the band than the Spark driver should hold.
         """
         p = self.p
         band = min(1e-2, 20 * delta)
         tagged = self.rows.select("margin", self._t(x).alias("t"))
-        near = tagged.where(F.abs(F.col("t")) < band).select("margin").limit(MAX_MARGIN_ROWS + 1).collect()
+        near = tagged.where(F.abs(F.col("t")) < band).groupBy("margin").count().limit(MAX_MARGIN_ROWS + 1).collect()
         if len(near) > MAX_MARGIN_ROWS:
             return None
-        B = np.array([r["margin"] for r in near], dtype=float).reshape(-1, p)
+        rows = np.array([r["margin"] for r in near], dtype=float).reshape(-1, p)
         agg = tagged.where(F.col("t") >= band).agg(*[F.sum(F.col("margin")[j]).alias(f"s{j}") for j in range(p)]).first()
-        sL = np.array([agg[f"s{j}"] or 0.0 for j in range(p)])
-        xs = self._active_set(B, sL, x, delta)
-        if xs is None:
+        settled = np.array([agg[f"s{j}"] or 0.0 for j in range(p)])
+        weights = np.array([r["count"] for r in near], dtype=float)
+        found, exact = hinge_minimum(rows, weights, settled, self._reg(), np.zeros(p), x, delta)
+        if not exact:
             return None
-        bad = self.rows.select(self._t(x).alias("t0"), self._t(xs).alias("t1")).where(
+        bad = self.rows.select(self._t(x).alias("t0"), self._t(found).alias("t1")).where(
             ((F.col("t0") >= band) & (F.col("t1") < 0)) | ((F.col("t0") <= -band) & (F.col("t1") > 0))
         )
-        return xs if bad.limit(1).count() == 0 else None
-
-    def _active_set(self, B, sL, x, delta):
-        """Exact minimiser of sum_B hinge(1 + B x) + sL.x + reg/2 |x|^2 on gathered rows.
-
-        A local smoothed Newton continuation (down to a tiny width) finds which
-        rows sit on the margin; the KKT system on those rows then gives the exact
-        point, accepted only if every row's dual weight and side are consistent.
-        """
-        p = self.p
-        reg = self._reg()
-
-        def fval(v, d):
-            return float(_smooth(1.0 + B @ v, d)[0].sum() + sL @ v + 0.5 * v @ (reg * v))
-
-        d_ = delta
-        for _ in range(40):
-            for _ in range(100):
-                t = 1.0 + B @ x
-                _, d1, d2 = _smooth(t, d_)
-                g = B.T @ d1 + sL + reg * x
-                H = (B * d2[:, None]).T @ B + np.diag(reg) + 1e-14 * np.eye(p)
-                step = -np.linalg.lstsq(H, g, rcond=None)[0]
-                f0 = fval(x, d_)
-                a = 1.0
-                while a > 1e-12 and fval(x + a * step, d_) > f0 + 1e-4 * a * float(g @ step):
-                    a *= 0.5
-                if a <= 1e-12:
-                    break
-                x = x + a * step
-                if np.abs(a * step).max() <= 1e-15 * max(1.0, np.abs(x).max()):
-                    break
-            t = 1.0 + B @ x
-            on = (t > 0) & (t < d_)
-            cand = self._kkt_solve(B, sL, t, on, d_)
-            if cand is not None:
-                return cand
-            if d_ < 1e-13:
-                break
-            d_ /= 10.0
-        return None
-
-    def _kkt_solve(self, B, sL, t, on, d_):
-        p = self.p
-        reg = self._reg()
-        full = t >= d_
-        Mr = B[on]
-        k = len(Mr)
-        A = np.zeros((p + k, p + k))
-        rhs = np.zeros(p + k)
-        A[:p, :p] = np.diag(reg)
-        A[:p, p:] = Mr.T
-        A[p:, :p] = Mr
-        rhs[:p] = -(sL + B[full].sum(axis=0))
-        rhs[p:] = -1.0
-        sol = np.linalg.lstsq(A, rhs, rcond=None)[0]
-        if np.abs(A @ sol - rhs).max() > 1e-9 * max(1.0, np.abs(rhs).max()):
-            return None
-        xs, alpha = sol[:p], sol[p:]
-        if k and (alpha.min() < -1e-9 or alpha.max() > 1 + 1e-9):
-            return None
-        ts = 1.0 + B @ xs
-        tol = 1e-9 * max(1.0, float(np.abs(B).max(initial=0.0)) * max(1.0, float(np.abs(xs).max(initial=0.0))))
-        if np.any(ts[full] < -tol) or np.any(ts[~full & ~on] > tol):
-            return None
-        return xs
+        return found if bad.limit(1).count() == 0 else None
 
     def objective(self, x) -> float:
         return float(self._objective_pass([x], 0.0)[0])
@@ -340,8 +277,8 @@ class HingeProblem:
         delta = 1.0
         while delta >= 1e-8:
             x = self.newton(x, delta)
-            # only a handful of rows sit on the margin at the optimum
-            cand = self.exact_polish(x, delta) if self.zone <= 4 * self.p else None
+            # few different rows sit on the margin at the optimum, but any of them may repeat often
+            cand = self.exact_polish(x, delta) if self.zone <= 4 * self.p or delta <= 1e-3 else None
             if cand is not None:
                 return cand, self.objective(cand), True
             delta /= 10.0

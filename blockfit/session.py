@@ -40,3 +40,9 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 
 def default_parallelism(spark: SparkSession) -> int:
     return max(1, int(spark.sparkContext.defaultParallelism))
+
+
+def remove_output_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`new_output_dir` named and this run has written."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)

@@ -1,9 +1,13 @@
 """Linear SVM fits: a hand-worked optimum and optimality on the examples."""
 
+import os
+
 import numpy as np
 import pytest
 
-from blockfit.plans.hinge import fit_hinge, margin_rows
+from blockfit.jobs import request_jobs
+from blockfit.plans.hinge import fit_hinge, fit_hinge_many, margin_rows
+from blockfit.plans.hinge_step import HINGE, hinge_minimum
 
 
 def test_tiny_svm(spark):
@@ -15,6 +19,77 @@ def test_tiny_svm(spark):
     assert f == pytest.approx(0.5, abs=1e-9)
 
 
+def test_repeated_examples_are_fitted_exactly(spark):
+    rows = [(i, [x], y) for i, (x, y) in enumerate([(-2.0, -1.0), (-1.0, -1.0), (1.0, 1.0), (2.0, 1.0)] * 10)]
+    df = spark.createDataFrame(rows, "example_id long, features array<double>, label double")
+    w, c, f, exact = fit_hinge_many(margin_rows(df), [1.0], 1)[0]
+    assert exact and w[0] == pytest.approx(1.0, abs=1e-12) and c == pytest.approx(0.0, abs=1e-12) and f == pytest.approx(0.5, abs=1e-12)
+
+
+def test_block_step_is_the_minimum():
+    rnd = np.random.default_rng(4)
+    for height, rho in ((0, 1.0), (1, 0.1), (40, 5.0), (300, 0.02)):
+        rows, v = rnd.standard_normal((height, 4)), rnd.standard_normal(4)
+        rows = np.concatenate([rows, rows[: height // 3]])
+        x = HINGE.prox(rows, None, v, rho)
+
+        def total(y):
+            return HINGE.value(rows, None, y) + 0.5 * rho * float((y - v) @ (y - v))
+
+        # the problem is convex, so no point near the minimum is lower
+        nearby = x + np.concatenate([rnd.standard_normal((500, 4)) * size for size in (1e-6, 1e-4, 1e-2)])
+        assert total(x) <= min(map(total, nearby)) + 1e-11 * max(1.0, total(x))
+        assert hinge_minimum(rows, np.ones(len(rows)), np.zeros(4), np.full(4, rho), v, v)[1]
+
+
+def test_request_rounds_match_plain_rounds_and_go_on(spark, duck, tmp_path, monkeypatch):
+    tables = str(tmp_path / "tables")
+    os.mkdir(tables)
+    duck.sql(f"COPY class_rows TO '{tables}/class_rows.parquet'")
+    duck.sql(f"COPY (SELECT * REPLACE (least(coalesce(max_iter, 14), 14) AS max_iter) FROM fit_requests) TO '{tables}/fit_requests.parquet'")
+    df = duck.sql("""SELECT source, features, label FROM class_rows WHERE label IN (1.0, -1.0)
+        AND list_bool_and(list_transform(features, lambda v: v IS NOT NULL AND isfinite(v)))""").df()
+    files = [-np.column_stack([np.stack(part.features), np.ones(len(part))]) * part.label.to_numpy()[:, None] for _, part in df.groupby("source")]
+    got = {(r["run_id"], r["iteration"]): r for r in request_jobs.svm_request_rounds(spark, tables, str(tmp_path / "whole")).collect()}
+    runs = duck.sql("""SELECT run_id, coalesce(gamma, 0.05), coalesce(rho, 0.1), coalesce(abs_tol, 1e-3), coalesce(rel_tol, 1e-3), least(coalesce(max_iter, 14), 14)
+        FROM fit_requests WHERE trim(input) = 'class_rows' AND lower(trim(penalty)) = 'l2' AND coalesce(gamma, 1) > 0""").fetchall()
+    assert {run for run, _ in got} == {r[0] for r in runs}
+    n = len(files)
+    for run, gamma, rho, _, _, limit in runs:
+        x, u, z = np.zeros((n, 9)), np.zeros((n, 9)), np.zeros(9)
+        last = max(k for key, k in got if key == run)
+        assert last == limit or got[run, last]["converged"]
+        for k in range(1, last + 1):
+            u = u + x - z
+            x = np.array([HINGE.prox(rows, None, z - v, rho) for rows, v in zip(files, u)])
+            before, z = z, (x + u).mean(axis=0)
+            z[:-1] /= 1 + gamma / (n * rho)
+            r = got[run, k]
+            assert r["primal_residual"] == pytest.approx(np.sqrt(np.square(x - z).sum()), abs=1e-6)
+            assert r["dual_residual"] == pytest.approx(rho * np.sqrt(n) * np.linalg.norm(z - before), abs=1e-6)
+            loss = sum(HINGE.value(rows, None, z) for rows in files)
+            assert r["objective"] == pytest.approx(loss + gamma / 2 * z[:-1] @ z[:-1], rel=1e-9)
+
+    class Stopped(Exception):
+        pass
+
+    real, calls = request_jobs._history, []
+
+    def history(*args):
+        calls.append(1)
+        if len(calls) == 2:
+            raise Stopped
+        return real(*args)
+
+    monkeypatch.setattr(request_jobs, "_history", history)
+    with pytest.raises(Stopped):
+        request_jobs.svm_request_rounds(spark, tables, str(tmp_path / "cut"))
+    again = {(r["run_id"], r["iteration"]): r for r in request_jobs.svm_request_rounds(spark, tables, str(tmp_path / "cut")).collect()}
+    assert again.keys() == got.keys()
+    for key, r in got.items():
+        assert again[key]["objective"] == pytest.approx(r["objective"], rel=1e-7)
+
+
 def _kkt(A, y, w, c, gamma):
     t = y * (A @ w + c)
     L = t < 1 - 1e-7
