@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blockfit.functions.penalties import L1, ElasticNet, LowerBound, NoPenalty
+from blockfit.functions.penalties import L1, ElasticNet, LowerBound
 from blockfit.jobs.common import design, labeled_rows, write_and_read
 from blockfit.operators.stats import gram_statistics, total_statistics
 from blockfit.plans.consensus import ConsensusSquaredLoss, GroupSpec, history_frame, solve_consensus, suggest_rho
 from blockfit.plans.exact import solve_penalty
 from blockfit.plans.fits import block_statistics, coefficient_frame, collect_total, fit_squared_loss
+from blockfit.plans.orthogonal import fit_orthogonal
 from blockfit.session import new_output_dir
 from blockfit.sources.design import DESIGN_WIDTH, design_row_quarantine as quarantine_rows
 
@@ -122,9 +123,8 @@ def fit_nonnegative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ordinary least squares: the model is free (no penalty pins it)."""
-    coef, _ = _fit_exact(spark, data_dir, lambda m: NoPenalty())
-    return coefficient_frame(spark, coef)
+    """Ordinary least squares, from the rows themselves: nearly dependent features keep their digits."""
+    return coefficient_frame(spark, fit_orthogonal(labeled_rows(spark, data_dir), N))
 
 
 # ------------------------------------------------------- consensus rounds

@@ -11,11 +11,10 @@ from blockfit.functions.penalties import L1, NoPenalty
 from blockfit.jobs.common import clean_rows, labeled_rows, write_and_read
 from blockfit.operators.scoring import (
     LocalModel,
-    chunks,
     gradients,
     local_models,
     score,
-    scores_array,
+    score_matrix,
     squared_errors,
 )
 from blockfit.operators.stats import gram_statistics
@@ -103,13 +102,7 @@ def predict(spark: SparkSession, data_dir: str, model_id: int | None = None) ->
 
 def matmul(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean row's score under every valid saved design model (the matrix product A B)."""
-    models = design_models(spark, data_dir)
-    rows = clean_rows(spark, data_dir)
-    ids = F.lit([m.model_id for m in models]).cast("array<bigint>")
-    parts = list(chunks(models)) or [[]]
-    score_cols = [scores_array("features", p) for p in parts]
-    scores = score_cols[0] if len(score_cols) == 1 else F.concat(*score_cols)
-    return rows.select("row_id", ids.alias("model_ids"), scores.alias("scores"))
+    return score_matrix(clean_rows(spark, data_dir), "row_id", design_models(spark, data_dir), N)
 
 
 def model_error_by_source(spark: SparkSession, data_dir: str) -> DataFrame:

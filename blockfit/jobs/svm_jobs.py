@@ -67,7 +67,7 @@ def hinge_loss_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hinge loss, regularised objective and error count of every valid saved classifier."""
     rows = labeled_examples(_examples(spark, data_dir))
     models = _class_models(spark, data_dir)
-    out = None
+    out = spark.createDataFrame([], "model_id bigint, n_rows bigint, hinge double, objective double, misclassified bigint")
     for part in chunks(models):
         aggs = [F.count(F.lit(1)).alias("n_rows")]
         for i, m in enumerate(part):
@@ -85,7 +85,7 @@ def hinge_loss_values(spark: SparkSession, data_dir: str) -> DataFrame:
             "t.model_id", "n_rows", "t.hinge", (F.col("t.hinge") + F.col("t.reg")).alias("objective"),
             "t.misclassified",
         )
-        out = res if out is None else out.unionByName(res)
+        out = out.unionByName(res)
     return out
 
 
@@ -119,9 +119,11 @@ def embedding_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def svm_threshold_fit(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
-    """Label examples by a saved classifier's mean-score threshold, then fit a linear SVM to those labels."""
+    """Label examples by a saved classifier's mean-score threshold, then fit a linear SVM to those labels; empty without a valid model."""
     model_id = model_id if model_id is not None else default_class_model(spark, data_dir)
-    model = [m for m in _class_models(spark, data_dir) if m.model_id == model_id][0]
+    model = next((m for m in _class_models(spark, data_dir) if m.model_id == model_id), None)
+    if model is None:
+        return spark.createDataFrame([], SVM_SCHEMA)
     planted = threshold_scores(valid_examples(_examples(spark, data_dir)), model.weights).select(
         "example_id", "features", F.col("class").alias("label")
     )

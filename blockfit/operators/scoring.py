@@ -2,8 +2,8 @@
 
 The saved models form a small local matrix ``B`` (``n x k``).  It is read once
 to the Spark driver and travels with the tasks: no join and no shuffle of rows.
-Row scores enter the plan as literals in the scan's stage; error sums multiply
-each batch by the whole matrix, so one pass serves any number of models.
+The scores of one model are an expression in the scan's stage; products and error
+sums multiply each batch by the whole matrix, so one pass serves any number of models.
 """
 
 from __future__ import annotations
@@ -11,14 +11,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Iterable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockfit.functions.vectors import dot_const
+from blockfit.operators.stats import list_matrix, sum_partial_vectors
 from blockfit.sources.models import valid_models
 
 # Most models in one array expression (each adds n literals).
 MAX_LOCAL_MODELS = 512
+# Most scores of one Arrow batch.
+SCORES_AT_ONCE = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -45,9 +50,28 @@ def score(features: str | Column, model: LocalModel, intercept: bool = True) ->
     return s + F.lit(model.intercept) if intercept else s
 
 
-def scores_array(features: str, models: Sequence[LocalModel]) -> Column:
-    """``features . w_c`` for every model column ``c`` (intercepts ignored)."""
-    return F.array(*[score(features, m, intercept=False) for m in models]).cast("array<double>")
+def score_matrix(rows: DataFrame, row_id: str, models: Sequence[LocalModel], width: int, features: str = "features") -> DataFrame:
+    """``features . w`` of every row for every model (intercepts ignored): the row's id, ``model_ids`` and ``scores``.
+
+    The matrix of the models travels with the tasks, so the plan does not grow with it.
+    """
+    ids = np.array([m.model_id for m in models], dtype=np.int64)
+    weights = np.array([m.weights for m in models], dtype=float).reshape(len(models), width).T
+    at_once = max(1, SCORES_AT_ONCE // max(1, len(ids)))
+
+    def lists(values: np.ndarray, n: int) -> pa.ListArray:
+        return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * len(ids)), pa.array(values.ravel()))
+
+    def multiply(batches):
+        for batch in batches:
+            for i in range(0, batch.num_rows, at_once):
+                part = batch.slice(i, at_once)
+                scores = list_matrix(part.column(1), width) @ weights
+                yield pa.RecordBatch.from_arrays([part.column(0), lists(np.tile(ids, len(part)), len(part)), lists(scores, len(part))],
+                                                 [row_id, "model_ids", "scores"])
+
+    kind = rows.schema[row_id].dataType.simpleString()
+    return rows.select(row_id, features).mapInArrow(multiply, f"`{row_id}` {kind}, model_ids array<bigint>, scores array<double>")
 
 
 def squared_errors(rows: DataFrame, models: Sequence[LocalModel], by: str | None = None) -> DataFrame:
@@ -56,11 +80,6 @@ def squared_errors(rows: DataFrame, models: Sequence[LocalModel], by: str | None
     Each task multiplies its rows by the model matrix and sends on one partial
     sum per model and group.  Without models the result is empty.
     """
-    import numpy as np
-    import pyarrow as pa
-
-    from blockfit.operators.stats import list_matrix
-
     keys = [by] if by else []
     kinds = "".join(f"`{k}` {rows.schema[k].dataType.simpleString()}, " for k in keys)
     width = len(models[0].weights) if models else 0
@@ -102,11 +121,6 @@ def gradients(rows: DataFrame, models: Sequence[LocalModel], width: int) -> Data
     and emits one ``n x k`` partial sum; Spark adds the partials position by
     position.  Only ``n * k`` numbers reach the Spark driver.
     """
-    import numpy as np
-    import pyarrow as pa
-
-    from blockfit.operators.stats import list_matrix, sum_partial_vectors
-
     W = np.array([m.weights for m in models], dtype=float).T.reshape(width, len(models))
     k = W.shape[1]
 

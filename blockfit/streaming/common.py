@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from blockfit.session import new_output_dir
 
-# Files read per micro-batch, so large landings arrive in steps.
-FILES_PER_TRIGGER = 1
+# Bytes of files read per micro-batch, so large landings arrive in steps and small files together.
+BATCH_BYTES = 4 << 30
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stream over the landed files of table ``name`` (its schema taken from the files).
 
     The glob matches the table whether it is stored as one file or as a folder
@@ -22,7 +22,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER).parquet(path + "*")
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path + "*")
 
 
 class StreamRun:

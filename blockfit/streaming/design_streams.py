@@ -116,13 +116,15 @@ def _default_model(spark, data_dir):
     from blockfit.jobs.model_jobs import default_design_model, design_models
 
     mid = default_design_model(spark, data_dir)
-    return [m for m in design_models(spark, data_dir) if m.model_id == mid][0]
+    return next((m for m in design_models(spark, data_dir) if m.model_id == mid), None)
 
 
 def streaming_scoring(spark: SparkSession, data_dir: str, model: LocalModel | None = None,
                       out: str | None = None) -> DataFrame:
-    """Score each clean row identity once with a saved model as rows arrive."""
+    """Score each clean row identity once with a saved model as rows arrive; empty without a valid model."""
     model = model or _default_model(spark, data_dir)
+    if model is None:
+        return spark.createDataFrame([], "row_id bigint, prediction double, residual double")
     run = StreamRun(spark, "streaming_scoring", out)
     p = score("features", model)
     scored = clean_stream(read_stream(spark, data_dir, "design_rows")).select(
@@ -152,8 +154,10 @@ def streaming_hourly_error(rows: DataFrame, model: LocalModel) -> DataFrame:
 
 def hourly_error_monitor(spark: SparkSession, data_dir: str, model: LocalModel | None = None,
                          out: str | None = None) -> DataFrame:
-    """A saved model's squared error per event hour as rows stream in; late rows counted apart."""
+    """A saved model's squared error per event hour as rows stream in; late rows counted apart.  Empty without a valid model."""
     model = model or _default_model(spark, data_dir)
+    if model is None:
+        return spark.createDataFrame([], "window_start timestamp_ntz, n_rows bigint, n_late bigint, sse double, mse double")
     run = StreamRun(spark, "hourly_error_monitor", out)
 
     def publish(batch: DataFrame, batch_id: int):

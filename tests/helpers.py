@@ -3,6 +3,11 @@ import math
 import numpy as np
 
 
+def plan_of(df) -> str:
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def norm(v, digits=6):
     if isinstance(v, float):
         if math.isnan(v):

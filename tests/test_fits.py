@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from blockfit.jobs import design_jobs, lineitem_jobs, model_jobs, selection_jobs
+from blockfit.plans.orthogonal import fit_orthogonal
 from helpers import design_arrays, lasso_kkt
 
 
@@ -112,3 +113,19 @@ def test_fit_until_converged_objective(spark, sf, design):
     if rows[0]["converged"]:
         assert obj(np.array([r["coef"] for r in rows])) <= 1.001 * obj(best)
     assert rows[0]["rounds"] > 1
+
+
+def test_least_squares_of_nearly_dependent_columns(spark):
+    rnd = np.random.default_rng(8)
+    left, _ = np.linalg.qr(rnd.standard_normal((600, 5)))
+    right, _ = np.linalg.qr(rnd.standard_normal((5, 5)))
+    rows = left * np.logspace(0, -9, 5) @ right
+    model = np.array([1.0, -2.0, 3.0, 0.5, -1.5])
+    table = spark.createDataFrame([(a.tolist(), float(a @ model)) for a in rows], "features array<double>, label double").repartition(6)
+    np.testing.assert_allclose(fit_orthogonal(table, 5), model, atol=1e-5)
+    # the products of the columns have lost the smallest directions
+    from_products = np.linalg.lstsq(rows.T @ rows, rows.T @ (rows @ model), rcond=None)[0]
+    assert np.abs(from_products - model).max() > 1e-2
+    doubled = table.selectExpr("array(features[0], features[0]) AS features", "4 * features[0] AS label")
+    np.testing.assert_allclose(fit_orthogonal(doubled, 2), [2.0, 2.0], atol=1e-9)
+    assert fit_orthogonal(table.limit(0), 5).tolist() == [0.0] * 5

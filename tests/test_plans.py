@@ -5,10 +5,7 @@ import numpy as np
 from blockfit.functions.penalties import L1
 from blockfit.jobs import design_jobs
 from blockfit.plans.consensus import ConsensusSquaredLoss, GroupSpec, Stretch
-
-
-def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+from helpers import plan_of
 
 
 def test_consensus_rounds_carry_and_move_only_local_models(spark, sf):

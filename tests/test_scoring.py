@@ -3,7 +3,9 @@
 import numpy as np
 
 from blockfit.jobs import model_jobs, svm_jobs
-from blockfit.operators.scoring import LocalModel, squared_errors
+from blockfit.operators.scoring import LocalModel, score_matrix, squared_errors
+from blockfit.streaming import design_streams
+from helpers import plan_of
 
 
 def test_any_number_of_models_in_one_pass(spark):
@@ -26,5 +28,20 @@ def test_any_number_of_models_in_one_pass(spark):
 def test_no_valid_model_gives_empty_tables(spark, sf, tmp_path):
     for table in ("design_rows", "class_rows", "models"):
         spark.read.parquet(f"{sf}/{table}.parquet").limit(0 if table == "models" else 20).write.parquet(f"{tmp_path}/{table}.parquet")
-    for job in (model_jobs.planted_recovery, svm_jobs.threshold_labels):
+    for job in (model_jobs.planted_recovery, svm_jobs.threshold_labels, svm_jobs.hinge_loss_values, svm_jobs.svm_threshold_fit,
+                design_streams.streaming_scoring, design_streams.hourly_error_monitor):
         assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_ten_thousand_models_in_one_pass(spark):
+    rnd = np.random.default_rng(6)
+    features, weights = rnd.standard_normal((50, 3)), rnd.standard_normal((10_000, 3))
+    rows = spark.createDataFrame([(i, f.tolist()) for i, f in enumerate(features)], "row_id long, features array<double>")
+    models = [LocalModel(7 * i, tuple(w), 1.0) for i, w in enumerate(weights)]
+    scored = score_matrix(rows, "row_id", models, 3)
+    got = {r["row_id"]: r for r in scored.collect()}
+    assert got[0]["model_ids"] == [m.model_id for m in models]
+    np.testing.assert_allclose([got[i]["scores"] for i in range(50)], features @ weights.T, atol=1e-12)
+    few = score_matrix(rows, "row_id", models[:1], 3)
+    assert len(plan_of(scored)) == len(plan_of(few))
+    assert [r["scores"] for r in score_matrix(rows, "row_id", [], 3).collect()] == [[]] * 50
