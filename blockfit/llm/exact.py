@@ -19,6 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from blockfit.llm.common import SPACE
 
@@ -106,6 +107,7 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     kind = docs.schema[doc_id].dataType.simpleString()
     whole = F.coalesce(F.col(text), F.lit(""))
     bare = F.translate(whole, SPACE, "")
+    id_type = to_arrow_type(docs.schema[doc_id].dataType)
     schema = f"h long, content binary, points long, name {kind}, n long"
 
     def record(groups, names):
@@ -133,7 +135,7 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                     part = groups[i:i + 10_000]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([hashlib.sha256(g[1]).hexdigest() for g in part], pa.string()),
-                         pa.array([g[3] for g in part]), pa.array([g[4] for g in part], pa.int64())],
+                         pa.array([g[3] for g in part], id_type), pa.array([g[4] for g in part], pa.int64())],
                         ["text_sha256", "keep_id", "group_size"])
 
     records = docs.select(F.col(doc_id), bare.cast("binary"), F.length(whole).cast("long")).mapInArrow(merge_copies, schema)

@@ -208,3 +208,9 @@ def test_a_repeated_row_is_not_its_own_earlier_copy(spark):
 def test_no_documents(no_docs):
     for operator in (near_duplicates, exact_duplicates, drop_common_lines, remove_repeats):
         assert operator(no_docs).collect() == []
+
+
+def test_exact_duplicates_keep_the_type_of_ids(spark):
+    got = exact_duplicates(spark.createDataFrame([(1, "a b"), (2, "ab"), (None, "c")], "doc_id int, text string"))
+    assert got.schema["keep_id"].dataType.simpleString() == "int"
+    assert sorted((r["doc_id"] or 0, r["keep_id"]) for r in got.collect()) == [(0, None), (1, 1), (2, 1)]

@@ -223,3 +223,13 @@ def test_empty_tables(spark, no_docs, tmp_path):
     assert encode_texts(no_docs, WORDS).collect() == []
     assert score_texts(no_docs, word_table(tmp_path / "v.json", []), F.lit(False)).collect() == []
     assert link_quotes(spark.createDataFrame([], "message_id string, sent long, text string")).collect() == []
+
+
+def test_a_shared_greeting_links_nobody(spark):
+    # invented messages: the quoted one is not in the table, but its greeting opens others
+    rows = [("a", 1, "Hi all,\nthe lift is out of order until Monday."), ("b", 2, "Hi all,\n\nlunch is at one."),
+            ("lost", 3, "I agree.\n> Hi all,\n> we should paint the hall in a lighter colour, and soon."),
+            ("para", 4, "Me too.\n> Hi all,\n>\n> we should paint the hall in a lighter colour, and soon."),
+            ("most", 5, "Oh no!\n> Hello,\n> the lift is out of order until Monday.")]
+    got = {r["message_id"]: r["parent_id"] for r in link_quotes(spark.createDataFrame(rows, "message_id string, sent long, text string")).collect()}
+    assert got == {"a": None, "b": None, "lost": None, "para": None, "most": "a"}
