@@ -24,7 +24,9 @@ _SPACE = (_BYTES == 32) | (_BYTES >= 9) & (_BYTES <= 13)
 _STOP = np.isin(_BYTES, np.frombuffer(b".,;:?", np.uint8))
 _MARK = (_BYTES > 32) & (_BYTES < 127) & ~(_UPPER | _LOWER | _DIGIT | _STOP)
 #: Which bytes each share counts.
-_CLASSES = np.vstack([_UPPER, _LOWER, _DIGIT, _HIGH, _SPACE, _STOP, _MARK, _BYTES == 10, _BYTES == 33, _BYTES == 124]).T
+_CLASSES = np.vstack([_UPPER, _LOWER, _DIGIT, _HIGH, _SPACE, _STOP, _MARK, _BYTES == 10]).T
+#: Lines of fewer words than this are short.
+_SHORT = 4
 
 
 def statistics(text: bytes) -> list[float]:
@@ -33,10 +35,13 @@ def statistics(text: bytes) -> list[float]:
     size, words, lines = max(1, len(text)), text.split(), text.split(b"\n")
     shares = counts / size
     some = max(1, len(words))
+    codes = np.fromiter(map(hash, words), np.int64, len(words))
+    triples = codes[:-2] * 1_000_003 + codes[1:-1] * 8191 + codes[2:]
     used = shares[shares > 0]
     return [np.log1p(len(text)), np.log1p(len(words)), len(text) / some, *(shares @ _CLASSES),
             -float((used * np.log2(used)).sum()), len(set(words)) / some, len(set(text.lower().split())) / some,
             np.log1p(len(lines)), len(set(lines)) / len(lines), size / len(lines),
+            len(np.unique(triples)) / max(1, len(triples)), sum(len(line.split(None, _SHORT - 1)) < _SHORT for line in lines) / len(lines),
             float(max(map(len, words), default=0))]
 
 
