@@ -1,4 +1,5 @@
-"""How far the design fits can be trusted: the pull of single rows and the spread over landing files."""
+"""How far the design fits can be trusted: the pull of single rows, the spread over landing files, ranges for
+the responses, and weights for rows that differ from those to be scored."""
 
 from __future__ import annotations
 
@@ -8,22 +9,18 @@ from pyspark.sql import functions as F
 
 from blockfit.functions.penalties import L1, NoPenalty
 from blockfit.functions.vectors import dot_const
-from blockfit.jobs.common import labeled_rows, write_and_read
+from blockfit.jobs.common import clean_rows, labeled_rows, write_and_read
 from blockfit.operators.stats import gram_statistics
-from blockfit.plans.exact import solve_penalty
+from blockfit.plans.balancing import balancing_weights
+from blockfit.plans.exact import solve_penalty, whitening
 from blockfit.plans.fits import block_statistics, collect_total, collect_total_blocks
 from blockfit.plans.grouped import solve_groups
+from blockfit.plans.quantiles import fit_quantiles
 from blockfit.sources.design import DESIGN_WIDTH
 
 N = DESIGN_WIDTH
-
-
-def whitening(G: np.ndarray) -> np.ndarray:
-    """Columns ``W`` with ``W W' = G^-1`` (the pseudo-inverse if ``G`` is singular), so that a row's leverage is ``|W'a|^2``."""
-    scale = np.sqrt(np.where(np.diag(G) > 0, np.diag(G), 1.0))
-    values, vectors = np.linalg.eigh(G / np.outer(scale, scale))
-    kept = values > 1e-13 * values.max(initial=0.0)
-    return vectors[:, kept] / np.sqrt(values[kept]) / scale[:, None]
+# Shares of the responses below the lower and the upper end of a range.
+INTERVAL_LEVELS = (0.05, 0.95)
 
 
 def row_influence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +62,32 @@ def coefficient_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
     spread = F.sqrt(F.lit(files - 1.0) * F.var_pop("coef")) if files > 1 else F.lit(None).cast("double")
     fitted = F.element_at(F.lit(coef.tolist()).cast("array<double>"), F.col("feature_idx") + 1)
     return refits.groupBy("feature_idx").agg(spread.alias("std_error")).select("feature_idx", fitted.alias("coef"), "std_error")
+
+
+def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A range for the response of every clean row that should hold nine of ten, from the 5% and 95% quantile fits.
+
+    Both ends are null if no row has a label.
+    """
+    fits = fit_quantiles(labeled_rows(spark, data_dir), INTERVAL_LEVELS, N)
+    table = [(q, coef.tolist(), c) for q, (coef, c) in zip(INTERVAL_LEVELS, fits or [])]
+    write_and_read(spark, spark.createDataFrame(table, "level double, coefficients array<double>, intercept double"),
+                   "prediction_intervals", "functions")
+    ends = [dot_const("features", coef) + F.lit(c) for coef, c in fits] if fits else [F.lit(None).cast("double")] * 2
+    return clean_rows(spark, data_dir).select("row_id", ends[0].alias("lower"), ends[1].alias("upper"))
+
+
+def scoring_shift_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights of the clean labeled rows, averaging 1, that give them the feature means of the unlabeled rows.
+
+    Of all such weights these differ least from equal ones.  The result is
+    empty if there are none, or no unlabeled rows.
+    """
+    rows = labeled_rows(spark, data_dir)
+    means = clean_rows(spark, data_dir).where("label IS NULL").agg(*[F.avg(F.col("features")[j]) for j in range(N)]).first()
+    found = None if means[0] is None else balancing_weights(rows, np.array(means, dtype=float))
+    if found is None:
+        return spark.createDataFrame([], "row_id bigint, weight double")
+    w, log_sum = found
+    apart = F.transform("features", lambda a, j: a - F.get(F.lit(list(means)).cast("array<double>"), j))
+    return rows.select("row_id", (F.exp(dot_const(apart, w) - log_sum) * F.lit(float(rows.count()))).alias("weight"))
